@@ -10,13 +10,13 @@ from ..functions.text import null_if_missing, strip_space
 from ..sources.tables import Tables
 from .chat_export import latest_copy_rows
 
-EPOCH = F.to_timestamp_ntz(F.lit("1970-01-01 00:00:00"))
 DIGITS = r"^[0-9]+$"
 
 
 def epoch_seconds(c: str | Column) -> Column:
     """Seconds since 1970-01-01 of a zone-less timestamp, independent of the session time zone."""
-    return F.timestamp_diff("SECOND", EPOCH, F.col(c) if isinstance(c, str) else c)
+    epoch = F.to_timestamp_ntz(F.lit("1970-01-01 00:00:00"))
+    return F.timestamp_diff("SECOND", epoch, F.col(c) if isinstance(c, str) else c)
 
 
 def length_or_null(c: str = "length_seconds") -> Column:
