@@ -2,7 +2,8 @@
 
 The files are written for DuckDB over the input tables registered as views under their own names.
 A file may use another query's result as a subquery by writing ``@name``; ``reference_sql`` expands
-these so that every returned statement is self-contained.  Tests compare each query with its SQL.
+these so that every returned statement is self-contained.  Files whose names start with '_' are
+shared building blocks, not queries.  Tests compare each query with its SQL.
 """
 
 from __future__ import annotations
@@ -22,4 +23,4 @@ def _expand(name: str, raw: dict[str, str], seen: tuple[str, ...] = ()) -> str:
 
 def reference_sql() -> dict[str, str]:
     raw = {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
-    return {name: _expand(name, raw) + "\n" for name in raw}
+    return {name: _expand(name, raw) + "\n" for name in raw if not name.startswith("_")}
