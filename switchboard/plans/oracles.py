@@ -21,6 +21,9 @@ def _expand(name: str, raw: dict[str, str], seen: tuple[str, ...] = ()) -> str:
     return _INCLUDE.sub(lambda m: _expand(m.group(1), raw, seen + (name,)), raw[name]).strip().rstrip(";")
 
 
-def reference_sql() -> dict[str, str]:
-    raw = {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
+def reference_sql(extra_dirs: tuple[Path, ...] = ()) -> dict[str, str]:
+    """Expanded reference SQL by query name; files in ``extra_dirs`` may include the library's files."""
+    raw = {}
+    for d in (SQL_DIR, *extra_dirs):
+        raw.update({p.stem: p.read_text() for p in sorted(Path(d).glob("*.sql"))})
     return {name: _expand(name, raw) + "\n" for name in raw if not name.startswith("_")}
