@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ..operators.frames import date_spine, filter_between
 from ..operators.joins import broadcast_if_small, stem_bridge
 from ..sources.tables import COUNT_COLUMNS, Tables
+from .chat_export import latest_copy_rows
 from .phone import office_keys, per_office_row
 from .rules import DEFAULT_RULES, Rules
 
@@ -90,3 +91,29 @@ def active_chat_days(spark: SparkSession, tables: str, rules: Rules = DEFAULT_RU
     t = Tables(spark, tables)
     return (filter_between(t.chat_daily, "chat_date", rules.first_day, rules.last_day)
             .select(F.col("chat_date").alias("day")).distinct())
+
+
+# Exit-survey ratings and the chat view columns they feed.
+RATING_COLUMNS = {"Very good": "csat_very_good", "Fairly good": "csat_fairly_good",
+                  "Neither good nor poor": "csat_neither_good_nor_poor", "Fairly poor": "csat_fairly_poor",
+                  "Very poor": "csat_very_poor"}
+SATISFIED_RATINGS = ("Very good", "Fairly good")
+
+
+def chat_view_from_records(chats: DataFrame) -> DataFrame:
+    """The daily chat view (chat_daily's columns) rebuilt from deduplicated chat records.
+
+    One row per start date and handling office (agent group): chats, answered exit surveys (an
+    overall rating given), the five rating counts, and satisfied = very or fairly good.
+    """
+    rating = F.col("exit_overall_rating")
+    counts = [F.count(F.when(rating == F.lit(r), F.lit(1))).alias(c) for r, c in RATING_COLUMNS.items()]
+    return (chats.where(F.col("start_utc").isNotNull())
+            .groupBy(F.to_date("start_utc").alias("chat_date"), F.col("agent_group").alias("lca"))
+            .agg(F.count(F.lit(1)).alias("chats"), F.count(F.when(rating != F.lit(""), F.lit(1))).alias("post_chat_surveys"),
+                 *counts, F.count(F.when(rating.isin(*SATISFIED_RATINGS), F.lit(1))).alias("csat_satisfied")))
+
+
+def channel_views_from_raw_records(spark: SparkSession, tables: str) -> DataFrame:
+    """Daily chat view built from the chat export records (deduplicated across overlapping files)."""
+    return chat_view_from_records(latest_copy_rows(Tables(spark, tables)))

@@ -18,6 +18,7 @@ from ..functions.text import (MISSING_TOKENS, blank_missing, is_answered, merge_
                               null_if_missing, strip_space, truncate_text)
 from ..session import scratch_path
 from ..sources.delimited import write_delimited
+from ..sources.warehouse import load_table
 from ..sources.tables import EXPORT_SESSION_COLUMNS, Tables
 
 SURVEY_PREFIXES = ("Pre-Chat Survey - ", "Exit Survey - ")
@@ -272,16 +273,6 @@ def chat_export_schema_drift_report(spark: SparkSession, tables: str) -> DataFra
     return drift_report(Tables(spark, tables).chat_export)
 
 
-def load_table(spark: SparkSession, df: DataFrame, table: str, path: str | None = None) -> None:
-    """Create ``table`` from ``df``; fail without writing anything if the table already exists."""
-    if spark.catalog.tableExists(table):
-        raise RuntimeError(f"table {table} already exists; refusing to load")
-    writer = df.write.mode("errorifexists").format("parquet")
-    if path:
-        writer = writer.option("path", path)
-    writer.saveAsTable(table)
-
-
 def chat_sessions_table_load(spark: SparkSession, tables: str, table: str | None = None) -> DataFrame:
     """Load the cleaned chat table into a new table and return its contents."""
     target = table or ("chat_sessions_" + scratch_path(spark, "t").rsplit("-", 1)[-1])
