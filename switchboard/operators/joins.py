@@ -20,20 +20,24 @@ BROADCAST_MAX_ROWS = 2_000_000
 _COUNTS: dict[int, int] = {}
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, bound: DataFrame | None = None,
+                       fanout: int = 1) -> DataFrame:
     """Broadcast ``df`` only when a count proves it small; otherwise leave the choice to the planner.
 
-    Meant for sides derived from fixed-size dimension tables, whose count is cheap; the count is
-    remembered per logical plan.  Above the bound the join stays a shuffle join (adaptive execution
-    may still convert it from run-time sizes).  Sides derived from growing fact tables are not
-    counted here: adaptive execution measures them after their shuffle and picks the join then.
+    Meant for sides derived from fixed-size dimension tables.  When ``df`` is derived from a base
+    table by filters, projections, distincts and explodes of at most ``fanout`` rows per input row,
+    pass that table as ``bound``: counting the base table (cheap, and remembered per logical plan)
+    then proves the size of ``df``.  Above the bound the join stays a shuffle join (adaptive
+    execution may still convert it from run-time sizes).  Sides derived from growing fact tables
+    are not counted here: adaptive execution measures them after their shuffle and decides then.
     """
-    key = df.semanticHash()
+    base = df if bound is None else bound
+    key = base.semanticHash()
     n = _COUNTS.get(key)
     if n is None:
-        n = df.limit(max_rows + 1).count()
+        n = base.limit(max_rows + 1).count()
         _COUNTS[key] = n
-    return F.broadcast(df) if n <= max_rows else df
+    return F.broadcast(df) if n * fanout <= max_rows else df
 
 
 def dense_grid(days: DataFrame, members: DataFrame) -> DataFrame:
@@ -41,6 +45,10 @@ def dense_grid(days: DataFrame, members: DataFrame) -> DataFrame:
     return days.crossJoin(broadcast_if_small(members))
 
 
+# Office numbers hold a handful of '|' alternatives at most; explodes of them are bounded by this.
+PART_FANOUT = 16
+
+
 def explode_parts(df: DataFrame, number_col: str, part_col: str = "part", key: Column | None = None) -> DataFrame:
     """One row per distinct '|'-separated alternative of an office number (after an optional rewrite)."""
     src = key if key is not None else F.col(number_col)
@@ -55,7 +63,7 @@ def stem_bridge(members: DataFrame, names: DataFrame, lca_col: str = "lca", name
     """
     stems = members.select("*", name_stem(F.col(lca_col)).alias("_stem"))
     distinct_names = names.select(F.col(name_col).alias("_name")).where(F.col("_name").isNotNull())
-    return (distinct_names.join(broadcast_if_small(stems), F.col("_name").contains(F.col("_stem")))
+    return (distinct_names.join(broadcast_if_small(stems, bound=members), F.col("_name").contains(F.col("_stem")))
             .drop("_stem").withColumnRenamed("_name", name_col))
 
 

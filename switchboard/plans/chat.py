@@ -68,7 +68,7 @@ def volume_grid(spark: SparkSession, offices: DataFrame, chat_daily: DataFrame,
     """Chats per calendar day for every distinct office name, exact name match, quiet days as 0."""
     days = date_spine(spark, rules.first_day, rules.last_day, "answered_date")
     names = offices.select("lca").distinct()
-    grid = days.crossJoin(broadcast_if_small(names))
+    grid = days.crossJoin(broadcast_if_small(names, bound=offices))
     daily = (filter_between(chat_daily, "chat_date", rules.first_day, rules.last_day)
              .groupBy(F.col("chat_date").alias("answered_date"), "lca")
              .agg(F.sum("chats").alias(out_col)))

@@ -108,8 +108,14 @@ def clean_exports(raw: DataFrame, layout: ExportLayout = DEFAULT_LAYOUT, strict:
 
 
 def ingest_rows(raw: DataFrame, layout: ExportLayout = DEFAULT_LAYOUT) -> DataFrame:
-    """The cleaned 39-column chat table, sorted by start time (nulls last)."""
-    return clean_exports(raw, layout).select(*INGEST_COLUMNS).orderBy(F.col("start_utc").asc_nulls_last())
+    """The cleaned 39-column chat table, sorted by start time (nulls last).
+
+    Rows are sorted on the parsed start alone and cleaned after the sort, so the range sampling
+    that plans the sort does not run the (heavier) survey cleaning a second time.
+    """
+    start = parse_timestamp(null_if_missing("start_utc", layout.missing_tokens))
+    ordered = raw.withColumn("_start", start).orderBy(F.col("_start").asc_nulls_last())
+    return clean_exports(ordered, layout).select(*INGEST_COLUMNS)
 
 
 def chat_export_ingest(spark: SparkSession, tables: str) -> DataFrame:

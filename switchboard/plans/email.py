@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import month_start, sla_flag, working_days
 from ..functions.text import map_lookup
-from ..operators.joins import broadcast_if_small, explode_parts
+from ..operators.joins import PART_FANOUT, broadcast_if_small, explode_parts
 from ..sources.tables import Tables
 from .phone import office_keys, per_office_row
 from .rules import DEFAULT_RULES, Rules
@@ -34,7 +34,7 @@ def email_tasks(tasks: DataFrame, task_lists: DataFrame, rules: Rules = DEFAULT_
                 completed_only: bool = True) -> DataFrame:
     """Tasks on the national email list (title compared exactly), optionally completed ones only."""
     lists = broadcast_if_small(task_lists.where(F.col("title") == F.lit(rules.email_list_title))
-                               .select(F.col("id").alias("_list_id")))
+                               .select(F.col("id").alias("_list_id")), bound=task_lists)
     out = tasks.join(lists, tasks["task_list_id"] == F.col("_list_id")).drop("_list_id")
     if completed_only:
         out = out.where(F.col("task_status") == F.lit(rules.completed_status))
@@ -50,9 +50,9 @@ def enrich_tasks(tasks: DataFrame, users: DataFrame, locations: DataFrame) -> Da
     """
     u = users.select(F.col("id").alias("_user_id"), F.col("location_id"))
     loc = broadcast_if_small(locations.select(F.col("id").alias("_loc_id"), F.col("name"),
-                                              F.col("office_group_id")))
+                                              F.col("office_group_id")), bound=locations)
     parent = broadcast_if_small(locations.select(F.col("id").alias("_parent_id"),
-                                                 F.col("member_number")))
+                                                 F.col("member_number")), bound=locations)
     return (tasks.join(u, tasks["user_id"] == u["_user_id"], "left")
             .join(loc, F.col("location_id") == F.col("_loc_id"), "left")
             .join(parent, F.col("office_group_id") == F.col("_parent_id"), "left")
@@ -106,9 +106,10 @@ def email_routes(offices: DataFrame, daily: DataFrame, rules: Rules = DEFAULT_RU
              .where(F.col("_team").isNotNull()))
     pairs = daily.select("name", F.col("member_number").alias("route_number")).distinct()
     by_name = (pairs.where(F.col("name").isNotNull())
-               .join(broadcast_if_small(teams), F.col("name").contains(F.col("_team")))
+               .join(broadcast_if_small(teams, bound=offices), F.col("name").contains(F.col("_team")))
                .select("lca", "member_number", "name", "route_number", F.lit("name").alias("route")))
-    parts = broadcast_if_small(explode_parts(keys.where(~F.col("member_number").contains("-")), "member_number"))
+    parts = broadcast_if_small(explode_parts(keys.where(~F.col("member_number").contains("-")), "member_number"),
+                               bound=offices, fanout=PART_FANOUT)
     by_number = (pairs.join(parts, F.col("route_number") == F.col("part"))
                  .select("lca", "member_number", "name", "route_number", F.lit("number").alias("route")))
     return by_name.unionByName(by_number)
@@ -196,7 +197,7 @@ def email_working_days_histogram(spark: SparkSession, tables: str, rules: Rules
 def task_status_by_list(spark: SparkSession, tables: str) -> DataFrame:
     """Task counts per list title and status exactly as stored, exposing data-entry variants."""
     t = Tables(spark, tables)
-    lists = broadcast_if_small(t.task_lists.select(F.col("id").alias("_list_id"), "title"))
+    lists = broadcast_if_small(t.task_lists.select(F.col("id").alias("_list_id"), "title"), bound=t.task_lists)
     return (t.tasks.join(lists, F.col("task_list_id") == F.col("_list_id"), "left")
             .groupBy("title", "task_status")
             .agg(F.count(F.lit(1)).alias("tasks"), F.count("closed_at").alias("closed")))

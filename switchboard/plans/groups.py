@@ -18,7 +18,7 @@ def office_days(spark: SparkSession, offices: DataFrame, rules: Rules = DEFAULT_
                 start=None, end=None, day: str = "day") -> DataFrame:
     """Calendar days crossed with the distinct office keys."""
     days = date_spine(spark, start or rules.first_day, end or rules.last_day, day)
-    return days.crossJoin(broadcast_if_small(office_keys(offices)))
+    return days.crossJoin(broadcast_if_small(office_keys(offices), bound=offices))
 
 
 def valid_history(history: DataFrame) -> DataFrame:
@@ -34,7 +34,7 @@ def group_on_day(spark: SparkSession, offices: DataFrame, history: DataFrame, ru
     group yields null; no candidate at all falls back to the override or the default.  The pick is a
     ``min`` over a struct, a partial aggregation rather than a sorted window.
     """
-    hist = broadcast_if_small(valid_history(history))
+    hist = broadcast_if_small(valid_history(history), bound=history)
     grid = office_days(spark, offices, rules, start, end)
     by_number = (explode_parts(grid, "member_number")
                  .join(hist, (F.col("part") == hist["old_membership_number"])
@@ -105,7 +105,8 @@ def office_history_gaps(spark: SparkSession, tables: str, rules: Rules = DEFAULT
     """Runs of calendar days on which no history interval covers an office by number."""
     t = Tables(spark, tables)
     grid = office_days(spark, t.offices, rules)
-    hist = broadcast_if_small(valid_history(t.office_history).where(F.col("old_membership_number").isNotNull()))
+    hist = broadcast_if_small(valid_history(t.office_history).where(F.col("old_membership_number").isNotNull()),
+                              bound=t.office_history)
     covered = (explode_parts(grid, "member_number")
                .join(hist, (F.col("part") == hist["old_membership_number"])
                      & (F.col("day") >= hist["start_date"]) & (F.col("day") <= hist["end_date"]))

@@ -59,7 +59,7 @@ def joint_keyed(spark: SparkSession, t: Tables, rules: Rules = DEFAULT_RULES, st
 
 def expand_offices(keyed: DataFrame, offices: DataFrame) -> DataFrame:
     """One copy of each keyed row per offices row (a repeated offices row repeats its rows)."""
-    return keyed.join(broadcast_if_small(offices.select(*OFFICE_KEYS)), OFFICE_KEYS)
+    return keyed.join(broadcast_if_small(offices.select(*OFFICE_KEYS), bound=offices), OFFICE_KEYS)
 
 
 def joint_rows(spark: SparkSession, t: Tables, rules: Rules = DEFAULT_RULES, start=None, end=None) -> DataFrame:

@@ -82,7 +82,7 @@ def validate_offices(offices: DataFrame) -> DataFrame:
                .select("member_number"))
     # A row's stem is always inside its own name, so "inside another row's name" means inside >= 2 names.
     stems = o.select(name_stem("lca").alias("_stem")).distinct()
-    nested = (stems.join(broadcast_if_small(o.select(F.col("lca").alias("_other"))),
+    nested = (stems.join(broadcast_if_small(o.select(F.col("lca").alias("_other")), bound=offices),
                          F.col("_other").contains(F.col("_stem")))
               .groupBy("_stem").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2).select("_stem"))
     problems = [
@@ -151,7 +151,7 @@ def closest_offices(unmatched: DataFrame, offices: DataFrame, max_distance: int
     distance is the built-in Levenshtein expression.
     """
     names = unmatched.where(F.col("name").isNotNull()).select("name", squash_name("name").alias("_nf")).distinct()
-    office_forms = broadcast_if_small(offices.select("lca", squash_name("lca").alias("_of")).distinct())
+    office_forms = broadcast_if_small(offices.select("lca", squash_name("lca").alias("_of")).distinct(), bound=offices)
     scored = names.crossJoin(office_forms).select("name", "lca", F.levenshtein("_nf", "_of").alias("d"))
     best = scored.groupBy("name").agg(F.min(F.struct("d", "lca")).alias("_b"))
     return best.select(F.col("name").alias("origin_name"),

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ..functions.dates import month_start
 from ..functions.text import remap_key
 from ..operators.frames import exclude_values, filter_between
-from ..operators.joins import broadcast_if_small, explode_parts
+from ..operators.joins import PART_FANOUT, broadcast_if_small, explode_parts
 from ..sources.tables import Tables
 from .rules import DEFAULT_RULES, Rules
 
@@ -77,7 +77,7 @@ def phone_buckets(offices: DataFrame, phone_daily: DataFrame, rules: Rules = DEF
     The office key table is tiny and broadcast after a size check, so phone rows never shuffle
     before the partial (map-side) aggregation; hot numbers collapse to one row per task and day.
     """
-    keys = broadcast_if_small(phone_office_keys(offices, rules))
+    keys = broadcast_if_small(phone_office_keys(offices, rules), bound=offices, fanout=PART_FANOUT)
     calls = report_phone_rows(phone_daily, rules, start, end)
     return (calls.join(keys, calls["member_number"] == keys["part"])
             .groupBy("answered_date", keys["lca"], keys["member_number"])
@@ -103,7 +103,7 @@ def number_bridge(offices: DataFrame, phone_daily: DataFrame, rules: Rules = DEF
     keys = phone_office_keys(offices, rules).select("member_number", "part").distinct()
     numbers = phone_daily.select(F.col("member_number").alias("phone_number")).where(
         F.col("phone_number").isNotNull()).distinct()
-    return (numbers.join(broadcast_if_small(keys), F.col("phone_number") == F.col("part"))
+    return (numbers.join(broadcast_if_small(keys, bound=offices, fanout=PART_FANOUT), F.col("phone_number") == F.col("part"))
             .select(F.col("member_number").alias("office_number"), "phone_number").distinct())
 
 
@@ -119,7 +119,8 @@ def phone_unmatched_numbers(spark: SparkSession, tables: str, rules: Rules = DEF
                   .agg(F.count(F.lit(1)).alias("rows"),
                        F.coalesce(F.sum("number_of_calls"), F.lit(0)).cast("long").alias("calls"),
                        F.min("answered_date").alias("first_date"), F.max("answered_date").alias("last_date")))
-    parts = broadcast_if_small(phone_office_keys(t.offices, rules).select("part").distinct())
+    parts = broadcast_if_small(phone_office_keys(t.offices, rules).select("part").distinct(), bound=t.offices,
+                               fanout=PART_FANOUT)
     return per_number.join(parts, per_number["member_number"] == parts["part"], "left_anti")
 
 
