@@ -14,11 +14,17 @@ import io
 import os
 from collections.abc import Iterator
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 from .tables import CHAT_EXPORT, EXPORT_SESSION_COLUMNS
 
+# The parser runs in Python workers; pickle this module by value so executors need no install.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Export header of each session cell, in export order, followed by the transcript header.
 SESSION_HEADERS = [
     "Start (UTC)", "Visitor ID", "Visitor Name", "MCS", "Skill", "Engagement ID", "Agent Name",

@@ -11,7 +11,10 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,6 +25,9 @@ from ..functions.dates import try_parse_timestamp
 from ..functions.text import null_if_missing
 from .sources import stream_table
 
+# The state function runs in Python workers; pickle this module by value so executors need no install.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 STATE = T.StructType([T.StructField("source_file", T.StringType()), T.StructField("row_no", T.LongType()),
                       T.StructField("skill", T.StringType()), T.StructField("hour", T.LongType())])
 DELTA = T.StructType([T.StructField("skill", T.StringType()), T.StructField("hour", T.LongType()),
