@@ -116,4 +116,5 @@ def chat_view_from_records(chats: DataFrame) -> DataFrame:
 
 def channel_views_from_raw_records(spark: SparkSession, tables: str) -> DataFrame:
     """Daily chat view built from the chat export records (deduplicated across overlapping files)."""
-    return chat_view_from_records(latest_copy_rows(Tables(spark, tables)))
+    chats = latest_copy_rows(Tables(spark, tables), columns=("start_utc", "agent_group", "exit_overall_rating"))
+    return chat_view_from_records(chats)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import month_start, try_parse_timestamp
 from ..functions.text import null_if_missing, strip_space
+from ..operators.sequences import previous_value, running_count
 from ..sources.tables import Tables
 from .chat_export import latest_copy_rows
 
@@ -24,14 +25,16 @@ def length_or_null(c: str = "length_seconds") -> Column:
     return F.when(F.col(c).rlike(DIGITS), F.col(c).cast("long"))
 
 
-def chats(spark: SparkSession, tables: str) -> DataFrame:
-    return latest_copy_rows(Tables(spark, tables))
+def chats(spark: SparkSession, tables: str, *columns: str) -> DataFrame:
+    """Deduplicated cleaned chats, carrying only ``columns`` (all when none are named)."""
+    return latest_copy_rows(Tables(spark, tables), columns=columns)
 
 
 def chat_wait_times_by_skill_day(spark: SparkSession, tables: str) -> DataFrame:
     """Per skill and day, the wait from chat request to start: count, mean, max and waits over 5 min."""
     wait = F.timestamp_diff("SECOND", F.col("chat_requested_utc"), F.col("start_utc"))
-    rows = (chats(spark, tables).where(F.col("start_utc").isNotNull() & F.col("chat_requested_utc").isNotNull())
+    rows = (chats(spark, tables, "skill", "start_utc", "chat_requested_utc")
+            .where(F.col("start_utc").isNotNull() & F.col("chat_requested_utc").isNotNull())
             .select("skill", F.to_date("start_utc").alias("day"), wait.alias("w")))
     return (rows.groupBy("skill", "day")
             .agg(F.count(F.lit(1)).alias("chats"), F.avg("w").alias("mean_wait_s"),
@@ -45,7 +48,7 @@ def chat_concurrency_peak(spark: SparkSession, tables: str) -> DataFrame:
     Starts add one and ends subtract one; events at one instant are netted first (so an end and a
     start at the same second do not overlap), then a running sum per (skill, day) gives the load.
     """
-    base = (chats(spark, tables).where(F.col("start_utc").isNotNull())
+    base = (chats(spark, tables, "skill", "start_utc", "length_seconds").where(F.col("start_utc").isNotNull())
             .select("skill", F.to_date("start_utc").alias("day"), epoch_seconds("start_utc").alias("s"),
                     length_or_null().alias("len"))
             .where(F.col("len").isNotNull()))
@@ -63,7 +66,7 @@ def chat_concurrency_peak(spark: SparkSession, tables: str) -> DataFrame:
 
 def agent_daily_workload(spark: SparkSession, tables: str) -> DataFrame:
     """Per agent login and day: chats, total chat seconds and distinct skills."""
-    rows = chats(spark, tables).where(F.col("start_utc").isNotNull())
+    rows = chats(spark, tables, "agent_login_name", "start_utc", "length_seconds", "skill").where(F.col("start_utc").isNotNull())
     return (rows.groupBy("agent_login_name", F.to_date("start_utc").alias("day"))
             .agg(F.count(F.lit(1)).alias("chats"),
                  F.coalesce(F.sum(length_or_null()), F.lit(0)).cast("long").alias("total_seconds"),
@@ -72,14 +75,15 @@ def agent_daily_workload(spark: SparkSession, tables: str) -> DataFrame:
 
 def chat_topic_monthly_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Chats per month and pre-chat advice topic (outer white space removed, case kept)."""
-    rows = chats(spark, tables).where(F.col("start_utc").isNotNull())
+    rows = chats(spark, tables, "start_utc", "survey_advice_topic").where(F.col("start_utc").isNotNull())
     return (rows.groupBy(month_start("start_utc").alias("month"), strip_space("survey_advice_topic").alias("topic"))
             .agg(F.count(F.lit(1)).alias("chats")))
 
 
 def chat_survey_response_rates(spark: SparkSession, tables: str) -> DataFrame:
     """Per skill and month, the share of chats with a pre-chat and with an exit survey."""
-    rows = chats(spark, tables).where(F.col("start_utc").isNotNull())
+    rows = chats(spark, tables, "skill", "start_utc", "pre_chat_survey_exists", "post_chat_survey_exists").where(
+        F.col("start_utc").isNotNull())
 
     def share(c: str) -> Column:
         return F.avg(F.when(F.col(c) == F.lit("Yes"), F.lit(1.0)).otherwise(F.lit(0.0)))
@@ -90,18 +94,28 @@ def chat_survey_response_rates(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def visitor_rows(spark: SparkSession, tables: str) -> DataFrame:
-    return (chats(spark, tables).where(F.col("visitor_id").isNotNull() & F.col("start_utc").isNotNull())
-            .withColumn("s", epoch_seconds("start_utc")))
+    return (chats(spark, tables, "visitor_id", "start_utc", "skill")
+            .where(F.col("visitor_id").isNotNull() & F.col("start_utc").isNotNull())
+            .withColumn("s", epoch_seconds("start_utc")).withColumn("bucket", month_start("start_utc")))
+
+
+def visitor_instants(rows: DataFrame) -> DataFrame:
+    """Distinct (visitor, start second) with their chat count and the previous start of that visitor.
+
+    The previous start comes from month-bucketed windows (``operators.sequences``), so a visitor
+    with a very large share of chats is still spread over many tasks.
+    """
+    instants = rows.groupBy("visitor_id", "bucket", "s").agg(F.count(F.lit(1)).alias("n"))
+    return previous_value(instants, "visitor_id", "s", "bucket", "prev")
 
 
 def visitor_chat_sessions(spark: SparkSession, tables: str, gap_seconds: int = 1800) -> DataFrame:
     """Contact sessions per visitor: a new session starts after a gap longer than ``gap_seconds``."""
     rows = visitor_rows(spark, tables)
-    w = Window.partitionBy("visitor_id").orderBy("s")
-    new = F.when(F.lag("s").over(w).isNull() | (F.col("s") - F.lag("s").over(w) > gap_seconds), 1).otherwise(0)
-    marked = rows.select("visitor_id", "start_utc", "skill", "s", new.alias("_new"))
-    sid = F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0))
-    return (marked.select("visitor_id", "start_utc", "skill", sid.alias("_sid"))
+    instants = visitor_instants(rows).withColumn(
+        "_new", F.when(F.col("prev").isNull() | (F.col("s") - F.col("prev") > gap_seconds), 1).otherwise(0))
+    sessions = running_count(instants, "visitor_id", "s", "bucket", "_new", "_sid").select("visitor_id", "s", "_sid")
+    return (rows.join(sessions, ["visitor_id", "s"])
             .groupBy("visitor_id", "_sid")
             .agg(F.min("start_utc").alias("session_start"), F.max("start_utc").alias("session_end"),
                  F.count(F.lit(1)).alias("chats"), F.count_distinct("skill").alias("skills"))
@@ -109,13 +123,15 @@ def visitor_chat_sessions(spark: SparkSession, tables: str, gap_seconds: int = 1
 
 
 def visitor_repeat_contacts(spark: SparkSession, tables: str, window_seconds: int = 7 * 86400) -> DataFrame:
-    """Per month: chats, chats by visitors who chatted in the previous seven days, distinct visitors."""
-    rows = visitor_rows(spark, tables)
-    w = Window.partitionBy("visitor_id").orderBy("s").rangeBetween(-window_seconds, 0)
-    marked = rows.select("visitor_id", month_start("start_utc").alias("month"),
-                         (F.count(F.lit(1)).over(w) > 1).alias("_repeat"))
-    return (marked.groupBy("month")
-            .agg(F.count(F.lit(1)).alias("chats"), F.count(F.when(F.col("_repeat"), F.lit(1))).alias("repeats"),
+    """Per month: chats, chats by visitors who chatted in the previous seven days, distinct visitors.
+
+    A chat is a repeat when another chat of the visitor started at the same second, or the visitor's
+    previous distinct start lies at most ``window_seconds`` earlier.
+    """
+    instants = visitor_instants(visitor_rows(spark, tables))
+    repeat = (F.col("n") > 1) | (F.col("prev").isNotNull() & (F.col("s") - F.col("prev") <= window_seconds))
+    return (instants.groupBy(F.col("bucket").alias("month"))
+            .agg(F.sum("n").alias("chats"), F.sum(F.when(repeat, F.col("n")).otherwise(0)).alias("repeats"),
                  F.count_distinct("visitor_id").alias("visitors")))
 
 
@@ -131,7 +147,8 @@ def distinct_visitors_approx(spark: SparkSession, tables: str, rsd: float = 0.01
 
 def chat_length_quantiles(spark: SparkSession, tables: str, accuracy: int = 10000) -> DataFrame:
     """Per skill: chats with a numeric length, and approximate 50th, 90th and 99th percentile lengths."""
-    rows = chats(spark, tables).select("skill", length_or_null().alias("len")).where(F.col("len").isNotNull())
+    rows = (chats(spark, tables, "skill", "length_seconds").select("skill", length_or_null().alias("len"))
+            .where(F.col("len").isNotNull()))
     q = F.percentile_approx("len", [0.5, 0.9, 0.99], accuracy)
     return (rows.groupBy("skill").agg(F.count(F.lit(1)).alias("chats"), q.alias("_q"))
             .select("skill", "chats", *[F.col("_q")[i].cast("double").alias(n) for i, n in

@@ -246,8 +246,13 @@ def latest_copies(cleaned: DataFrame) -> DataFrame:
     return best.unionByName(cleaned.where(F.col("engagement_id").isNull()))
 
 
-def latest_copy_rows(t: Tables, layout: ExportLayout = DEFAULT_LAYOUT) -> DataFrame:
-    return latest_copies(clean_exports(t.chat_export, layout))
+def latest_copy_rows(t: Tables, layout: ExportLayout = DEFAULT_LAYOUT, columns: tuple[str, ...] = ()) -> DataFrame:
+    """Deduplicated cleaned chats; with ``columns`` only those are cleaned and carried through the dedupe."""
+    cleaned = clean_exports(t.chat_export, layout)
+    if columns:
+        cleaned = cleaned.select("engagement_id", "source_file", "row_no",
+                                 *[c for c in columns if c not in ("engagement_id", "source_file", "row_no")])
+    return latest_copies(cleaned)
 
 
 LATEST_COLUMNS = ["engagement_id", "source_file", "row_no", "start_utc", "skill", "visitor_id",
@@ -260,7 +265,7 @@ def write_latest_copy(df: DataFrame, path: str) -> None:
 
 
 def chat_export_latest_copy(spark: SparkSession, tables: str) -> DataFrame:
-    return latest_copy_rows(Tables(spark, tables)).select(*LATEST_COLUMNS)
+    return latest_copy_rows(Tables(spark, tables), columns=tuple(LATEST_COLUMNS)).select(*LATEST_COLUMNS)
 
 
 def drift_report(raw: DataFrame, layout: ExportLayout = DEFAULT_LAYOUT) -> DataFrame:

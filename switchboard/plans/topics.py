@@ -77,7 +77,8 @@ def predict_topics(model: PipelineModel, rows: DataFrame) -> DataFrame:
 
 def classify_chat_topics(spark: SparkSession, tables: str) -> tuple[DataFrame, TopicReport]:
     """Train on the non-holdout labelled chats, report holdout accuracy, predict for every chat."""
-    rows = labelled(latest_copy_rows(Tables(spark, tables))).checkpoint()
+    chats = latest_copy_rows(Tables(spark, tables), columns=("transcript", "survey_advice_topic"))
+    rows = labelled(chats).checkpoint()
     model = fit_topics(rows)
     report = evaluate(model, rows)
     log.info("topic classifier: %s", report)
