@@ -103,3 +103,20 @@ def test_bad_timestamp_fails_the_ingest(spark):
         assert "parse" in str(e).lower() or "CANNOT" in str(e)
     else:
         raise AssertionError("a malformed timestamp must fail the ingest")
+
+
+def test_ingest_job_writes_sorted_tsv_and_reports(spark, small_tables, scratch):
+    from switchboard.plans.chat_export import INGEST_COLUMNS, run_chat_ingest
+    from switchboard.sources.delimited import read_delimited
+    from pyspark.sql import types as T
+    out = os.path.join(scratch, "converted")
+    profile = {r["source_file"]: r for r in run_chat_ingest(spark, read_table(spark, small_tables, "chat_export"), out).collect()}
+    table = read_table(spark, small_tables, "chat_export")
+    assert profile[None]["rows"] == table.count() == sum(r["rows"] for k, r in profile.items() if k is not None)
+    text_schema = T.StructType([T.StructField(c, T.StringType()) for c in INGEST_COLUMNS])
+    back = read_delimited(spark, out, text_schema, sep="\t")
+    starts = [r["start_utc"] for r in back.collect()]
+    assert len(starts) == table.count()
+    known = [s for s in starts if s is not None]
+    assert known == sorted(known) and starts[:len(known)] == known  # ascending, nulls last
+    assert str(profile[None]["earliest_start"]) == known[0] and str(profile[None]["latest_start"]) == known[-1]
