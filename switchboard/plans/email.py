@@ -201,3 +201,11 @@ def task_status_by_list(spark: SparkSession, tables: str) -> DataFrame:
     return (t.tasks.join(lists, F.col("task_list_id") == F.col("_list_id"), "left")
             .groupBy("title", "task_status")
             .agg(F.count(F.lit(1)).alias("tasks"), F.count("closed_at").alias("closed")))
+
+
+def email_sla_by_assignee_location(spark: SparkSession, tables: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Monthly service levels per assignee location (teams included), before routing to parent offices."""
+    rows = closed_email_rows(Tables(spark, tables), rules).where(F.col("closed_date").isNotNull())
+    return (rows.groupBy(month_start("closed_date").alias("month"), "name", "member_number")
+            .agg(F.count(F.lit(1)).alias("emails"), F.avg("within_4").alias("rate_4"), F.avg("within_2").alias("rate_2"),
+                 F.avg("working_days").alias("mean_working_days")))

@@ -170,5 +170,18 @@ def chat_phone_correlation(spark: SparkSession, tables: str) -> DataFrame:
 
 __all__ = ["office_monthly_summary", "line_group_daily_totals", "network_contact_rollup", "phone_rolling_28_day",
            "chat_rolling_7_day", "phone_week_over_week", "zero_activity_streaks", "top_offices_by_contacts_monthly",
-           "csat_rate_by_office_month", "email_sla_rate_by_office_month", "chat_phone_correlation", "Rules",
-           "DEFAULT_RULES"]
+           "csat_rate_by_office_month", "email_sla_rate_by_office_month", "chat_phone_correlation",
+           "office_channel_coverage", "Rules", "DEFAULT_RULES"]
+
+
+def office_channel_coverage(spark: SparkSession, tables: str) -> DataFrame:
+    """Per month and office: which channels carry any activity, to spot offices missing from a system's mapping."""
+    t, keyed = keyed_rows(spark, tables)
+    monthly = (keyed.groupBy(month_start("answered_date").alias("month"), "lca", "member_number")
+               .agg(F.sum(total(BUCKET_COLUMNS)).alias("calls"), F.sum("no_of_emails").alias("emails"),
+                    F.sum("no_of_chats").alias("chats")))
+    out = monthly.select("month", "lca", "member_number", (F.col("calls") > 0).alias("has_phone"),
+                         (F.col("emails") > 0).alias("has_email"), (F.col("chats") > 0).alias("has_chat"),
+                         ((F.col("calls") > 0).cast("int") + (F.col("emails") > 0).cast("int")
+                          + (F.col("chats") > 0).cast("int")).alias("channels"))
+    return expand_offices(out, t.offices).select(*out.columns)
