@@ -6,6 +6,7 @@ in a small *bridge*; the fact rows then take an ordinary equi-join.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -17,7 +18,9 @@ from ..functions.text import name_stem, number_parts
 BROADCAST_MAX_ROWS = 2_000_000
 
 
-_COUNTS: dict[int, int] = {}
+# Row counts of checked tables by logical plan, with the time they were taken.
+_COUNTS: dict[int, tuple[int, float]] = {}
+COUNT_TTL_SECONDS = 300.0
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, bound: DataFrame | None = None,
@@ -28,16 +31,17 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, bound:
     table by filters, projections, distincts and explodes of at most ``fanout`` rows per input row,
     pass that table as ``bound``: counting the base table (cheap, and remembered per logical plan)
     then proves the size of ``df``.  Above the bound the join stays a shuffle join (adaptive
-    execution may still convert it from run-time sizes).  Sides derived from growing fact tables
+    execution may still convert it from run-time sizes).  Counts are reused for a few minutes so a
+    plan that reads one dimension many times counts it once.  Sides derived from growing fact tables
     are not counted here: adaptive execution measures them after their shuffle and decides then.
     """
     base = df if bound is None else bound
     key = base.semanticHash()
-    n = _COUNTS.get(key)
-    if n is None:
-        n = base.limit(max_rows + 1).count()
-        _COUNTS[key] = n
-    return F.broadcast(df) if n * fanout <= max_rows else df
+    hit = _COUNTS.get(key)
+    if hit is None or time.monotonic() - hit[1] > COUNT_TTL_SECONDS:
+        hit = (base.limit(max_rows + 1).count(), time.monotonic())
+        _COUNTS[key] = hit
+    return F.broadcast(df) if hit[0] * fanout <= max_rows else df
 
 
 def dense_grid(days: DataFrame, members: DataFrame) -> DataFrame:

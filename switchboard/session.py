@@ -56,9 +56,4 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{base}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python-side file checks work on local paths."""
-    return path[5:] if path.startswith("file:") else path
-
-
-__all__ = ["build_session", "ensure_checkpoint_dir", "scratch_path", "local_path"]
+__all__ = ["build_session", "ensure_checkpoint_dir", "scratch_path"]
