@@ -75,8 +75,11 @@ class Tables:
     def __init__(self, spark: SparkSession, tables: str):
         self.spark = spark
         self.path = tables
+        self._frames: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name not in SCHEMAS:
+        if name.startswith("_") or name not in SCHEMAS:
             raise AttributeError(name)
-        return read_table(self.spark, self.path, name)
+        if name not in self._frames:
+            self._frames[name] = read_table(self.spark, self.path, name)
+        return self._frames[name]
