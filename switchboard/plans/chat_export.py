@@ -220,13 +220,17 @@ def chat_postcodes_normalized(spark: SparkSession, tables: str) -> DataFrame:
 
 def duplicate_engagements(raw: DataFrame) -> DataFrame:
     """Engagements present in more than one export row, and whether all copies carry the same content."""
+    # All copies agree exactly when the smallest and largest content are equal; min and max aggregate
+    # in constant memory per engagement, unlike a distinct set of contents.
     content = F.struct(*[F.col(c) for c in raw.columns if c not in ("source_file", "row_no")])
     return (raw.where(F.col("engagement_id").isNotNull())
             .groupBy("engagement_id")
             .agg(F.count(F.lit(1)).alias("copies"), F.count_distinct("source_file").alias("files"),
                  F.min("source_file").alias("first_file"), F.max("source_file").alias("last_file"),
-                 (F.count_distinct(content) == 1).alias("same_content"))
-            .where(F.col("copies") > 1))
+                 F.min(content).alias("_lo"), F.max(content).alias("_hi"))
+            .where(F.col("copies") > 1)
+            .select("engagement_id", "copies", "files", "first_file", "last_file",
+                    F.col("_lo").eqNullSafe(F.col("_hi")).alias("same_content")))
 
 
 def chat_duplicate_engagements(spark: SparkSession, tables: str) -> DataFrame:

@@ -120,3 +120,19 @@ def test_ingest_job_writes_sorted_tsv_and_reports(spark, small_tables, scratch):
     known = [s for s in starts if s is not None]
     assert known == sorted(known) and starts[:len(known)] == known  # ascending, nulls last
     assert str(profile[None]["earliest_start"]) == known[0] and str(profile[None]["latest_start"]) == known[-1]
+
+
+def test_duplicate_engagements_compare_content_with_nulls(spark):
+    from switchboard.plans.chat_export import duplicate_engagements
+    from switchboard.sources.tables import CHAT_EXPORT
+
+    def row(f, n, eid, skill, answer):
+        r = {c.name: None for c in CHAT_EXPORT.fields}
+        r.update(source_file=f, row_no=n, engagement_id=eid, skill=skill, answers=[{"question": "Q", "answer": answer}])
+        return r
+
+    df = spark.createDataFrame([row("a", 1, "same", None, None), row("b", 4, "same", None, None),
+                                row("a", 2, "diff", "x", None), row("b", 5, "diff", "x", "y"),
+                                row("a", 3, "single", "x", None)], CHAT_EXPORT)
+    got = {r["engagement_id"]: (r["copies"], r["files"], r["same_content"]) for r in duplicate_engagements(df).collect()}
+    assert got == {"same": (2, 2, True), "diff": (2, 2, False)}
