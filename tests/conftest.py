@@ -21,6 +21,7 @@ def data_root() -> Path:
 def spark() -> SparkSession:
     session = (SparkSession.builder.master("local[*]").appName("switchboard-tests")
                .config("spark.sql.shuffle.partitions", "8")
+               .config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="switchboard-warehouse-"))
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.ansi.enabled", "true")
                .config("spark.sql.adaptive.enabled", "true")
