@@ -87,7 +87,15 @@ def read_hourly(spark: SparkSession, sink: str) -> DataFrame:
         "skill", F.timestamp_add("SECOND", F.col("hour"), epoch).alias("hour"), "chats")
 
 
+def _drop_snapshot(spark: SparkSession, sink: str, batch_id: int) -> None:
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(f"{sink}/batch_id={batch_id}")
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def _fold(sink: str):
+    written: list[int] = []  # snapshots this run wrote; older ones are removed once superseded
+
     def fold(deltas: DataFrame, batch_id: int) -> None:
         spark = deltas.sparkSession
         moves = deltas.groupBy("skill", "hour").agg(F.sum("delta").alias("delta"))
@@ -102,6 +110,12 @@ def _fold(sink: str):
                           (F.coalesce(old["chats"], F.lit(0)) + F.coalesce(moves["delta"], F.lit(0))).alias("chats"))
                   .where(F.col("chats") != 0))
         merged.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
+        # Keep the previous snapshot (a re-run of this batch starts from it); drop older ones of this run.
+        for old_id in [i for i in written if i < batch_id - 1]:
+            _drop_snapshot(spark, sink, old_id)
+            written.remove(old_id)
+        if batch_id not in written:
+            written.append(batch_id)
     return fold
 
 

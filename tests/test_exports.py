@@ -53,6 +53,7 @@ def test_files_round_trip_from_table(spark, small_tables, scratch):
 
 
 def test_preamble_blank_lines_duplicates_and_crlf(spark, scratch):
+    # The chat lines, answers and postcodes here are made up for the test.
     header = ["Start (UTC)", "Engagement ID", "Transcript", "Pre-Chat Survey - S - Q", "Pre-Chat Survey - S - Q",
               "Pre-Chat Survey - S - \r\nPostcode"]
     write_export(os.path.join(scratch, "e1.csv"), header,
@@ -73,6 +74,7 @@ def test_missing_header_gives_null_answer(spark, scratch):
 
 
 def test_cleaning_rules(spark):
+    # Made-up answers, including missing-value tokens and an overlong answer.
     from switchboard.sources.tables import CHAT_EXPORT
     topic = "Pre-Chat Survey - Web pre-chat - What is your question about?"
     answers = [{"question": topic, "answer": "debt"}, {"question": topic + ".1", "answer": "rent"},

@@ -14,6 +14,7 @@ from switchboard.sources.tables import SCHEMAS
 
 from .helpers import rows, write_tables
 
+# Office names, numbers, tasks and calls below are made up for the tests.
 D = dt.date
 DAY = D(2024, 1, 10)
 

@@ -14,6 +14,7 @@ from switchboard.streaming.phone_buckets import read_phone_buckets, start_phone_
 
 
 def export_row(source_file, row_no, engagement, start, skill="General advice"):
+    """A made-up export row for the tests."""
     row = {f.name: None for f in CHAT_EXPORT.fields}
     row.update(source_file=source_file, row_no=row_no, engagement_id=engagement, start_utc=start, skill=skill, answers=[])
     return row
