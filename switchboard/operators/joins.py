@@ -44,6 +44,20 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, bound:
     return F.broadcast(df) if hit[0] * fanout <= max_rows else df
 
 
+def prime_counts(*tables: DataFrame) -> None:
+    """Count several dimension tables in one job and remember the counts for ``broadcast_if_small``."""
+    todo = [t for t in tables if t.semanticHash() not in _COUNTS]
+    if not todo:
+        return
+    parts = [t.agg(F.count(F.lit(1)).alias("n")).select(F.lit(i).alias("i"), "n") for i, t in enumerate(todo)]
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    now = time.monotonic()
+    for r in union.collect():
+        _COUNTS[todo[r["i"]].semanticHash()] = (r["n"], now)
+
+
 def dense_grid(days: DataFrame, members: DataFrame) -> DataFrame:
     """Every day with every member row (repeated member rows repeat)."""
     return days.crossJoin(broadcast_if_small(members))

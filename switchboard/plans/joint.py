@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import month_start
 from ..operators.frames import as_date, date_spine
-from ..operators.joins import attach_measures, broadcast_if_small
+from ..operators.joins import attach_measures, broadcast_if_small, prime_counts
 from ..session import scratch_path
 from ..sources.delimited import write_delimited
 from ..sources.tables import Tables
@@ -42,6 +42,7 @@ def joint_keyed(spark: SparkSession, t: Tables, rules: Rules = DEFAULT_RULES, st
     start = as_date(start or rules.first_day)
     end = as_date(end or rules.last_day)
     offices = t.offices
+    prime_counts(offices, t.office_history, t.locations, t.task_lists)
     phone = phone_buckets(offices, t.phone_daily, rules, start, end)
     email = (email_sums(offices, email_daily(t, rules), rules)
              .where(F.col("closed_date").between(F.lit(start), F.lit(end)))
