@@ -138,3 +138,17 @@ def test_duplicate_engagements_compare_content_with_nulls(spark):
                                 row("a", 3, "single", "x", None)], CHAT_EXPORT)
     got = {r["engagement_id"]: (r["copies"], r["files"], r["same_content"]) for r in duplicate_engagements(df).collect()}
     assert got == {"same": (2, 2, True), "diff": (2, 2, False)}
+
+
+def test_sheet_reader_keeps_positions_and_skips_preamble(spark, scratch):
+    from switchboard.plans.offices import sheet_offices
+    from switchboard.sources.delimited import read_sheet
+    # A made-up contact sheet: one preamble line, a header, then names in sheet order.
+    with open(os.path.join(scratch, "sheet.tsv"), "w", newline="") as f:
+        f.write("Contact list\nRD Name\tNotes\nAlder, North \tx\n  Team B\t\nHeading\nConsortia\nLater\n")
+    df = read_sheet(spark, scratch, ["RD Name"], sep="\t", skip_lines=1)
+    assert [(r["row_no"], r["RD Name"]) for r in df.orderBy("row_no").collect()] == [
+        (1, "Alder, North "), (2, "  Team B"), (3, "Heading"), (4, "Consortia"), (5, "Later")]
+    sheet = df.withColumnRenamed("RD Name", "rd_name")
+    assert [(r["row_no"], r["name"]) for r in sheet_offices(sheet).orderBy("row_no").collect()] == [
+        (1, "Alder North"), (2, "Team B")]
