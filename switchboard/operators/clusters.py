@@ -24,8 +24,8 @@ def connected_components(spark: SparkSession, vertices: DataFrame, edges: DataFr
         updated = (labels.join(incoming, "v", "left")
                    .select("v", F.least(F.col("label"), F.col("_in")).alias("label"), F.col("label").alias("_old")))
         updated = updated.checkpoint()
-        changed = updated.where(~F.col("label").eqNullSafe(F.col("_old"))).limit(1).count()
+        settled = updated.where(~F.col("label").eqNullSafe(F.col("_old"))).isEmpty()
         labels = updated.select("v", "label")
-        if changed == 0:
+        if settled:
             break
     return labels

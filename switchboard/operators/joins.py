@@ -39,7 +39,7 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, bound:
     key = base.semanticHash()
     hit = _COUNTS.get(key)
     if hit is None or time.monotonic() - hit[1] > COUNT_TTL_SECONDS:
-        hit = (base.limit(max_rows + 1).count(), time.monotonic())
+        hit = (base.count(), time.monotonic())
         _COUNTS[key] = hit
     return F.broadcast(df) if hit[0] * fanout <= max_rows else df
 
