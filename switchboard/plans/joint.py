@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.dates import month_start
-from ..operators.frames import as_date, date_spine
+from ..operators.frames import as_date
 from ..operators.joins import attach_measures, broadcast_if_small, prime_counts
 from ..session import scratch_path
 from ..sources.delimited import write_delimited
@@ -150,4 +150,4 @@ def joint_table_monthly_partitions(spark: SparkSession, tables: str, path: str |
 
 __all__ = ["joint_keyed", "joint_rows", "joint_table_daily", "joint_table_headline", "write_joint_table",
            "run_joint_table", "refresh_joint_table", "joint_table_incremental_refresh",
-           "joint_table_monthly_partitions", "write_month_partitions", "date_spine"]
+           "joint_table_monthly_partitions", "write_month_partitions"]

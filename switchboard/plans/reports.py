@@ -16,7 +16,6 @@ from ..operators.runs import day_runs
 from ..sources.tables import Tables
 from .joint import expand_offices, joint_keyed, joint_rows
 from .phone import BUCKET_COLUMNS, INBOUND_COLUMNS, OFFICE_KEYS, OUTBOUND_COLUMNS
-from .rules import DEFAULT_RULES, Rules
 
 
 def total(cols: list[str]) -> Column:
@@ -171,7 +170,7 @@ def chat_phone_correlation(spark: SparkSession, tables: str) -> DataFrame:
 __all__ = ["office_monthly_summary", "line_group_daily_totals", "network_contact_rollup", "phone_rolling_28_day",
            "chat_rolling_7_day", "phone_week_over_week", "zero_activity_streaks", "top_offices_by_contacts_monthly",
            "csat_rate_by_office_month", "email_sla_rate_by_office_month", "chat_phone_correlation",
-           "office_channel_coverage", "Rules", "DEFAULT_RULES"]
+           "office_channel_coverage"]
 
 
 def office_channel_coverage(spark: SparkSession, tables: str) -> DataFrame:
