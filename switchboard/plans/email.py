@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ..functions.dates import month_start, sla_flag, working_days
 from ..functions.text import map_lookup
 from ..operators.joins import PART_FANOUT, broadcast_if_small, explode_parts
+from ..sources.delimited import write_delimited
 from ..sources.tables import Tables
 from .phone import office_keys, per_office_row
 from .rules import DEFAULT_RULES, Rules
@@ -209,3 +210,8 @@ def email_sla_by_assignee_location(spark: SparkSession, tables: str, rules: Rule
     return (rows.groupBy(month_start("closed_date").alias("month"), "name", "member_number")
             .agg(F.count(F.lit(1)).alias("emails"), F.avg("within_4").alias("rate_4"), F.avg("within_2").alias("rate_2"),
                  F.avg("working_days").alias("mean_working_days")))
+
+
+def run_email_sla_extract(spark: SparkSession, tables: str, out_path: str, rules: Rules = DEFAULT_RULES) -> None:
+    """Batch job: overwrite a comma-separated extract, with a header, of completed email tasks."""
+    write_delimited(email_sla_extract(spark, tables, rules), out_path, sep=",")

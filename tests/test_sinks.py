@@ -67,3 +67,16 @@ def test_month_partitions_replace_only_computed_months(spark, small_tables, scra
     joint.write_month_partitions(joint.joint_rows(spark, t, DEFAULT_RULES, dt.date(2024, 12, 1), dt.date(2024, 12, 31)), path)
     assert sorted(os.listdir(jan)) == before
     assert spark.read.parquet(path).where(F.col("month") == F.lit(dt.date(2024, 12, 1))).count() == 31 * t.offices.count()
+
+
+def test_email_extract_job_overwrites_csv_with_header(spark, small_tables, scratch):
+    from switchboard.plans.email import email_sla_extract, run_email_sla_extract
+    out = os.path.join(scratch, "emails")
+    run_email_sla_extract(spark, small_tables, out)
+    run_email_sla_extract(spark, small_tables, out)  # a rerun replaces the output
+    schema = "number_of_emails int, responses_under_4_days int, responses_under_2_days int, closed_date date, member_number string"
+    back = spark.read.schema(schema).option("header", "true").csv(out)
+    want = email_sla_extract(spark, small_tables)
+    assert back.exceptAll(want).count() == 0 and want.exceptAll(back).count() == 0
+    first = [f for f in sorted(os.listdir(out)) if f.startswith("part")][0]
+    assert open(os.path.join(out, first)).readline().strip() == ",".join(want.columns)
