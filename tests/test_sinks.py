@@ -80,3 +80,27 @@ def test_email_extract_job_overwrites_csv_with_header(spark, small_tables, scrat
     assert back.exceptAll(want).count() == 0 and want.exceptAll(back).count() == 0
     first = [f for f in sorted(os.listdir(out)) if f.startswith("part")][0]
     assert open(os.path.join(out, first)).readline().strip() == ",".join(want.columns)
+
+
+def test_joint_table_job_writes_sorted_csv(spark, small_tables, scratch):
+    out = os.path.join(scratch, "joint")
+    joint.run_joint_table(spark, small_tables, out, headline=True)
+    parts = [f for f in sorted(os.listdir(out)) if f.startswith("part")]
+    lines = [ln.rstrip("\n") for f in parts for ln in open(os.path.join(out, f))]
+    header = lines[0].split(",")
+    assert header[:7] == ["PK_ID", "answered_date", "lca", "line_group", "member_number", "no_of_inbound_calls",
+                          "no_of_outbound_calls"]
+    days = [ln.split(",")[1] for ln in lines if ln and ln.split(",")[0] != "PK_ID"]
+    assert days == sorted(days) and len(days) == 730 * Tables(spark, small_tables).offices.count()
+
+
+def test_latest_copy_store_is_replaced(spark, small_tables, scratch):
+    from switchboard.plans.chat_export import chat_export_latest_copy, write_latest_copy
+    path = os.path.join(scratch, "latest")
+    df = chat_export_latest_copy(spark, small_tables)
+    write_latest_copy(df, path)
+    write_latest_copy(df, path)
+    stored = spark.read.parquet(path)
+    assert stored.count() == df.count()
+    ids = stored.where(F.col("engagement_id").isNotNull())
+    assert ids.select("engagement_id").distinct().count() == ids.count()
