@@ -115,14 +115,17 @@ def all_office_names(t: Tables) -> DataFrame:
 def name_clusters(spark: SparkSession, names: DataFrame, min_key: int = 4) -> DataFrame:
     """Cluster names whose keys nest (one key inside the other, the shorter at least ``min_key`` long).
 
-    Links are found between distinct keys (a small nested-loop join over the long-enough keys), names
-    sharing a key are linked through it, and components come from iterative label propagation.
+    A key that lies inside another starts with one of the other's pieces of ``min_key`` characters, so
+    keys meet by an equi-join on pieces before the substring test. Names sharing a key are linked through it.
     Returns (name, cluster, size): the component's smallest name and its name count.
     """
     keyed = names.select("name", cluster_key("name").alias("key"))
     keys = keyed.where(F.length("key") >= min_key).select("key").distinct()
-    short = broadcast_if_small(keys.select(F.col("key").alias("_short")))
-    links = (keys.join(short, F.col("key").contains(F.col("_short")) & (F.col("key") != F.col("_short")))
+    starts = F.sequence(F.lit(1), F.length("key") - min_key + 1)
+    pieces = keys.select("key", F.explode(F.array_distinct(
+        F.transform(starts, lambda i: F.col("key").substr(i, F.lit(min_key))))).alias("_piece"))
+    short = keys.select(F.col("key").alias("_short"), F.substring("key", 1, min_key).alias("_piece"))
+    links = (pieces.join(short, "_piece").where(F.col("key").contains(F.col("_short")) & (F.col("key") != F.col("_short")))
              .select(F.col("_short").alias("src"), F.col("key").alias("dst")))
     # Vertices: every name, plus one vertex per long-enough key that all its names attach to.
     name_v = keyed.select(F.concat(F.lit("n:"), "name").alias("v"), "name")

@@ -36,13 +36,19 @@ def build_session(app_name: str = "switchboard", master: str | None = None,
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the shared checkpoint folder the cluster names; only when none is set, make a local one."""
+    """Return the checkpoint folder that all executors share, as ``spark.checkpoint.dir`` names it.
+
+    A local session without the setting gets a temporary folder; on a cluster the setting is required,
+    since a folder on one machine is out of the other machines' reach.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get(CHECKPOINT_CONF, None)
     if not configured:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="switchboard-ckpt-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()
