@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from switchboard.llm.set_join import Maker, TokenSets, profile, similar_classes, token_sets
 from switchboard.llm.words import NOT_SPACE, spans
+from switchboard.operators.storage import stored
 
 _LINES = 31  # bits of a line's number; the checksum of its text stands above
 
@@ -48,8 +49,8 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8, least_words: int = 5
     line's text, and copy, whether the earlier line has exactly the same set of words.
     """
     make = line_words(least_words)
-    found, sketch = profile(docs, make)
-    classes = found.groupBy("key").agg(F.min(F.struct("doc_id", "part")).alias("first"))
+    found, rarity = profile(docs, make)
+    classes = stored(found.groupBy("key").agg(F.min(F.struct("doc_id", "part")).alias("first")), "line-classes")
 
     def later(links: DataFrame) -> DataFrame:
         one = classes.select(F.col("key").alias("one"), F.col("first").alias("_one"))
@@ -57,7 +58,7 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8, least_words: int = 5
         ordered = links.join(one, "one").join(two, "two")
         return ordered.select(F.when(F.col("_one") < F.col("_two"), F.col("two")).otherwise(F.col("one")).alias("key")).distinct()
 
-    links = similar_classes(docs, make, threshold, classes.select("key", "first.doc_id"), sketch,
+    links = similar_classes(docs, make, threshold, classes.select("key", "first.doc_id"), rarity,
                             lambda links: later(links).withColumn("label", F.lit(0).cast("long")))
     settled = classes.join(later(links).withColumn("_near", F.lit(True)), "key", "left")
     return (found.join(settled, "key").withColumn("copy", F.struct("doc_id", "part") != F.col("first"))

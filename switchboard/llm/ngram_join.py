@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from switchboard.llm.set_join import Maker, TokenSets, profile, similar_classes, token_sets
 from switchboard.llm.words import NOT_SPACE, shingle_hashes, spans
 from switchboard.operators.clusters import component_roots
+from switchboard.operators.storage import stored
 
 
 def shingles(width: int) -> Maker:
@@ -32,14 +33,14 @@ def similar_documents(docs: DataFrame, width: int = 4, threshold: float = 0.85)
     null, has an empty set and links with nothing. Rows that repeat come back as often as they are given; a
     null doc_id counts as smaller than any other only where no other is in its group.
     """
-    found, sketch = profile(docs, shingles(width))
-    classes = found.where("size > 0").groupBy("key").agg(F.min("doc_id").alias("doc_id"))
+    found, rarity = profile(docs, shingles(width))
+    classes = stored(found.where("size > 0").groupBy("key").agg(F.min("doc_id").alias("doc_id")), "document-classes")
 
     def labels(links: DataFrame) -> DataFrame:
         roots = component_roots(links.select(F.col("one").alias("src"), F.col("two").alias("dst")))
         return roots.select(F.col("v").alias("key"), F.col("root").alias("label")).union(roots.select("root", "root").distinct())
 
-    roots = labels(similar_classes(docs, shingles(width), threshold, classes, sketch, labels))
+    roots = labels(similar_classes(docs, shingles(width), threshold, classes, rarity, labels))
     joined = classes.join(roots, "key")
     smallest = joined.groupBy("label").agg(F.min("doc_id").alias("_linked"))
     linked = joined.join(smallest, "label").select("key", "_linked")

@@ -1,16 +1,16 @@
 """Exact similarity join of word sets: rare-token regions, windows on size and difference, exact checks.
 
-Every item (a document, a line) is a set of 64-bit tokens. Equal sets form one class, known by the hash of
+Every item (a document, a line) is a set of 48-bit tokens. Equal sets form one class, known by the hash of
 the set, and only classes are joined. Tokens are put in one order for the whole corpus, rare ones first; two
 sets with Jaccard similarity of at least t then share a token among the first n - ceil(t * n) + 1 of each, so
 a class is copied into the region of each of those tokens and meets there every class that it can match.
 
 Inside a region, a pair goes on only if its sizes and its difference signatures allow the similarity. Both are
 distances to fixed points: the triangle inequality makes them lower bounds of the difference of two sets.
-A region with very many classes is joined in steps: all its classes are compared with a few heads first, then
-what those comparisons have settled is left out and the rest is compared with more heads, to the end.
+Where a class has many partners, as in a group of near copies, a region is joined in steps: such a class meets
+its nearest pivot first, then what that has settled is left out and the rest meets more, to the end.
 
-Token and set identity rest on 64-bit hashes.
+Tokens are known by 48-bit hashes and sets by 64-bit ones.
 """
 
 from __future__ import annotations
@@ -30,8 +30,10 @@ from switchboard.operators.storage import stored
 SKETCH = 1 << 20
 _BLOCKS = 16
 _FLOOR = 1e-9  # keeps products such as 0.8 * 5 from being rounded up
-HEADS = 64
+HEADS = 4096
+PARTNERS = 4
 _ROWS = 1 << 18
+_TOKEN = np.uint64((1 << 48) - 1)
 
 
 @dataclass
@@ -59,34 +61,37 @@ class TokenSets:
 Maker = Callable[[np.ndarray, np.ndarray], TokenSets]
 
 
-def grouped(order: np.ndarray, group: np.ndarray, groups: int) -> np.ndarray:
-    """`order` sorted by group, each group's entries in the order they had."""
-    small = np.uint16 if groups <= 1 << 16 else np.int64
-    return order[np.argsort(group[order].astype(small), kind="stable")]
+def sorted_within(values: np.ndarray, of: np.ndarray, groups: int) -> np.ndarray:
+    """48-bit values sorted inside each group; `of` is the group of each value and ascends."""
+    out = np.empty(len(values), dtype=np.uint64)
+    for low in range(0, groups, 1 << 16):
+        a, b = np.searchsorted(of, [low, low + (1 << 16)])
+        part = ((of[a:b] - low).astype(np.uint64) << np.uint64(48)) | values[a:b]
+        part.sort()
+        out[a:b] = part & _TOKEN
+    return out
 
 
-def token_sets(tokens: np.ndarray, of: np.ndarray, text: np.ndarray, part: np.ndarray) -> TokenSets:
-    """Distinct tokens of each set; `of` is the set of each token and `text`, `part` describe the sets."""
-    order = grouped(np.argsort(tokens), of, len(text))
-    tokens, of = tokens[order], of[order]
+def token_sets(hashes: np.ndarray, of: np.ndarray, text: np.ndarray, part: np.ndarray) -> TokenSets:
+    """Distinct tokens of each set; `of` is the set of each hash and `text`, `part` describe the sets."""
+    tokens = sorted_within(hashes >> np.uint64(16), of, len(text))
     new = np.ones(len(tokens), dtype=bool)
     new[1:] = (tokens[1:] != tokens[:-1]) | (of[1:] != of[:-1])
-    counts = np.bincount(of[new], minlength=len(text))
-    return TokenSets(tokens[new], np.concatenate([[0], np.cumsum(counts)]), text, part)
+    return TokenSets(tokens[new], np.concatenate([[0], np.cumsum(np.bincount(of[new], minlength=len(text)))]), text, part)
 
 
 def buckets(tokens: np.ndarray) -> np.ndarray:
-    return (tokens >> np.uint64(44)).astype(np.int64)
+    return (tokens >> np.uint64(28)).astype(np.int64)
 
 
 PROFILE = "doc_id long, part long, size long, key long, block int, counts binary"
 
 
 def profile(docs: DataFrame, make: Maker) -> tuple[DataFrame, np.ndarray]:
-    """One row for each set (doc_id, part, size, key), and how often tokens occur, by bucket of tokens.
+    """One row for each set (doc_id, part, size, key), and how common tokens are, by bucket of tokens.
 
-    ``docs`` has doc_id and text. The counts cover the whole corpus in an array of fixed size, so that every
-    task can order tokens alike.
+    ``docs`` has doc_id and text. The counts cover the whole corpus; their logarithms take one byte for each
+    of a fixed number of buckets, so that every task can order tokens alike.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -124,10 +129,11 @@ def profile(docs: DataFrame, make: Maker) -> tuple[DataFrame, np.ndarray]:
     sketch = np.zeros((_BLOCKS, SKETCH // _BLOCKS), dtype=np.uint32)
     for row in sums:
         sketch[row.block] = np.frombuffer(row.counts, dtype=np.uint32)
-    return found.where("block IS NULL").select("doc_id", "part", "size", "key"), sketch.reshape(-1)
+    rarity = np.minimum(8 * np.log2(sketch.reshape(-1) + 1.0), 255).astype(np.uint8)
+    return found.where("block IS NULL").select("doc_id", "part", "size", "key"), rarity
 
 
-def prefix_rows(sets: TokenSets, sketch: np.ndarray, threshold: float) -> dict[str, np.ndarray]:
+def prefix_rows(sets: TokenSets, rarity: np.ndarray, threshold: float) -> dict[str, np.ndarray]:
     """For each set, its first tokens by rarity, with what region joins need to know of the set."""
     keys, first = np.unique(sets.keys(), return_index=True)  # copies in one slice count once
     keep = np.zeros(len(sets.text), dtype=bool)
@@ -136,16 +142,14 @@ def prefix_rows(sets: TokenSets, sketch: np.ndarray, threshold: float) -> dict[s
     of = sets.of()
     mine = keep[of]
     tokens, of = sets.tokens[mine], of[mine]
-    rank = (np.minimum(sketch[buckets(tokens)], (1 << 20) - 1).astype(np.uint64) << np.uint64(44)) | (tokens >> np.uint64(20))
-    order = grouped(np.argsort(rank), of, len(keep))
+    ranked = sorted_within((rarity[buckets(tokens)].astype(np.uint64) << np.uint64(40)) | (tokens >> np.uint64(8)), of, len(keep))
     sizes = np.where(keep, sets.sizes, 0)
     begin = np.concatenate([[0], np.cumsum(sizes)])
-    place = np.arange(len(order)) - np.repeat(begin[:-1], sizes)
     length = sizes - np.ceil(threshold * sizes - _FLOOR).astype(np.int64) + 1
-    order = order[place < np.repeat(length, sizes)]
+    chosen = np.flatnonzero(np.arange(len(ranked)) - begin[of] < length[of])
     low, high = signatures(tokens, begin)
-    source = of[order]
-    return {"token": tokens[order].view(np.int64), "key": sets.keys()[source],
+    source = of[chosen]
+    return {"token": ranked[chosen].view(np.int64), "key": sets.keys()[source],
             "low": low[source].view(np.int64), "high": (high | sizes.astype(np.uint64))[source].view(np.int64)}
 
 
@@ -168,9 +172,9 @@ def signatures(tokens: np.ndarray, begin: np.ndarray) -> tuple[np.ndarray, np.nd
 REGION = "token long, key long, low long, high long"
 
 
-def regions(docs: DataFrame, make: Maker, sketch: np.ndarray, threshold: float) -> DataFrame:
+def regions(docs: DataFrame, make: Maker, rarity: np.ndarray, threshold: float) -> DataFrame:
     """The classes that each region holds, a row for each slice of the texts that has them."""
-    shared = docs.sparkSession.sparkContext.broadcast(sketch)
+    shared = docs.sparkSession.sparkContext.broadcast(rarity)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -186,35 +190,46 @@ FOUND = "one long, two long, token long, key long, low long, high long"
 _NAMES = ("token", "key", "low", "high")
 
 
-def compare(rows: DataFrame, threshold: float, tried: int, heads: int) -> DataFrame:
-    """Compare the classes of each region with its first `heads` classes, without the first `tried`.
+def compare(rows: DataFrame, threshold: float, heads: int, partners: int) -> DataFrame:
+    """Compare the classes of each region with its first `heads` classes, the pivots of the region.
 
-    ``rows`` are region rows with a label; classes of one label need no comparison. Returns pairs (one, two)
-    that sizes and signatures allow, and the rows of regions that have more classes than heads.
+    ``rows`` are region rows with a label, sorted by token; classes of one label need no comparison. Returns the
+    pairs (one, two) that sizes and signatures allow. A class with more than `partners` of them gets the nearest
+    pivot only; the rows of such regions, and of those with more classes than heads, are returned as well, to be
+    compared again.
     """
     share = (1 - threshold) / (1 + threshold)
 
-    def pairs(of: dict[str, np.ndarray], start: np.ndarray, known: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def pairs(of: dict[str, np.ndarray], start: np.ndarray, known: int, full: np.ndarray) -> np.ndarray:
         place = np.arange(len(start)) - start
         size = (of["high"].view(np.uint64) & np.uint64((1 << 24) - 1)).astype(np.int64)
         bits = of["high"].view(np.uint64) >> np.uint64(24)
         low = of["low"].view(np.uint64)
-        active = np.flatnonzero(place > tried)
-        for k in range(tried, heads):
-            active = active[place[active] > k]
-            if not len(active):
-                return
-            rest = active[active >= known]  # earlier rows of a region were compared in the last chunk
+        finds = np.zeros(len(start), dtype=np.int64)
+        nearest, distance = np.zeros(len(start), dtype=np.int64), np.full(len(start), np.inf)
+        found = [np.zeros((2, 0), dtype=np.int64)]
+        rest = np.flatnonzero((place > 0) & (np.arange(len(start)) >= known))  # earlier rows met in the last chunk
+        for k in range(heads):
+            rest = rest[place[rest] > k]
+            if not len(rest):
+                break
             head = start[rest] + k
-            total = size[rest] + size[head]
-            most = share * total + _FLOOR
-            fits = (np.abs(size[rest] - size[head]) <= most) & (of["label"][rest] != of["label"][head])
-            rest, head, most = rest[fits], head[fits], most[fits]
-            apart = np.bitwise_count(low[rest] ^ low[head]).astype(np.int64) + np.bitwise_count(bits[rest] ^ bits[head])
-            fits = apart <= most
-            if fits.any():
-                one, two = of["key"][rest[fits]], of["key"][head[fits]]
-                yield np.minimum(one, two), np.maximum(one, two)
+            most = share * (size[rest] + size[head]) + _FLOOR
+            fits = np.flatnonzero((np.abs(size[rest] - size[head]) <= most) & (of["label"][rest] != of["label"][head]))
+            one, two = rest[fits], head[fits]
+            apart = np.bitwise_count(low[one] ^ low[two]).astype(np.int64) + np.bitwise_count(bits[one] ^ bits[two])
+            fits = apart <= most[fits]
+            one, two, apart = one[fits], two[fits], apart[fits]
+            closer = apart < distance[one]
+            nearest[one[closer]], distance[one[closer]] = two[closer], apart[closer]
+            few = finds[one] < partners
+            found.append(np.stack([one[few], two[few]]))
+            finds[one] += 1
+        many = finds > partners
+        full[start[many]] = True
+        both = np.concatenate(found, axis=1)
+        both = np.concatenate([both[:, ~many[both[0]]], np.stack([np.flatnonzero(many), nearest[many]])], axis=1)
+        return of["key"][both]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema([(x, pa.int64()) for x in ("one", "two", *_NAMES)])
@@ -222,7 +237,8 @@ def compare(rows: DataFrame, threshold: float, tried: int, heads: int) -> DataFr
         opened = False  # whether the region of the held rows has been passed on already
         for chunk in chunks(batches, _ROWS):
             known = len(held["token"])
-            of = {x: np.concatenate([held[x], chunk[x]]) for x in held}
+            order = np.lexsort((chunk["key"], chunk["token"]))
+            of = {x: np.concatenate([held[x], chunk[x][order]]) for x in held}
             new = np.ones(len(of["token"]), dtype=bool)
             new[1:] = (of["token"][1:] != of["token"][:-1]) | (of["key"][1:] != of["key"][:-1])
             of, known = {x: v[new] for x, v in of.items()}, int(new[:known].sum())
@@ -231,15 +247,16 @@ def compare(rows: DataFrame, threshold: float, tried: int, heads: int) -> DataFr
             begin = np.flatnonzero(edge)
             counts = np.diff(np.append(begin, len(edge)))
             start = np.repeat(begin, counts)
-            found = list(pairs(of, start, known))
-            if found:
-                one, two = (np.concatenate(x) for x in zip(*found))
-                both = np.unique(np.stack([one, two], axis=1), axis=0)
-                for low in range(0, len(both), _ROWS):
-                    part = both[low : low + _ROWS]
-                    none = pa.nulls(len(part), pa.int64())
-                    yield pa.RecordBatch.from_arrays([pa.array(part[:, 0].copy()), pa.array(part[:, 1].copy()), *[none] * 4], schema=schema)
-            large = np.repeat(counts > heads, counts)
+            full = np.zeros(len(edge), dtype=bool)  # at a region's first row
+            both = np.sort(pairs(of, start, known, full), axis=0)
+            if both.shape[1]:
+                both = both[:, np.lexsort(both)]
+                both = both[:, np.append(True, (both[:, 1:] != both[:, :-1]).any(axis=0))]
+                none = pa.nulls(both.shape[1], pa.int64())
+                yield pa.RecordBatch.from_arrays([pa.array(both[0]), pa.array(both[1]), *[none] * 4], schema=schema)
+            wide = (counts > heads) | full[begin]
+            wide[0] |= opened and counts[0] > known
+            large = np.repeat(wide, counts)
             if opened:
                 large[:known] = False
                 large[known : counts[0]] = True
@@ -247,7 +264,7 @@ def compare(rows: DataFrame, threshold: float, tried: int, heads: int) -> DataFr
             if len(rest):
                 none = pa.nulls(len(rest), pa.int64())
                 yield pa.RecordBatch.from_arrays([none, none, *(pa.array(of[x][rest]) for x in _NAMES)], schema=schema)
-            opened = bool(counts[-1] > heads) or (opened and len(counts) == 1)
+            opened = bool(wide[-1]) or (opened and len(counts) == 1)
             last = np.arange(begin[-1], min(begin[-1] + heads, len(edge)))
             held = {x: v[last] for x, v in of.items()}
 
@@ -316,17 +333,17 @@ def verified(pairs: DataFrame, tokens: DataFrame, threshold: float) -> DataFrame
             .select("one", "two", "a", "b").mapInArrow(run, "one long, two long"))
 
 
-def similar_classes(docs: DataFrame, make: Maker, threshold: float, firsts: DataFrame, sketch: np.ndarray,
+def similar_classes(docs: DataFrame, make: Maker, threshold: float, firsts: DataFrame, rarity: np.ndarray,
                     settle: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Pairs (one, two) of classes with at least the similarity, as far as `settle` needs them.
 
     ``settle`` gets the pairs found so far and returns labels (key, label) of classes; pairs of classes with
     equal labels are not looked for any more.
     """
-    rows = regions(docs, make, sketch, threshold).withColumn("label", F.col("key"))
-    tried, heads, links = 0, HEADS, None
+    rows = regions(docs, make, rarity, threshold).withColumn("label", F.col("key"))
+    heads, partners, links = HEADS, PARTNERS, None
     while True:
-        found = stored(compare(rows.repartition("token").sortWithinPartitions("token", "key"), threshold, tried, heads), "set-pairs")
+        found = stored(compare(rows.repartition("token").sortWithinPartitions("token"), threshold, heads, partners), "set-pairs")
         pairs = found.where("one IS NOT NULL").select("one", "two").distinct()
         pairs = stored(pairs, "set-candidates")
         wanted = pairs.select(F.col("one").alias("key")).union(pairs.select("two")).distinct()
@@ -336,4 +353,4 @@ def similar_classes(docs: DataFrame, make: Maker, threshold: float, firsts: Data
         if rest.isEmpty():
             return links
         rows = rest.join(settle(links), "key", "left").withColumn("label", F.coalesce("label", "key"))
-        tried, heads = heads, heads * 16
+        heads, partners = heads * 16, partners * 16

@@ -21,9 +21,10 @@ def shingle_set(text, width):
     return {tuple(words[i : i + width]) for i in range(len(words) - width + 1)}
 
 
-@pytest.mark.parametrize("heads", [2, 64])
+@pytest.mark.parametrize("heads", [2, 4096])
 def test_groups_equal_those_of_all_pairs(spark, monkeypatch, heads):
     monkeypatch.setattr(set_join, "HEADS", heads)
+    monkeypatch.setattr(set_join, "PARTNERS", min(heads, 4))
     rows = documents()
     sets = {i: shingle_set(t, 4) for i, t in rows}
     links = [(a, b) for a in sets for b in sets if a < b and sets[a] and sets[b]
@@ -34,11 +35,12 @@ def test_groups_equal_those_of_all_pairs(spark, monkeypatch, heads):
     assert len(got) == len(rows)
 
 
-@pytest.mark.parametrize("heads", [2, 64])
+@pytest.mark.parametrize("heads", [2, 4096])
 def test_lines_equal_those_of_all_pairs(spark, monkeypatch, heads):
     import random
 
     monkeypatch.setattr(set_join, "HEADS", heads)
+    monkeypatch.setattr(set_join, "PARTNERS", min(heads, 4))
     rng = random.Random(3)
     pool = [prose(rng, rng.choice([2, 5, 9, 25, 60])) for _ in range(60)]
     rows = [(i, "\n".join(changed(rng, rng.choice(pool), rng.choice([0, 0.05, 0.1, 0.2])) for _ in range(rng.randrange(6)))) for i in range(80)]
