@@ -49,6 +49,16 @@ def similar_documents(docs: DataFrame, width: int = 4, threshold: float = 0.85)
             .select(found["doc_id"], F.col("size").alias("n_shingles"), F.coalesce("_first", found["doc_id"]).alias("component_id")))
 
 
+def one_of_each_group(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
+    """The documents, all columns kept, without those whose group has a smaller doc_id.
+
+    Documents without words stay. Rows that share a doc_id stay together if one of them does.
+    """
+    firsts = (similar_documents(docs, width, threshold).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
+              .select(F.col("doc_id").alias("_first")).distinct())
+    return docs.join(firsts, F.col("doc_id").cast("long").eqNullSafe(F.col("_first")), "left_semi")
+
+
 def document_groups(spark: SparkSession, tables: str) -> DataFrame:
     """Near-duplicate groups of all documents, on four-word shingles at a similarity of 0.85."""
     return similar_documents(spark.read.parquet(f"{tables}/documents.parquet"))
