@@ -11,6 +11,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from switchboard.llm.set_join import sorted_within
 from switchboard.llm.words import NOT_SPACE, mix, slices, spans
 from switchboard.operators.storage import stored
 
@@ -50,15 +51,19 @@ def hilbert_keys(points: np.ndarray, bits: int) -> np.ndarray:
 
 
 def curve_keys(words: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """The place of each text on the curve. Every word adds a random unit step in each dimension; the sum over
-    distinct words, divided by its spread, is a random projection of the text's hashed word vector."""
-    sums = []
-    noise = mix(words)
-    for k in range(DIMENSIONS):
-        steps = ((noise >> np.uint64(k)) & np.uint64(1)).astype(np.int64) * 2 - 1
-        total = np.concatenate([[0], np.cumsum(steps)])
-        sums.append(total[first[1:]] - total[first[:-1]])
-    scaled = np.stack(sums, axis=1) / np.sqrt(np.maximum(np.diff(first), 1))[:, None]
+    """The place of each text on the curve: a random projection of its word counts, scaled to length 1.
+
+    The scaling spreads texts of any length alike over the curve, so its ranges hold about as many tokens.
+    """
+    texts = len(first) - 1
+    of = np.repeat(np.arange(texts), np.diff(first))
+    tokens = sorted_within(words >> np.uint64(16), of, texts)
+    begin = np.flatnonzero(np.append(True, (tokens[1:] != tokens[:-1]) | (of[1:] != of[:-1]))[: len(tokens)])
+    counts = np.diff(np.append(begin, len(tokens)))
+    noise, of = mix(tokens[begin]), of[begin]
+    length = np.sqrt(np.maximum(np.bincount(of, counts.astype(float) ** 2, texts), 1))
+    steps = [np.bincount(of, np.where((noise >> np.uint64(k)) & np.uint64(1), counts, -counts), texts) for k in range(DIMENSIONS)]
+    scaled = np.stack(steps, axis=1) / length[:, None]
     # A logistic curve spreads the sums about evenly over the cube.
     return hilbert_keys(np.minimum((1 << BITS) / (1 + np.exp(-1.7 * scaled)), (1 << BITS) - 1), BITS)
 

@@ -110,8 +110,9 @@ def trained(docs: DataFrame, labels: DataFrame, labelled: int = LABELLED) -> tup
     return evidence, fitted(np.stack(found.row.to_list()), found.bad.to_numpy()), float(found.bad.mean())
 
 
-def scored(docs: DataFrame, labels: DataFrame, host: Column, path: Column, labelled: int = LABELLED) -> DataFrame:
-    """The documents as a struct `row`, with the chance that each is bad: from its text, and with its site.
+def scored(docs: DataFrame, labels: DataFrame, host: Column, path: Column, labelled: int = LABELLED,
+           kept: list[str] | None = None) -> DataFrame:
+    """The documents, or their columns `kept`, as a struct `row`, with the chance that each is bad: from its text, and with its site.
 
     ``docs`` has doc_id and text. Sites form a tree: a path (say a folder) lies on a host. The expected share of
     bad documents of each host is drawn to that of the corpus, and that of each path to its host's, the more so
@@ -131,8 +132,8 @@ def scored(docs: DataFrame, labels: DataFrame, host: Column, path: Column, label
                 yield pa.RecordBatch.from_arrays([part.column("row"), part.column("host"), part.column("path"), pa.array(chance)],
                                                  names=["row", "host", "path", "text_bad"])
 
-    def texts(*kept: str) -> DataFrame:
-        row = F.struct(*[F.col(c) for c in kept]) if kept else F.struct(F.lit(1).alias("one"))
+    def texts(*columns: str) -> DataFrame:
+        row = F.struct(*[F.col(c) for c in columns]) if columns else F.struct(F.lit(1).alias("one"))
         rows = docs.select(row.alias("row"), host.cast("string").alias("host"), path.cast("string").alias("path"), "text")
         fields = [f for f in rows.schema.fields if f.name != "text"]
         return rows.mapInArrow(run, T.StructType([T.StructField(f.name, f.dataType) for f in fields] + [T.StructField("text_bad", T.DoubleType())]))
@@ -148,7 +149,7 @@ def scored(docs: DataFrame, labels: DataFrame, host: Column, path: Column, label
     def odds(share) -> Column:
         return F.log(share / (1 - share))
 
-    rows = texts(*docs.columns).join(sites, F.col("host").eqNullSafe(F.col("_host")) & F.col("path").eqNullSafe(F.col("_path")))
+    rows = texts(*(kept or docs.columns)).join(sites, F.col("host").eqNullSafe(F.col("_host")) & F.col("path").eqNullSafe(F.col("_path")))
     moved = odds(F.col("text_bad")) + odds(F.col("site_bad")) - odds(F.lit(min(max(overall, 1e-6), 1 - 1e-6)))
     return rows.select("row", "host", "path", "text_bad", "site_bad", (1 / (1 + F.exp(-moved))).alias("bad"))
 
@@ -177,8 +178,8 @@ def bad_labels(spark: SparkSession, tables: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, tables: str) -> DataFrame:
     """For every document, the chance that it is of low quality or toxic, and whether it is kept."""
-    docs = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text", "source", "lang")
-    found = scored(docs.select("doc_id", "text", "source", "lang"), bad_labels(spark, tables), F.col("source"), F.col("lang"))
+    docs = spark.read.parquet(f"{tables}/documents.parquet")
+    found = scored(docs, bad_labels(spark, tables), F.col("source"), F.col("lang"), kept=["doc_id"])
     return found.select("row.doc_id", "host", "path", "text_bad", "site_bad", "bad", (F.col("bad") < 0.5).alias("kept"))
 
 

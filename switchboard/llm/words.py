@@ -55,7 +55,7 @@ def _powers(base: int, count: int) -> np.ndarray:
 class Spans:
     """Words of several texts in order. Word k of text i has index first[i] + k."""
 
-    data: np.ndarray  # the texts' bytes, lower-cased where A-Z
+    data: np.ndarray  # the texts' bytes, with one more between texts
     starts: np.ndarray  # of each word in data
     ends: np.ndarray
     first: np.ndarray  # of length texts + 1
@@ -96,14 +96,14 @@ def slices(column: pa.Array, most: int = SLICE_BYTES) -> Iterator[tuple[int, int
         low = high
 
 
-def spans(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray) -> Spans:
-    """Maximal runs of bytes that `inside` marks, never across two texts."""
+def spans(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray, lower: bool = True) -> Spans:
+    """Maximal runs of bytes that `inside` marks, never across two texts; A-Z made lower case if asked."""
     # One gap byte stands between texts, so that a word can't run on into the next text.
     sizes = np.diff(offsets)
     gapped = np.full(len(data) + len(sizes), 0x20, dtype=np.uint8)
     keep = np.ones(len(gapped), dtype=bool)
     keep[offsets[1:] + np.arange(len(sizes))] = False
-    gapped[keep] = LOWER_ASCII[data]
+    gapped[keep] = LOWER_ASCII[data] if lower else data
     word = inside[gapped] & keep
     edges = np.flatnonzero(np.diff(np.concatenate([[False], word, [False]]).view(np.int8)))
     starts, ends = edges[::2], edges[1::2]
