@@ -59,7 +59,7 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8, least_words: int = 5
         return ordered.select(F.when(F.col("_one") < F.col("_two"), F.col("two")).otherwise(F.col("one")).alias("key")).distinct()
 
     links = similar_classes(docs, make, threshold, classes.select("key", "first.doc_id"), rarity,
-                            lambda links: later(links).withColumn("label", F.lit(0).cast("long")))
+                            lambda links: later(links).withColumn("label", F.lit(0).cast("long")), ordered=True)
     settled = classes.join(later(links).withColumn("_near", F.lit(True)), "key", "left")
     return (found.join(settled, "key").withColumn("copy", F.struct("doc_id", "part") != F.col("first"))
             .where(F.col("copy") | F.col("_near"))

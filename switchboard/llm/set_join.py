@@ -33,6 +33,7 @@ _FLOOR = 1e-9  # keeps products such as 0.8 * 5 from being rounded up
 HEADS = 4096
 PARTNERS = 4
 _ROWS = 1 << 18
+_FIRST = -(1 << 63)  # a missing doc_id comes before all others
 _TOKEN = np.uint64((1 << 48) - 1)
 
 
@@ -133,7 +134,7 @@ def profile(docs: DataFrame, make: Maker) -> tuple[DataFrame, np.ndarray]:
     return found.where("block IS NULL").select("doc_id", "part", "size", "key"), rarity
 
 
-def prefix_rows(sets: TokenSets, rarity: np.ndarray, threshold: float) -> dict[str, np.ndarray]:
+def prefix_rows(sets: TokenSets, docs: np.ndarray, rarity: np.ndarray, threshold: float) -> dict[str, np.ndarray]:
     """For each set, its first tokens by rarity, with what region joins need to know of the set."""
     keys, first = np.unique(sets.keys(), return_index=True)  # copies in one slice count once
     keep = np.zeros(len(sets.text), dtype=bool)
@@ -150,7 +151,8 @@ def prefix_rows(sets: TokenSets, rarity: np.ndarray, threshold: float) -> dict[s
     low, high = signatures(tokens, begin)
     source = of[chosen]
     return {"token": ranked[chosen].view(np.int64), "key": sets.keys()[source],
-            "low": low[source].view(np.int64), "high": (high | sizes.astype(np.uint64))[source].view(np.int64)}
+            "low": low[source].view(np.int64), "high": (high | sizes.astype(np.uint64))[source].view(np.int64),
+            "doc": docs[sets.text[source]]}
 
 
 def signatures(tokens: np.ndarray, begin: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -169,7 +171,7 @@ def signatures(tokens: np.ndarray, begin: np.ndarray) -> tuple[np.ndarray, np.nd
     return out[0], out[1]
 
 
-REGION = "token long, key long, low long, high long"
+REGION = "token long, key long, low long, high long, doc long"
 
 
 def regions(docs: DataFrame, make: Maker, rarity: np.ndarray, threshold: float) -> DataFrame:
@@ -178,25 +180,29 @@ def regions(docs: DataFrame, make: Maker, rarity: np.ndarray, threshold: float)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, _, data, offsets in slices(batch.column("text")):
-                rows = prefix_rows(make(data, offsets), shared.value, threshold)
-                for low in range(0, len(rows["token"]), _ROWS):
-                    yield pa.RecordBatch.from_arrays([pa.array(x[low : low + _ROWS]) for x in rows.values()], names=list(rows))
+            docs = batch.column("doc_id").fill_null(_FIRST).to_numpy()
+            for low, high, data, offsets in slices(batch.column("text")):
+                rows = prefix_rows(make(data, offsets), docs[low:high], shared.value, threshold)
+                for at in range(0, len(rows["token"]), _ROWS):
+                    yield pa.RecordBatch.from_arrays([pa.array(x[at : at + _ROWS]) for x in rows.values()], names=list(rows))
 
-    return docs.select("text").mapInArrow(run, REGION)
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, REGION)
 
 
-FOUND = "one long, two long, token long, key long, low long, high long"
-_NAMES = ("token", "key", "low", "high")
+FOUND = "one long, two long, token long, key long, low long, high long, doc long"
+_NAMES = ("token", "key", "low", "high", "doc")
 
 
-def compare(rows: DataFrame, threshold: float, heads: int, partners: int) -> DataFrame:
+def compare(rows: DataFrame, threshold: float, heads: int, partners: int, ordered: bool) -> DataFrame:
     """Compare the classes of each region with its first `heads` classes, the pivots of the region.
 
     ``rows`` are region rows with a label, sorted by token; classes of one label need no comparison. Returns the
     pairs (one, two) that sizes and signatures allow. A class with more than `partners` of them gets the nearest
     pivot only; the rows of such regions, and of those with more classes than heads, are returned as well, to be
     compared again.
+
+    If `ordered`, only earlier partners count: a pair belongs to the class whose document comes later, and is left
+    out once that one is settled, with the label 0.
     """
     share = (1 - threshold) / (1 + threshold)
 
@@ -220,24 +226,39 @@ def compare(rows: DataFrame, threshold: float, heads: int, partners: int) -> Dat
             apart = np.bitwise_count(low[one] ^ low[two]).astype(np.int64) + np.bitwise_count(bits[one] ^ bits[two])
             fits = apart <= most[fits]
             one, two, apart = one[fits], two[fits], apart[fits]
-            closer = apart < distance[one]
-            nearest[one[closer]], distance[one[closer]] = two[closer], apart[closer]
-            few = finds[one] < partners
-            found.append(np.stack([one[few], two[few]]))
-            finds[one] += 1
+            if ordered and len(one):
+                turned, alike = of["doc"][one] < of["doc"][two], of["doc"][one] == of["doc"][two]
+                found.append(np.stack([one[alike], two[alike]]))  # which of them is later shows in the end
+                one, two = np.where(turned, two, one), np.where(turned, one, two)
+                fits = ~alike & (of["label"][one] != 0)
+                one, two, apart = one[fits], two[fits], apart[fits]
+            # A class may stand here twice, as the row and as the head of others, but once as each.
+            for now in (one < two, one > two) if ordered else (slice(None),):
+                own, other, away = one[now], two[now], apart[now]
+                if ordered and len(own) and (own[1:] == own[:-1]).any():
+                    order = np.lexsort((away, own))
+                    own, other, away = own[order], other[order], away[order]
+                first = np.append(True, own[1:] != own[:-1])[: len(own)]
+                closer = first & (away < distance[own])
+                nearest[own[closer]], distance[own[closer]] = other[closer], away[closer]
+                nth = np.arange(len(own)) - np.maximum.accumulate(np.where(first, np.arange(len(own)), 0)) if len(own) else own
+                few = finds[own] + nth < partners
+                found.append(np.stack([own[few], other[few]]))
+                np.add.at(finds, own, 1)
         many = finds > partners
         full[start[many]] = True
         both = np.concatenate(found, axis=1)
-        both = np.concatenate([both[:, ~many[both[0]]], np.stack([np.flatnonzero(many), nearest[many]])], axis=1)
+        alike = of["doc"][both[0]] == of["doc"][both[1]] if ordered else False
+        both = np.concatenate([both[:, ~many[both[0]] | alike], np.stack([np.flatnonzero(many), nearest[many]])], axis=1)
         return of["key"][both]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema([(x, pa.int64()) for x in ("one", "two", *_NAMES)])
         held = {x: np.zeros(0, np.int64) for x in (*_NAMES, "label")}
         opened = False  # whether the region of the held rows has been passed on already
-        for chunk in chunks(batches, _ROWS):
+        for chunk in chunks(batches, max(1 << 14, _ROWS * PARTNERS // partners)):
             known = len(held["token"])
-            order = np.lexsort((chunk["key"], chunk["token"]))
+            order = np.lexsort((chunk["doc"], chunk["key"], chunk["token"]))
             of = {x: np.concatenate([held[x], chunk[x][order]]) for x in held}
             new = np.ones(len(of["token"]), dtype=bool)
             new[1:] = (of["token"][1:] != of["token"][:-1]) | (of["key"][1:] != of["key"][:-1])
@@ -253,7 +274,7 @@ def compare(rows: DataFrame, threshold: float, heads: int, partners: int) -> Dat
                 both = both[:, np.lexsort(both)]
                 both = both[:, np.append(True, (both[:, 1:] != both[:, :-1]).any(axis=0))]
                 none = pa.nulls(both.shape[1], pa.int64())
-                yield pa.RecordBatch.from_arrays([pa.array(both[0]), pa.array(both[1]), *[none] * 4], schema=schema)
+                yield pa.RecordBatch.from_arrays([pa.array(both[0]), pa.array(both[1]), *[none] * len(_NAMES)], schema=schema)
             wide = (counts > heads) | full[begin]
             wide[0] |= opened and counts[0] > known
             large = np.repeat(wide, counts)
@@ -334,16 +355,17 @@ def verified(pairs: DataFrame, tokens: DataFrame, threshold: float) -> DataFrame
 
 
 def similar_classes(docs: DataFrame, make: Maker, threshold: float, firsts: DataFrame, rarity: np.ndarray,
-                    settle: Callable[[DataFrame], DataFrame]) -> DataFrame:
+                    settle: Callable[[DataFrame], DataFrame], ordered: bool = False) -> DataFrame:
     """Pairs (one, two) of classes with at least the similarity, as far as `settle` needs them.
 
     ``settle`` gets the pairs found so far and returns labels (key, label) of classes; pairs of classes with
-    equal labels are not looked for any more.
+    equal labels are not looked for any more. If `ordered`, it labels with 0 the classes that need no further
+    earlier partner.
     """
     rows = regions(docs, make, rarity, threshold).withColumn("label", F.col("key"))
     heads, partners, links = HEADS, PARTNERS, None
     while True:
-        found = stored(compare(rows.repartition("token").sortWithinPartitions("token"), threshold, heads, partners), "set-pairs")
+        found = stored(compare(rows.repartition("token").sortWithinPartitions("token"), threshold, heads, partners, ordered), "set-pairs")
         pairs = found.where("one IS NOT NULL").select("one", "two").distinct()
         pairs = stored(pairs, "set-candidates")
         wanted = pairs.select(F.col("one").alias("key")).union(pairs.select("two")).distinct()
