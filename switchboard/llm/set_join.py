@@ -134,8 +134,11 @@ def profile(docs: DataFrame, make: Maker) -> tuple[DataFrame, np.ndarray]:
     return found.where("block IS NULL").select("doc_id", "part", "size", "key"), rarity
 
 
-def prefix_rows(sets: TokenSets, docs: np.ndarray, rarity: np.ndarray, threshold: float) -> dict[str, np.ndarray]:
-    """For each set, its first tokens by rarity, with what region joins need to know of the set."""
+def prefix_rows(sets: TokenSets, docs: np.ndarray | None, rarity: np.ndarray, threshold: float) -> dict[str, np.ndarray]:
+    """For each set, its first tokens by rarity, with what region joins need to know of the set.
+
+    That is its document where the order counts, and a longer signature elsewhere.
+    """
     keys, first = np.unique(sets.keys(), return_index=True)  # copies in one slice count once
     keep = np.zeros(len(sets.text), dtype=bool)
     keep[first] = True
@@ -148,33 +151,32 @@ def prefix_rows(sets: TokenSets, docs: np.ndarray, rarity: np.ndarray, threshold
     begin = np.concatenate([[0], np.cumsum(sizes)])
     length = sizes - np.ceil(threshold * sizes - _FLOOR).astype(np.int64) + 1
     chosen = np.flatnonzero(np.arange(len(ranked)) - begin[of] < length[of])
-    low, high = signatures(tokens, begin)
+    low, high, more = signatures(tokens, begin, 168 if docs is None else 104)
     source = of[chosen]
     return {"token": ranked[chosen].view(np.int64), "key": sets.keys()[source],
             "low": low[source].view(np.int64), "high": (high | sizes.astype(np.uint64))[source].view(np.int64),
-            "doc": docs[sets.text[source]]}
+            "doc": more[source].view(np.int64) if docs is None else docs[sets.text[source]]}
 
 
-def signatures(tokens: np.ndarray, begin: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """104 parity bits of each set: 64, and 40 above the 24 bits that take its size.
+def signatures(tokens: np.ndarray, begin: np.ndarray, bits: int) -> list[np.ndarray]:
+    """Parity bits of each set: 64, then 40 above the 24 bits that take its size, then up to 64 more.
 
     Each token flips one bit, so the bits in which two sets differ are at most the tokens in which they do.
     """
-    spot = (mix(tokens) >> np.uint64(40)) % np.uint64(104)
-    upper = spot >= 64
-    low = np.where(upper, np.uint64(0), np.uint64(1) << (spot & np.uint64(63)))
-    high = np.where(upper, np.uint64(1) << ((spot - np.uint64(64)) % np.uint64(40) + np.uint64(24)), np.uint64(0))
+    spot = (mix(tokens) >> np.uint64(40)) % np.uint64(bits)
     out = []
-    for bits in (low, high):
-        run = np.concatenate([np.zeros(1, np.uint64), np.bitwise_xor.accumulate(bits)]) if len(bits) else np.zeros(1, np.uint64)
+    for first, last, shift in ((0, 64, 0), (64, 104, 24), (104, 168, 0)):
+        here = (spot >= first) & (spot < last)
+        flips = np.where(here, np.uint64(1) << np.where(here, spot - np.uint64(first) + np.uint64(shift), np.uint64(0)), np.uint64(0))
+        run = np.concatenate([np.zeros(1, np.uint64), np.bitwise_xor.accumulate(flips)]) if len(flips) else np.zeros(1, np.uint64)
         out.append(run[begin[1:]] ^ run[begin[:-1]])
-    return out[0], out[1]
+    return out
 
 
 REGION = "token long, key long, low long, high long, doc long"
 
 
-def regions(docs: DataFrame, make: Maker, rarity: np.ndarray, threshold: float) -> DataFrame:
+def regions(docs: DataFrame, make: Maker, rarity: np.ndarray, threshold: float, ordered: bool) -> DataFrame:
     """The classes that each region holds, a row for each slice of the texts that has them."""
     shared = docs.sparkSession.sparkContext.broadcast(rarity)
 
@@ -182,7 +184,7 @@ def regions(docs: DataFrame, make: Maker, rarity: np.ndarray, threshold: float)
         for batch in batches:
             docs = batch.column("doc_id").fill_null(_FIRST).to_numpy()
             for low, high, data, offsets in slices(batch.column("text")):
-                rows = prefix_rows(make(data, offsets), docs[low:high], shared.value, threshold)
+                rows = prefix_rows(make(data, offsets), docs[low:high] if ordered else None, shared.value, threshold)
                 for at in range(0, len(rows["token"]), _ROWS):
                     yield pa.RecordBatch.from_arrays([pa.array(x[at : at + _ROWS]) for x in rows.values()], names=list(rows))
 
@@ -224,6 +226,8 @@ def compare(rows: DataFrame, threshold: float, heads: int, partners: int, ordere
             fits = np.flatnonzero((np.abs(size[rest] - size[head]) <= most) & (of["label"][rest] != of["label"][head]))
             one, two = rest[fits], head[fits]
             apart = np.bitwise_count(low[one] ^ low[two]).astype(np.int64) + np.bitwise_count(bits[one] ^ bits[two])
+            if not ordered:
+                apart += np.bitwise_count((of["doc"][one] ^ of["doc"][two]).view(np.uint64))
             fits = apart <= most[fits]
             one, two, apart = one[fits], two[fits], apart[fits]
             if ordered and len(one):
@@ -331,7 +335,11 @@ def members(docs: DataFrame, firsts: DataFrame, wanted: DataFrame, make: Maker)
                                                  names=["key", "tokens"])
 
     lists = firsts.join(wanted, "key").groupBy("doc_id").agg(F.collect_list("key").alias("keys"))
-    texts = docs.join(lists.withColumnRenamed("doc_id", "_id"), F.col("doc_id").cast("long").eqNullSafe(F.col("_id")))
+    # Most documents have no wanted class. A list of hash buckets, of bounded length, keeps their texts in place.
+    lists = stored(lists.withColumnRenamed("doc_id", "_id"), "wanted-classes")
+    near = F.broadcast(lists.select(F.pmod(F.xxhash64("_id"), F.lit(SKETCH)).alias("_bucket")).distinct())
+    texts = (docs.select(F.col("doc_id").cast("long"), "text").join(near, F.pmod(F.xxhash64("doc_id"), F.lit(SKETCH)) == F.col("_bucket"), "left_semi")
+             .join(lists, F.col("doc_id").eqNullSafe(F.col("_id"))))
     return texts.select("text", "keys").mapInArrow(run, "key long, tokens binary")
 
 
@@ -362,7 +370,7 @@ def similar_classes(docs: DataFrame, make: Maker, threshold: float, firsts: Data
     equal labels are not looked for any more. If `ordered`, it labels with 0 the classes that need no further
     earlier partner.
     """
-    rows = regions(docs, make, rarity, threshold).withColumn("label", F.col("key"))
+    rows = regions(docs, make, rarity, threshold, ordered).withColumn("label", F.col("key"))
     heads, partners, links = HEADS, PARTNERS, None
     while True:
         found = stored(compare(rows.repartition("token").sortWithinPartitions("token"), threshold, heads, partners, ordered), "set-pairs")
