@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from switchboard.llm.set_join import sorted_within
 from switchboard.llm.words import ALPHANUMERIC, slices, spans
+from switchboard.operators.storage import stored
 
 #: Short notices by which files name their licence; one licence may have several.
 NOTICES = [
@@ -105,7 +106,7 @@ def licensed(files: DataFrame, licence_file: str = r"(?i)(^|/)(licen[sc]e|copyin
     its notice counts, then the first by name. Returns path, licence, cosine (of the file's own notice) and
     origin: 'own', 'inherited', or null without a licence. A null path has no folder. Repeated rows stay.
     """
-    own = noticed(files, notices, least)
+    own = stored(noticed(files, notices, least), "licence-notices")
     above = (own.where(F.col("licence").isNotNull() & F.col("path").rlike(licence_file))
              .groupBy(F.when(F.instr("path", "/") > 0, F.regexp_replace("path", "/[^/]*$", "")).otherwise("").alias("folder"))
              .agg(F.min(F.struct((-F.col("cosine")).alias("_c"), "path", "licence")).alias("_best")).select("folder", F.col("_best.licence").alias("_from")))
