@@ -7,17 +7,18 @@ from pyspark.sql import functions as F
 
 from .text import col_of
 
-EXPORT_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
+EXPORT_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
-def parse_timestamp(c: str | Column, fmt: str = EXPORT_TIME_FORMAT) -> Column:
-    """Strict parse to a zone-less timestamp; under ANSI mode a malformed non-null value fails the job."""
-    return F.to_timestamp_ntz(col_of(c), F.lit(fmt))
+def try_parse_timestamp(c: str | Column) -> Column:
+    """A zone-less timestamp from ``yyyy-MM-dd HH:mm:ss``, whatever the session's zone; null for anything else."""
+    return F.when(col_of(c).rlike(EXPORT_TIME_PATTERN), col_of(c).try_cast("timestamp_ntz"))
 
 
-def try_parse_timestamp(c: str | Column, fmt: str = EXPORT_TIME_FORMAT) -> Column:
-    """Lenient parse: malformed values give null instead of failing."""
-    return F.try_to_timestamp(col_of(c), F.lit(fmt)).cast("timestamp_ntz")
+def parse_timestamp(c: str | Column) -> Column:
+    """The same, but text that is no such time fails the job, with ANSI mode on or off."""
+    wrong = F.raise_error(F.concat(F.lit("cannot parse as a time: "), col_of(c))).cast("timestamp_ntz")
+    return F.coalesce(try_parse_timestamp(c), F.when(col_of(c).isNotNull(), wrong))
 
 
 def sunday_weeks(d: str | Column) -> Column:

@@ -11,7 +11,7 @@ from ..operators.sequences import previous_value, running_count
 from ..sources.tables import Tables
 from .chat_export import latest_copy_rows
 
-DIGITS = r"^[0-9]+$"
+DIGITS = r"^[0-9]+\z"
 
 
 def epoch_seconds(c: str | Column) -> Column:

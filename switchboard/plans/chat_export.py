@@ -13,7 +13,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.dates import parse_timestamp
+from ..functions.dates import parse_timestamp, try_parse_timestamp
 from ..functions.text import (MISSING_TOKENS, blank_missing, is_answered, merge_text, normalize_postcode,
                               null_if_missing, strip_space, truncate_text)
 from ..session import scratch_path
@@ -81,7 +81,7 @@ def session_cells(strict: bool = True, layout: ExportLayout = DEFAULT_LAYOUT) ->
     for c in EXPORT_SESSION_COLUMNS:
         v = null_if_missing(c, layout.missing_tokens)
         if c in TIME_COLUMNS:
-            v = parse_timestamp(v) if strict else F.try_to_timestamp(v, F.lit("yyyy-MM-dd HH:mm:ss")).cast("timestamp_ntz")
+            v = parse_timestamp(v) if strict else try_parse_timestamp(v)
         out.append(v.alias(c))
     return out
 

@@ -79,7 +79,8 @@ def office_history_overlaps(spark: SparkSession, tables: str) -> DataFrame:
     """Pairs of intervals of one office number that share at least one day.
 
     Rows are numbered within their office number (ties between equal rows are interchangeable), and
-    each pair is emitted once by joining on the number with a < b; only overlapping pairs are produced.
+    each pair is emitted once by joining on the number with a < b; only overlapping pairs are produced, and
+    an interval that ends before it starts overlaps nothing.
     """
     t = Tables(spark, tables)
     h = valid_history(t.office_history).where(F.col("old_membership_number").isNotNull())
@@ -90,7 +91,7 @@ def office_history_overlaps(spark: SparkSession, tables: str) -> DataFrame:
     a, b = h.alias("a"), h.alias("b")
     pairs = a.join(b, (F.col("a.old_membership_number") == F.col("b.old_membership_number"))
                    & (F.col("a.rn") < F.col("b.rn"))
-                   & (F.col("a.start_date") <= F.col("b.end_date")) & (F.col("b.start_date") <= F.col("a.end_date")))
+                   & (F.greatest("a.start_date", "b.start_date") <= F.least("a.end_date", "b.end_date")))
     return pairs.select(
         F.col("a.old_membership_number").alias("number"),
         F.col("a.start_date").alias("first_start"), F.col("a.end_date").alias("first_end"),

@@ -15,7 +15,7 @@ from ..sources.delimited import export_table, read_delimited
 from ..sources.tables import SCHEMAS, Tables
 
 SHEET_MARKER = "Consortia"
-OFFICE_NUMBER_PATTERN = r"^[0-9]{2}/[0-9]{4}(-[0-9]+)?$"
+OFFICE_NUMBER_PATTERN = r"^[0-9]{2}/[0-9]{4}(-[0-9]+)?\z"
 
 
 def sheet_offices(contact_sheet: DataFrame, marker: str = SHEET_MARKER) -> DataFrame:

@@ -9,4 +9,4 @@ SELECT a.old_membership_number AS number, a.start_date AS first_start, a.end_dat
     b.start_date AS second_start, b.end_date AS second_end, b.old_ops_group AS second_group,
     CAST(least(a.end_date, b.end_date) - greatest(a.start_date, b.start_date) + 1 AS INTEGER) AS overlap_days
 FROM h a JOIN h b ON a.old_membership_number = b.old_membership_number AND a.rn < b.rn
-    AND a.start_date <= b.end_date AND b.start_date <= a.end_date
+    AND greatest(a.start_date, b.start_date) <= least(a.end_date, b.end_date)

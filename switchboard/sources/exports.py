@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import csv
 import io
+import itertools
 import os
 from collections.abc import Iterator
 
@@ -57,6 +58,10 @@ def dedupe_headers(headers: list[str]) -> list[str]:
     return out
 
 
+#: Rows that leave the parser together, so that a large file never stands in memory as rows.
+ROWS_AT_ONCE = 2_000
+
+
 def skip_lines(text: str, n: int) -> str:
     """Drop the first ``n`` physical lines (blank ones count) before any CSV parsing."""
     pos = 0
@@ -68,18 +73,18 @@ def skip_lines(text: str, n: int) -> str:
     return text[pos:]
 
 
-def parse_export(name: str, text: str, preamble_lines: int = 8) -> list[dict]:
-    """Rows of one export file as dicts in the ``chat_export`` shape."""
+def export_rows(name: str, text: str, preamble_lines: int = 8) -> Iterator[dict]:
+    """Rows of one export file, one by one, as dicts in the ``chat_export`` shape; cells may be of any length."""
+    csv.field_size_limit(max(csv.field_size_limit(), len(text) + 1))
     reader = csv.reader(io.StringIO(skip_lines(text, preamble_lines), newline=""))
     try:
         header = dedupe_headers(next(reader))
     except StopIteration:
-        return []
+        return
     index = {h: i for i, h in enumerate(header)}
     session_idx = [index.get(h) for h in SESSION_HEADERS]
     transcript_idx = index.get(TRANSCRIPT_HEADER)
     survey_idx = [(h, i) for i, h in enumerate(header) if h.startswith(SURVEY_PREFIXES)]
-    rows = []
     for row_no, cells in enumerate(reader, start=1):
         if not cells:
             continue
@@ -91,17 +96,21 @@ def parse_export(name: str, text: str, preamble_lines: int = 8) -> list[dict]:
         rec.update({c: cell(i) for c, i in zip(EXPORT_SESSION_COLUMNS, session_idx)})
         rec["transcript"] = cell(transcript_idx)
         rec["answers"] = [{"question": h, "answer": cell(i)} for h, i in survey_idx]
-        rows.append(rec)
-    return rows
+        yield rec
+
+
+def parse_export(name: str, text: str, preamble_lines: int = 8) -> list[dict]:
+    """All rows of one export file."""
+    return list(export_rows(name, text, preamble_lines))
 
 
 def _parse_batches(preamble_lines: int, encoding: str):
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for files in batches:
             for path, content in zip(files["path"], files["content"]):
-                rows = parse_export(os.path.basename(path), bytes(content).decode(encoding), preamble_lines)
-                if rows:
-                    yield pd.DataFrame(rows, columns=CHAT_EXPORT.fieldNames())
+                rows = export_rows(os.path.basename(path), bytes(content).decode(encoding), preamble_lines)
+                for some in itertools.batched(rows, ROWS_AT_ONCE):
+                    yield pd.DataFrame(list(some), columns=CHAT_EXPORT.fieldNames())
     return parse
 
 
