@@ -15,7 +15,7 @@ from switchboard.llm.suffix_array import SuffixArray
 from switchboard.llm.words import ALPHANUMERIC, slices, spans
 
 BLOCK_BYTES = 32 << 20
-_SLICE = 4 << 20
+_SLICE = 2 << 20
 
 
 @dataclass

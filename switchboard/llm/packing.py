@@ -17,7 +17,7 @@ from switchboard.operators.storage import stored
 
 DIMENSIONS, BITS = 4, 15
 _KNOWN: dict = {}
-_MOST_KNOWN = 1 << 21
+_MOST_KNOWN = 1 << 20
 
 
 def hilbert_keys(points: np.ndarray, bits: int) -> np.ndarray:

@@ -32,7 +32,7 @@ _BLOCKS = 16
 _FLOOR = 1e-9  # keeps products such as 0.8 * 5 from being rounded up
 HEADS = 4096
 PARTNERS = 4
-_ROWS = 1 << 18
+_ROWS = 1 << 17
 _FIRST = -(1 << 63)  # a missing doc_id comes before all others
 _TOKEN = np.uint64((1 << 48) - 1)
 
