@@ -21,10 +21,10 @@ def line_words(least: int) -> Maker:
     def make(data: np.ndarray, offsets: np.ndarray) -> TokenSets:
         words = spans(data, offsets, NOT_SPACE)
         text = words.texts()
-        breaks = np.cumsum(words.data == 10)
+        breaks = np.flatnonzero(words.data == 10)
         # Spans puts one byte between texts, so text i begins i bytes later there.
-        before = breaks[np.maximum(offsets[:-1] + np.arange(len(offsets) - 1) - 1, 0)] * (np.arange(len(offsets) - 1) > 0)
-        line = breaks[words.starts] - before[text]
+        before = np.searchsorted(breaks, offsets[:-1] + np.arange(len(offsets) - 1))
+        line = np.searchsorted(breaks, words.starts) - before[text]
         edge = np.ones(len(line), dtype=bool)
         edge[1:] = (line[1:] != line[:-1]) | (text[1:] != text[:-1])
         first = np.flatnonzero(edge)

@@ -103,7 +103,7 @@ def profile(docs: DataFrame, make: Maker) -> tuple[DataFrame, np.ndarray]:
             ids = batch.column("doc_id")
             for low, _, data, offsets in slices(batch.column("text")):
                 sets = make(data, offsets)
-                total += np.bincount(buckets(sets.tokens), minlength=SKETCH)
+                np.add.at(total, buckets(sets.tokens), 1)
                 n = len(sets.text)
                 yield pa.RecordBatch.from_arrays(
                     [ids.take(pa.array(sets.text + low)), pa.array(sets.part, pa.int64()), pa.array(sets.sizes, pa.int64()),
@@ -151,11 +151,11 @@ def prefix_rows(sets: TokenSets, docs: np.ndarray | None, rarity: np.ndarray, th
     begin = np.concatenate([[0], np.cumsum(sizes)])
     length = sizes - np.ceil(threshold * sizes - _FLOOR).astype(np.int64) + 1
     chosen = np.flatnonzero(np.arange(len(ranked)) - begin[of] < length[of])
-    low, high, more = signatures(tokens, begin, 168 if docs is None else 104)
+    low, high, *more = signatures(tokens, begin, 168 if docs is None else 104)
     source = of[chosen]
     return {"token": ranked[chosen].view(np.int64), "key": sets.keys()[source],
             "low": low[source].view(np.int64), "high": (high | sizes.astype(np.uint64))[source].view(np.int64),
-            "doc": more[source].view(np.int64) if docs is None else docs[sets.text[source]]}
+            "doc": more[0][source].view(np.int64) if docs is None else docs[sets.text[source]]}
 
 
 def signatures(tokens: np.ndarray, begin: np.ndarray, bits: int) -> list[np.ndarray]:
@@ -163,12 +163,14 @@ def signatures(tokens: np.ndarray, begin: np.ndarray, bits: int) -> list[np.ndar
 
     Each token flips one bit, so the bits in which two sets differ are at most the tokens in which they do.
     """
-    spot = (mix(tokens) >> np.uint64(40)) % np.uint64(bits)
+    spot = ((mix(tokens) >> np.uint64(40)) * np.uint64(bits)) >> np.uint64(24)
+    bit = np.uint64(1) << (spot & np.uint64(63))
+    flips = [np.where(spot < 64, bit, np.uint64(0)), np.where((spot >= 64) & (spot < 104), bit << np.uint64(24), np.uint64(0))]
+    if bits > 104:
+        flips.append(np.where(spot >= 104, np.uint64(1) << ((spot - np.uint64(40)) & np.uint64(63)), np.uint64(0)))
     out = []
-    for first, last, shift in ((0, 64, 0), (64, 104, 24), (104, 168, 0)):
-        here = (spot >= first) & (spot < last)
-        flips = np.where(here, np.uint64(1) << np.where(here, spot - np.uint64(first) + np.uint64(shift), np.uint64(0)), np.uint64(0))
-        run = np.concatenate([np.zeros(1, np.uint64), np.bitwise_xor.accumulate(flips)]) if len(flips) else np.zeros(1, np.uint64)
+    for own in flips:
+        run = np.concatenate([np.zeros(1, np.uint64), np.bitwise_xor.accumulate(own)]) if len(own) else np.zeros(1, np.uint64)
         out.append(run[begin[1:]] ^ run[begin[:-1]])
     return out
 
@@ -198,7 +200,7 @@ _NAMES = ("token", "key", "low", "high", "doc")
 def compare(rows: DataFrame, threshold: float, heads: int, partners: int, ordered: bool) -> DataFrame:
     """Compare the classes of each region with its first `heads` classes, the pivots of the region.
 
-    ``rows`` are region rows with a label, sorted by token; classes of one label need no comparison. Returns the
+    ``rows`` are region rows, sorted by token; classes of one label need no comparison (without labels, each has its own). Returns the
     pairs (one, two) that sizes and signatures allow. A class with more than `partners` of them gets the nearest
     pivot only; the rows of such regions, and of those with more classes than heads, are returned as well, to be
     compared again.
@@ -210,25 +212,30 @@ def compare(rows: DataFrame, threshold: float, heads: int, partners: int, ordere
 
     def pairs(of: dict[str, np.ndarray], start: np.ndarray, known: int, full: np.ndarray) -> np.ndarray:
         place = np.arange(len(start)) - start
-        size = (of["high"].view(np.uint64) & np.uint64((1 << 24) - 1)).astype(np.int64)
+        size = (of["high"].view(np.uint64) & np.uint64((1 << 24) - 1)).astype(np.float64)
         bits = of["high"].view(np.uint64) >> np.uint64(24)
         low = of["low"].view(np.uint64)
         finds = np.zeros(len(start), dtype=np.int64)
         nearest, distance = np.zeros(len(start), dtype=np.int64), np.full(len(start), np.inf)
         found = [np.zeros((2, 0), dtype=np.int64)]
         rest = np.flatnonzero((place > 0) & (np.arange(len(start)) >= known))  # earlier rows met in the last chunk
+        rest = rest[np.argsort(-place[rest])]  # those that have a k-th head are then the first ones
+        above = np.searchsorted(-place[rest], -np.arange(heads))
+        # No partner is larger than size / threshold, which bounds the difference before its size is known.
+        begin, own_low, widest = start[rest], low[rest], np.minimum(share * size[rest] * (1 + 1 / threshold) + _FLOOR, 64).astype(np.uint8)
         for k in range(heads):
-            rest = rest[place[rest] > k]
-            if not len(rest):
+            if not (now := above[k]):
                 break
-            head = start[rest] + k
-            most = share * (size[rest] + size[head]) + _FLOOR
-            fits = np.flatnonzero((np.abs(size[rest] - size[head]) <= most) & (of["label"][rest] != of["label"][head]))
+            head = begin[:now] + k
+            fits = np.flatnonzero(np.bitwise_count(own_low[:now] ^ low[head]) <= widest[:now])
             one, two = rest[fits], head[fits]
+            most = share * (size[one] + size[two]) + _FLOOR
+            fits = (np.abs(size[one] - size[two]) <= most) & (of["label"][one] != of["label"][two])
+            one, two, most = one[fits], two[fits], most[fits]
             apart = np.bitwise_count(low[one] ^ low[two]).astype(np.int64) + np.bitwise_count(bits[one] ^ bits[two])
             if not ordered:
                 apart += np.bitwise_count((of["doc"][one] ^ of["doc"][two]).view(np.uint64))
-            fits = apart <= most[fits]
+            fits = apart <= most
             one, two, apart = one[fits], two[fits], apart[fits]
             if ordered and len(one):
                 turned, alike = of["doc"][one] < of["doc"][two], of["doc"][one] == of["doc"][two]
@@ -239,7 +246,7 @@ def compare(rows: DataFrame, threshold: float, heads: int, partners: int, ordere
             # A class may stand here twice, as the row and as the head of others, but once as each.
             for now in (one < two, one > two) if ordered else (slice(None),):
                 own, other, away = one[now], two[now], apart[now]
-                if ordered and len(own) and (own[1:] == own[:-1]).any():
+                if ordered and len(own):
                     order = np.lexsort((away, own))
                     own, other, away = own[order], other[order], away[order]
                 first = np.append(True, own[1:] != own[:-1])[: len(own)]
@@ -262,11 +269,7 @@ def compare(rows: DataFrame, threshold: float, heads: int, partners: int, ordere
         opened = False  # whether the region of the held rows has been passed on already
         for chunk in chunks(batches, max(1 << 14, _ROWS * PARTNERS // partners)):
             known = len(held["token"])
-            order = np.lexsort((chunk["doc"], chunk["key"], chunk["token"]))
-            of = {x: np.concatenate([held[x], chunk[x][order]]) for x in held}
-            new = np.ones(len(of["token"]), dtype=bool)
-            new[1:] = (of["token"][1:] != of["token"][:-1]) | (of["key"][1:] != of["key"][:-1])
-            of, known = {x: v[new] for x, v in of.items()}, int(new[:known].sum())
+            of = {x: np.concatenate([held[x], v]) for x, v in one_each(chunk).items()}
             edge = np.ones(len(of["token"]), dtype=bool)
             edge[1:] = of["token"][1:] != of["token"][:-1]
             begin = np.flatnonzero(edge)
@@ -293,7 +296,19 @@ def compare(rows: DataFrame, threshold: float, heads: int, partners: int, ordere
             last = np.arange(begin[-1], min(begin[-1] + heads, len(edge)))
             held = {x: v[last] for x, v in of.items()}
 
-    return rows.select(*_NAMES, "label").mapInArrow(run, FOUND)
+    label = F.col("label") if "label" in rows.columns else F.col("key").alias("label")
+    return rows.select(*_NAMES, label).mapInArrow(run, FOUND)
+
+
+def one_each(chunk: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+    """The rows, sorted by token, with each class once in a region, next to each other by key and with its first document."""
+    region = np.cumsum(np.append(False, chunk["token"][1:] != chunk["token"][:-1])).astype(np.uint64)
+    place = (region << np.uint64(32)) | (chunk["key"].view(np.uint64) >> np.uint64(32))
+    order = np.argsort(place)
+    place, key = place[order], chunk["key"][order]
+    new = np.append(True, (place[1:] != place[:-1]) | (key[1:] != key[:-1]))
+    firsts = order[new]
+    return {x: np.minimum.reduceat(v[order], np.flatnonzero(new)) if x == "doc" else v[firsts] for x, v in chunk.items()}
 
 
 def chunks(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[dict[str, np.ndarray]]:
@@ -370,7 +385,7 @@ def similar_classes(docs: DataFrame, make: Maker, threshold: float, firsts: Data
     equal labels are not looked for any more. If `ordered`, it labels with 0 the classes that need no further
     earlier partner.
     """
-    rows = regions(docs, make, rarity, threshold, ordered).withColumn("label", F.col("key"))
+    rows = regions(docs, make, rarity, threshold, ordered)
     heads, partners, links = HEADS, PARTNERS, None
     while True:
         found = stored(compare(rows.repartition("token").sortWithinPartitions("token"), threshold, heads, partners, ordered), "set-pairs")

@@ -1,6 +1,6 @@
 """Vectorised splitting of UTF-8 text into words and 64-bit word hashes, for use inside Arrow batches.
 
-Texts are taken whole. A batch is worked through in slices of a few megabytes, so memory stays bounded
+Texts are taken whole. A batch is worked through in small slices, so memory stays bounded
 by the longest single text, whatever the batch size.
 """
 
@@ -12,9 +12,10 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18  # arrays of eight bytes for each byte of text stay in a core's cache
 _BASE = 0x9E3779B97F4A7C15  # odd, so that it has an inverse modulo 2**64
 _INVERSE = pow(_BASE, -1, 1 << 64)
+_LONG_WORD = 128  # bytes; longer words are hashed by sums over their bytes
 _POWERS: dict[int, np.ndarray] = {}
 
 LOWER_ASCII = np.arange(256, dtype=np.uint8)
@@ -46,7 +47,7 @@ def _powers(base: int, count: int) -> np.ndarray:
     known = _POWERS.get(base, np.ones(1, dtype=np.uint64))
     while len(known) < count:
         known = np.concatenate([known, known * np.uint64(pow(base, len(known), 1 << 64))])
-    if len(known) <= 4 * SLICE_BYTES:
+    if len(known) <= 16 * SLICE_BYTES:
         _POWERS[base] = known
     return known[:count]
 
@@ -62,10 +63,26 @@ class Spans:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word's bytes."""
-        sums = np.zeros(len(self.data) + 1, dtype=np.uint64)
-        np.cumsum(_BYTE_VALUES[self.data] * _powers(_BASE, len(self.data)), out=sums[1:])
-        spread = (sums[self.ends] - sums[self.starts]) * _powers(_INVERSE, len(self.data) + 1)[self.starts]
-        return mix(spread + (self.ends - self.starts).astype(np.uint64))
+        sizes = self.ends - self.starts
+        # Every place read as eight bytes; what lies beyond a word's end is shifted out.
+        padded = np.concatenate([self.data, np.zeros(8, np.uint8)])
+        eights = np.ndarray(len(self.data) + 1, "<u8", padded, strides=(1,))
+        out = sizes.astype(np.uint64) * np.uint64(_BASE)
+        rest = np.flatnonzero(sizes <= _LONG_WORD)
+        for at in range(0, _LONG_WORD, 8):
+            if at:
+                rest = rest[sizes[rest] > at]
+            if not len(rest):
+                break
+            beyond = np.maximum(8 + at - sizes[rest], 0).astype(np.uint64) * np.uint64(8)
+            out[rest] = mix(out[rest] + (eights[self.starts[rest] + at] << beyond))
+        long = np.flatnonzero(sizes > _LONG_WORD)
+        if len(long):
+            sums = np.zeros(len(self.data) + 1, dtype=np.uint64)
+            np.cumsum(_BYTE_VALUES[self.data] * _powers(_BASE, len(self.data)), out=sums[1:])
+            spread = (sums[self.ends[long]] - sums[self.starts[long]]) * _powers(_INVERSE, len(self.data) + 1)[self.starts[long]]
+            out[long] = mix(spread + out[long])
+        return out
 
     def texts(self) -> np.ndarray:
         """For each word, the position of its text."""
@@ -98,17 +115,17 @@ def slices(column: pa.Array, most: int = SLICE_BYTES) -> Iterator[tuple[int, int
 
 def spans(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray, lower: bool = True) -> Spans:
     """Maximal runs of bytes that `inside` marks, never across two texts; A-Z made lower case if asked."""
-    # One gap byte stands between texts, so that a word can't run on into the next text.
-    sizes = np.diff(offsets)
-    gapped = np.full(len(data) + len(sizes), 0x20, dtype=np.uint8)
-    keep = np.ones(len(gapped), dtype=bool)
-    keep[offsets[1:] + np.arange(len(sizes))] = False
-    gapped[keep] = LOWER_ASCII[data] if lower else data
-    word = inside[gapped] & keep
-    edges = np.flatnonzero(np.diff(np.concatenate([[False], word, [False]]).view(np.int8)))
+    # One gap byte stands after each text, so that a word can't run on into the next text.
+    raw, cuts = data.tobytes(), offsets.tolist()
+    gapped = b" ".join([*(raw[a:b] for a, b in zip(cuts[:-1], cuts[1:])), b""])
+    gapped = gapped.lower() if lower else gapped  # of bytes, this changes A-Z alone
+    word = np.zeros(len(gapped) + 2, dtype=bool)
+    word[1:-1] = np.frombuffer(gapped.translate(inside.tobytes()), dtype=bool)
+    word[offsets[1:] + np.arange(1, len(offsets))] = False
+    edges = np.flatnonzero(word[1:] != word[:-1])
     starts, ends = edges[::2], edges[1::2]
-    first = np.searchsorted(starts, np.append(offsets[:-1] + np.arange(len(sizes)), len(gapped)))
-    return Spans(gapped, starts, ends, first)
+    first = np.searchsorted(starts, np.append(offsets[:-1] + np.arange(len(offsets) - 1), len(gapped)))
+    return Spans(np.frombuffer(gapped, dtype=np.uint8), starts, ends, first)
 
 
 def window_hashes(words: np.ndarray, width: int) -> np.ndarray:
