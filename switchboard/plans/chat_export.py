@@ -241,13 +241,12 @@ def latest_copies(cleaned: DataFrame) -> DataFrame:
     """One cleaned row per engagement: the copy from the largest source_file, then largest row_no.
 
     A ``max`` over a struct led by (source_file, row_no) is a partial aggregation, so copies collapse
-    on the map side; rows without an engagement id are all kept.
+    on the map side. A row without an engagement id stands for itself; only repeats of that very row collapse.
     """
     rest = [c for c in cleaned.columns if c not in ("engagement_id", "source_file", "row_no")]
-    best = (cleaned.where(F.col("engagement_id").isNotNull()).groupBy("engagement_id")
-            .agg(F.max(F.struct("source_file", "row_no", *rest)).alias("_b"))
+    own = F.when(F.col("engagement_id").isNull(), F.struct("source_file", "row_no"))
+    return (cleaned.groupBy("engagement_id", own.alias("_own")).agg(F.max(F.struct("source_file", "row_no", *rest)).alias("_b"))
             .select("engagement_id", "_b.*"))
-    return best.unionByName(cleaned.where(F.col("engagement_id").isNull()))
 
 
 def latest_copy_rows(t: Tables, layout: ExportLayout = DEFAULT_LAYOUT, columns: tuple[str, ...] = ()) -> DataFrame:
@@ -272,6 +271,29 @@ def chat_export_latest_copy(spark: SparkSession, tables: str) -> DataFrame:
     return latest_copy_rows(Tables(spark, tables), columns=tuple(LATEST_COLUMNS)).select(*LATEST_COLUMNS)
 
 
+def run_latest_copy(spark: SparkSession, tables: str, path: str) -> None:
+    """Batch job: replace the stored deduplicated chat table."""
+    write_latest_copy(chat_export_latest_copy(spark, tables), path)
+
+
+def late_arrivals(cleaned: DataFrame) -> DataFrame:
+    """Engagements whose first copy came in an export file of a later month than the chat's own.
+
+    A file's month is the first yyyy-MM in its name; files without one are left out.
+    """
+    month = F.regexp_extract("source_file", "([0-9]{4})-(0[1-9]|1[0-2])", 0)
+    first = (cleaned.where(F.col("engagement_id").isNotNull() & (month != "")).groupBy("engagement_id")
+             .agg(F.min(F.struct(month.alias("month"), "source_file", "row_no", "skill", "start_utc")).alias("_f"))
+             .select("engagement_id", "_f.*"))
+    late = (F.substring("month", 1, 4).cast("int") - F.year("start_utc")) * 12 + F.substring("month", 6, 2).cast("int") - F.month("start_utc")
+    return (first.withColumn("months_late", late).where("months_late > 0")
+            .select("engagement_id", "skill", "start_utc", "source_file", "months_late"))
+
+
+def chat_export_late_arrivals(spark: SparkSession, tables: str) -> DataFrame:
+    return late_arrivals(clean_exports(Tables(spark, tables).chat_export))
+
+
 def drift_report(raw: DataFrame, layout: ExportLayout = DEFAULT_LAYOUT) -> DataFrame:
     """Per export file and survey header: rows carrying it, rows answering it, and whether it is new."""
     per_file = (raw.select("source_file", F.explode("answers").alias("_a"))

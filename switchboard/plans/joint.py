@@ -16,7 +16,7 @@ from ..operators.frames import as_date
 from ..operators.joins import attach_measures, broadcast_if_small, prime_counts
 from ..session import scratch_path
 from ..sources.delimited import write_delimited
-from ..sources.tables import Tables
+from ..sources.tables import Tables, WarehouseTables
 from .chat import chat_sums
 from .email import email_daily, email_sums
 from .groups import group_on_day
@@ -90,12 +90,34 @@ def write_joint_table(df: DataFrame, path: str) -> None:
     write_delimited(df.orderBy("answered_date"), path, sep=",")
 
 
-def run_joint_table(spark: SparkSession, tables: str, out_path: str, headline: bool = False) -> None:
-    """Batch job: build the joint table (or its headline variant) and write it as CSV."""
-    rows = joint_rows(spark, Tables(spark, tables))
+def run_joint_table(spark: SparkSession, tables: str | Tables, out_path: str, headline: bool = False,
+                    start=None, end=None, rules: Rules = DEFAULT_RULES) -> None:
+    """Batch job: build the joint table (or its headline variant) and write it as CSV.
+
+    ``tables`` is a folder, or `WarehouseTables` for tables of the catalog. Days default to those of the rules.
+    """
+    rows = joint_rows(spark, tables if isinstance(tables, Tables) else Tables(spark, tables), rules, start, end)
     write_joint_table(headline_rows(rows) if headline else rows, out_path)
 
 
+#: A region with its own shared line, email team and task list.
+REGIONAL_RULES = Rules(
+    first_day=dt.date(2024, 2, 1), last_day=dt.date(2024, 2, 29), specialist_lines=("Consumer line",),
+    shared_line_codes={"60/0117": "SHARED-ALDER"}, email_team_names={"20/0103-1": "Specialist Gateway North"},
+    group_overrides={"70/0122": "Western Isles"}, default_group="Unassigned", email_list_title="Regional email task list")
+
+
+def joint_table_period_run(spark: SparkSession, tables: str, out_path: str | None = None, rules: Rules = REGIONAL_RULES) -> DataFrame:
+    """The joint table for a period and rules of the caller's, from catalog tables, written as CSV and returned."""
+    prefix = "joint_period_"
+    source = Tables(spark, tables)
+    for name in ("offices", "office_history", "phone_daily", "chat_daily", "tasks", "task_lists", "users", "locations"):
+        getattr(source, name).createOrReplaceTempView(prefix + name)
+    warehouse = WarehouseTables(spark, prefix)
+    run_joint_table(spark, warehouse, out_path or scratch_path(spark, "joint-period"), rules=rules)
+    return joint_rows(spark, warehouse, rules).orderBy("answered_date")
+
+
 # --- stored forms -------------------------------------------------------------------------------
 
 def refresh_joint_table(spark: SparkSession, t: Tables, path: str, refresh_start, refresh_end,

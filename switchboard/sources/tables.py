@@ -56,6 +56,8 @@ SCHEMAS: dict[str, T.StructType] = {
                            ("outbound_any", B), ("within_office_hours", B),
                            ("duration_greater_than_31", B), ("number_of_calls", L)),
     "chat_export": CHAT_EXPORT,
+    "phone_calls": _schema(("call_id", L), ("started_at", TS), ("duration_seconds", L), ("direction", S),
+                           ("answered_member", S), ("member_number", S)),
 }
 
 
@@ -81,5 +83,15 @@ class Tables:
         if name.startswith("_") or name not in SCHEMAS:
             raise AttributeError(name)
         if name not in self._frames:
-            self._frames[name] = read_table(self.spark, self.path, name)
+            self._frames[name] = self._read(name)
         return self._frames[name]
+
+    def _read(self, name: str) -> DataFrame:
+        return read_table(self.spark, self.path, name)
+
+
+class WarehouseTables(Tables):
+    """The same tables read by name from the session's catalog: ``prefix`` is a schema ('contact.') or a name's start."""
+
+    def _read(self, name: str) -> DataFrame:
+        return self.spark.table(self.path + name).to(SCHEMAS[name])

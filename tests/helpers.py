@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import duckdb
 
-from switchboard.plans import (chat, chat_analytics, chat_export, email, groups, joint, offices, phone,
-                               reports, topics)
+from switchboard.plans import (calls, chat, chat_analytics, chat_export, email, groups, joint, offices, phone,
+                               reports, topics, transcripts)
 from switchboard.plans.compare import diff_rows
 
-PLAN_MODULES = [joint, phone, chat, email, groups, reports, offices, chat_export, chat_analytics, topics]
+PLAN_MODULES = [joint, phone, chat, email, groups, reports, offices, chat_export, chat_analytics, topics,
+                calls, transcripts]
 TABLES = ["offices", "office_history", "task_lists", "locations", "contact_sheet", "call_origins", "users",
-          "tasks", "chat_daily", "offline_chat_daily", "phone_daily", "chat_export"]
+          "tasks", "chat_daily", "offline_chat_daily", "phone_daily", "chat_export", "phone_calls"]
 
 
 def find_query(name: str):
