@@ -31,9 +31,11 @@ def chat_sums(offices: DataFrame, chat_daily: DataFrame, prefix: str = "", start
     """
     chats = filter_between(chat_daily, "chat_date", start, end)
     bridge = name_bridge(offices, chat_daily)
-    return (chats.join(bridge, chats["lca"] == bridge["chat_lca"])
-            .groupBy("chat_date", bridge["lca"], bridge["member_number"])
-            .agg(*[F.coalesce(F.sum(chats[c]), F.lit(0)).cast("long").alias(prefix + c) for c in COUNT_COLUMNS]))
+    # One row per day and name meets the bridge, however many rows a busy name has.
+    daily = chats.groupBy("chat_date", F.col("lca").alias("_name")).agg(*[F.sum(c).alias(c) for c in COUNT_COLUMNS])
+    return (daily.join(bridge, F.col("_name") == F.col("chat_lca"))
+            .groupBy("chat_date", "lca", "member_number")
+            .agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(prefix + c) for c in COUNT_COLUMNS]))
 
 
 def chat_metrics_by_office(spark: SparkSession, tables: str) -> DataFrame:

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -131,7 +132,9 @@ def refresh_joint_table(spark: SparkSession, t: Tables, path: str, refresh_start
     refresh_start, refresh_end = as_date(refresh_start), as_date(refresh_end)
     try:
         stored_max = spark.read.parquet(path).agg(F.max("answered_date")).first()[0]
-    except Exception:  # no stored table yet
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":  # anything else is no sign of a new store
+            raise
         stored_max = None
     end = max(refresh_end, stored_max) if stored_max else refresh_end
     fresh = joint_rows(spark, t, rules, refresh_start, end)

@@ -1,9 +1,9 @@
 """Phone bucket totals per day and phone number, maintained from a stream of phone view rows.
 
 Running totals live in Spark's state store (durable in the query checkpoint).  Each micro-batch
-emits the full new totals of the keys it touched, and they replace those keys in a Parquet table
-partitioned by month: only touched months are rewritten.  Because updates carry totals, not
-increments, re-running a batch after a failure writes the same values again.
+writes the full new totals of the keys it touched to a folder of its own, and readers take the newest
+totals of each key.  No earlier file is ever replaced, so a crash while writing loses nothing: the
+batch runs again and overwrites only what it had begun.  A sink belongs to one checkpoint.
 """
 
 from __future__ import annotations
@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ..functions.dates import month_start
 from ..operators.frames import exclude_values
 from ..plans.phone import BUCKET_COLUMNS, bucket_sums
 from ..plans.rules import DEFAULT_RULES, Rules
@@ -28,38 +27,23 @@ def bucket_totals(rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return kept.groupBy(*KEY).agg(F.count(F.lit(1)).alias("rows"), *bucket_sums())
 
 
-def _merge(sink: str):
-    def merge(updates: DataFrame, batch_id: int) -> None:
-        spark = updates.sparkSession
-        updates = updates.withColumn("month", month_start("answered_date"))
-        months = updates.select("month").distinct()
-        try:
-            stored = spark.read.parquet(sink)
-        except Exception:  # first batch: no table yet
-            stored = None
-        merged = updates
-        if stored is not None:
-            touched = stored.join(months, stored["month"].eqNullSafe(months["month"]), "left_semi")
-            keep = touched.join(updates.select(*KEY), [touched["answered_date"].eqNullSafe(updates["answered_date"]),
-                                                       touched["member_number"].eqNullSafe(updates["member_number"])],
-                                "left_anti")
-            merged = keep.select(*SINK_COLUMNS, "month").unionByName(updates.select(*SINK_COLUMNS, "month"))
-        # Materialise before overwriting the partitions it was read from.
-        merged = merged.checkpoint()
-        (merged.repartition("month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("month").parquet(sink))
-    return merge
+def _append(sink: str):
+    def append(updates: DataFrame, batch_id: int) -> None:
+        updates.select(*SINK_COLUMNS).write.mode("overwrite").parquet(f"{sink.rstrip('/')}/batch={batch_id}")
+    return append
 
 
 def start_phone_buckets(spark: SparkSession, landing: str, sink: str, checkpoint: str,
                         rules: Rules = DEFAULT_RULES, available_now: bool = True,
                         max_files_per_trigger: int | None = None) -> StreamingQuery:
     totals = bucket_totals(stream_table(spark, landing, "phone_daily", max_files_per_trigger), rules)
-    writer = (totals.writeStream.outputMode("update").foreachBatch(_merge(sink))
+    writer = (totals.writeStream.outputMode("update").foreachBatch(_append(sink))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
 def read_phone_buckets(spark: SparkSession, sink: str) -> DataFrame:
-    return spark.read.parquet(sink).select(*SINK_COLUMNS)
+    """The newest totals of each day and number."""
+    newest = F.max(F.struct("batch", *SINK_COLUMNS[len(KEY):])).alias("_newest")
+    return spark.read.parquet(sink).groupBy(*KEY).agg(newest).select(*KEY, *[F.col("_newest")[c].alias(c) for c in SINK_COLUMNS[len(KEY):]])

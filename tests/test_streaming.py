@@ -5,11 +5,14 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
+
 from switchboard.plans.chat_export import INGEST_COLUMNS, clean_exports
 from switchboard.plans.compare import normalise
 from switchboard.sources.tables import CHAT_EXPORT, SCHEMAS
 from switchboard.streaming.export_ingest import start_export_ingest
 from switchboard.streaming.hourly_starts import read_hourly, start_hourly_starts
+from switchboard.streaming import phone_buckets
 from switchboard.streaming.phone_buckets import read_phone_buckets, start_phone_buckets
 
 
@@ -74,3 +77,25 @@ def test_phone_totals_update_existing_keys(spark, scratch):
                                                       r["no_of_outbound_outside_office_hours_short_duration_calls"])
            for r in read_phone_buckets(spark, sink).collect()}
     assert got == {(d, "01/0001"): (2, 6, 0), (d, None): (1, 2, 0), (dt.date(2023, 1, 5), "01/0001"): (1, 0, 4)}
+
+
+def test_phone_totals_survive_a_crash_after_writing(spark, scratch, monkeypatch):
+    landing, sink, ckpt = (os.path.join(scratch, p) for p in ("landing", "sink", "ckpt"))
+    d = dt.date(2024, 3, 1)
+    land(spark, [(d, "01/0001", "Line", False, True, True, 3), (d, "01/0002", "Line", False, True, True, 1)], SCHEMAS["phone_daily"], landing, "p1")
+    start_phone_buckets(spark, landing, sink, ckpt).awaitTermination()
+    land(spark, [(d, "01/0001", "Line", False, True, True, 4)], SCHEMAS["phone_daily"], landing, "p2")
+    append = phone_buckets._append
+
+    def crashing(sink):
+        def write(updates, batch_id):
+            append(sink)(updates, batch_id)
+            raise RuntimeError("lost after writing")
+        return write
+
+    monkeypatch.setattr(phone_buckets, "_append", crashing)
+    with pytest.raises(Exception, match="lost after writing"):
+        start_phone_buckets(spark, landing, sink, ckpt).awaitTermination()
+    monkeypatch.undo()
+    start_phone_buckets(spark, landing, sink, ckpt).awaitTermination()
+    assert {(r["member_number"], r["rows"]) for r in read_phone_buckets(spark, sink).collect()} == {("01/0001", 2), ("01/0002", 1)}
