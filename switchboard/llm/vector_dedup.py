@@ -56,20 +56,32 @@ def projection_codes(classes: DataFrame, passes: int) -> DataFrame:
     return classes.select("width", "vector", "key").mapInArrow(run, "pass long, width long, code long, key long")
 
 
+def smallest_reached(close: np.ndarray) -> np.ndarray:
+    """For each row of a symmetric matrix of links, the first row that it reaches over any number of them."""
+    close = close | np.eye(len(close), dtype=bool)
+    label = np.arange(len(close))
+    while True:
+        least = np.where(close, label, len(close)).min(axis=1, initial=len(close))
+        least = least[least]
+        if (least == label).all():
+            return label
+        label = least
+
+
 def window_links(table: pa.Table, cosine: float) -> pa.Table:
-    """For each class of a window and the next, the link to the smallest class it is close to."""
+    """Links that join all classes of a window and the next which close pairs join there, directly or over others."""
     one, two = [], []
     for width in set(table.column("width").to_pylist()):
         part = table.filter(pa.compute.equal(table.column("width"), width)).combine_chunks()
         keys, own, rows = np.asarray(part.column("key")), np.asarray(part.column("own")), units(part.column("vector").combine_chunks())
         order = np.argsort(keys, kind="stable")
         keys, own, rows = keys[order], own[order], rows[order]
-        for low in range(0, len(keys), 1024):
-            close = (rows[low : low + 1024] @ rows.T >= cosine) & (own[low : low + 1024, None] | own[None, :])
-            first = close.argmax(axis=1)
-            linked = close.any(axis=1) & (keys[first] < keys[low : low + 1024])
-            one.append(keys[low : low + 1024][linked])
-            two.append(keys[first[linked]])
+        close = (rows @ rows.T >= cosine) & (own[:, None] | own)
+        some = np.flatnonzero(close.sum(axis=1) > close.diagonal())
+        first = some[smallest_reached(close[np.ix_(some, some)])]
+        linked = keys[first] < keys[some]
+        one.append(keys[some][linked])
+        two.append(keys[first[linked]])
     one, two = (np.concatenate([np.zeros(0, np.int64), *x]) for x in (one, two))
     return pa.table({"src": one, "dst": two})
 

@@ -1,0 +1,18 @@
+"""Near-duplicate vectors: groups and counts of links against known ones."""
+
+from __future__ import annotations
+
+import numpy as np
+
+from switchboard.llm.vector_dedup import near_vectors
+
+
+def test_a_vector_joins_all_that_it_is_close_to(spark):
+    # Five centres with eight variants each at a cosine of 0.92; two variants of one centre are at 0.85.
+    data = []
+    for c in range(5):
+        centre = np.eye(45)[9 * c]
+        data += [centre, *(0.92 * centre + (1 - 0.92**2) ** 0.5 * np.eye(45)[9 * c + k] for k in range(1, 9))]
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(data)], "vec_id long, embedding array<double>")
+    got = {r.vec_id: (r.n_links, r.component_id) for r in near_vectors(frame).collect()}
+    assert got == {i: (1 if i % 9 else 8, i - i % 9) for i in range(45)}
