@@ -16,11 +16,12 @@ from switchboard.operators.storage import stored
 
 WINDOW = 256
 MISSED = 0.02
+SAMPLE = 2048
 _CODE = 63
 
 
 def needed_passes(vectors: int, cosine: float, window: int = WINDOW, missed: float = MISSED) -> int:
-    """Passes after which a pair at the threshold is missed with a chance of at most `missed`.
+    """Passes after which a pair at the threshold is missed with a chance of at most `missed`, if vectors spread evenly.
 
     Two vectors meet if they agree in the leading bits that part the sorted order into windows.
     """
@@ -35,8 +36,11 @@ def units(vectors: pa.Array) -> np.ndarray:
     return out / np.linalg.norm(out, axis=1, keepdims=True)
 
 
-def projection_codes(classes: DataFrame, passes: int) -> DataFrame:
-    """(pass, width, code, key): for each pass, the signs of 63 random projections in one number."""
+def projection_codes(classes: DataFrame, passes: range, centres: dict[int, np.ndarray]) -> DataFrame:
+    """(pass, width, code, key): for each pass, the signs of 63 random projections in one number.
+
+    Vectors are projected as seen from the centre of their width, so that a direction common to all parts none.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         planes: dict[tuple[int, int], np.ndarray] = {}
@@ -45,8 +49,8 @@ def projection_codes(classes: DataFrame, passes: int) -> DataFrame:
             widths = np.asarray(batch.column("width"))
             for width in np.unique(widths).tolist():
                 part = batch.filter(pa.array(widths == width))
-                rows = units(part.column("vector"))
-                for k in range(passes):
+                rows = units(part.column("vector")) - centres.get(width, 0)
+                for k in passes:
                     if (k, width) not in planes:
                         planes[k, width] = np.random.default_rng([k, width]).standard_normal((width, _CODE))
                     codes = ((rows @ planes[k, width]) > 0).astype(np.int64) @ weights
@@ -86,13 +90,78 @@ def window_links(table: pa.Table, cosine: float) -> pa.Table:
     return pa.table({"src": one, "dst": two})
 
 
+def sampled(classes: DataFrame, count: int) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """Keys and unit vectors of about `SAMPLE` classes, by width. Keys are hashes, so the lowest are a fair sample."""
+    below = min((1 << 63) - 1, (1 << 64) * SAMPLE // max(count, 1) - (1 << 63))
+    table = classes.where(F.col("key") <= below).select("width", "key", "vector").toArrow()
+    out = {}
+    for width in set(table.column("width").to_pylist()):
+        part = table.filter(pa.compute.equal(table.column("width"), width)).combine_chunks()
+        out[width] = np.asarray(part.column("key")), units(part.column("vector").combine_chunks())
+    return out
+
+
+def partners(classes: DataFrame, sample: dict[int, tuple[np.ndarray, np.ndarray]], cosine: float) -> DataFrame:
+    """For each sampled class that is close to others, one of them (src, dst), found among all classes."""
+    shared = classes.sparkSession.sparkContext.broadcast(sample)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            widths = np.asarray(batch.column("width"))
+            for width in set(widths.tolist()) & set(shared.value):
+                part = batch.filter(pa.array(widths == width))
+                keys, (own, rows) = np.asarray(part.column("key")), shared.value[width]
+                close = (rows @ units(part.column("vector")).T >= cosine) & (own[:, None] != keys)
+                some = close.any(axis=1)
+                yield pa.RecordBatch.from_arrays([pa.array(own[some]), pa.array(keys[close[some].argmax(axis=1)])], names=["src", "dst"])
+
+    return classes.select("width", "key", "vector").mapInArrow(run, "src long, dst long").groupBy("src").agg(F.max("dst").alias("dst"))
+
+
+def pass_links(classes: DataFrame, passes: range, centres: dict[int, np.ndarray], cosine: float) -> DataFrame:
+    """Links (src, dst) from comparing each class with its window and the next in the order of each pass."""
+    order = numbered(projection_codes(classes, passes, centres), ["pass", "width", "code", "key"], "row").withColumn("window", F.expr(f"row div {WINDOW}"))
+    both = order.select("key", F.explode(F.array(F.struct(F.col("window"), F.lit(True).alias("own")),
+                                                 F.struct((F.col("window") - 1).alias("window"), F.lit(False).alias("own")))).alias("_at"))
+    return (both.select("key", "_at.*").join(classes.select("key", "width", "vector"), "key")
+            .groupBy("window").applyInArrow(lambda t: window_links(t, cosine), "src long, dst long"))
+
+
+def linked_roots(classes: DataFrame, cosine: float) -> DataFrame:
+    """The group (v, root) of each class with links, after as many passes as these vectors need.
+
+    Where many vectors share a direction, windows part them by more bits and a pass finds fewer pairs. So the true
+    partners of a sample are looked up among all classes, and passes are doubled until at most `MISSED` of them
+    are in another group.
+    """
+    count = classes.count()
+    sample = sampled(classes, count)
+    centres = {width: rows.mean(axis=0) for width, (_, rows) in sample.items()}
+    true = stored(partners(classes, sample, cosine), "vector-partners")
+    allowed = MISSED * true.count()
+    passes = range(needed_passes(count, cosine))
+    roots = component_roots(pass_links(classes, passes, centres, cosine))
+    while _apart(true, roots) > allowed:
+        passes = range(passes.stop, 2 * passes.stop)
+        roots = component_roots(pass_links(classes, passes, centres, cosine).union(roots))
+    return roots
+
+
+def _apart(pairs: DataFrame, roots: DataFrame) -> int:
+    """How many pairs have their ends in different groups."""
+    for end in ("src", "dst"):
+        pairs = (pairs.join(roots.toDF("_v", "_root"), F.col(end) == F.col("_v"), "left")
+                 .withColumn(end, F.coalesce("_root", end)).drop("_v", "_root"))
+    return pairs.where("src != dst").count()
+
+
 def near_vectors(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:
     """Groups of vectors that links of at least `cosine` join, directly or over others.
 
     ``vectors`` has vec_id (an integer) and embedding (an array of numbers). Equal vectors form one class. In
     each pass the classes are sorted by the concatenated signs of random projections, and each is compared with
-    the window it stands in and the next. The number of passes follows the number of classes, so that the share
-    of missed pairs stays the same. Links of all passes are united; then every class is compared with all of its
+    the window it stands in and the next. The number of passes follows the number of classes and how they
+    spread, so that the share of missed pairs stays the same. Links of all passes are united; then every class is compared with all of its
     group, in blocks, so n_links has no cap. Vectors that are null, zero, or hold a null or a number that is not
     finite link with nothing, as do vectors of different lengths with each other. Returns vec_id, n_links,
     component_id, the smallest vec_id of the group, and kept, whether that is the row's own.
@@ -104,13 +173,7 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:
     classes = stored(rows.where("key IS NOT NULL").groupBy("key").agg(
         F.first("vector").alias("vector"), F.min("vec_id").alias("first"), F.count(F.lit(1)).alias("copies")).withColumn("width", F.size("vector").cast("long")),
         "vector-classes")
-    passes = needed_passes(classes.count(), cosine)
-    order = numbered(projection_codes(classes, passes), ["pass", "width", "code", "key"], "row").withColumn("window", F.expr(f"row div {WINDOW}"))
-    both = order.select("key", F.explode(F.array(F.struct(F.col("window"), F.lit(True).alias("own")),
-                                                 F.struct((F.col("window") - 1).alias("window"), F.lit(False).alias("own")))).alias("_at"))
-    links = (both.select("key", "_at.*").join(classes.select("key", "width", "vector"), "key")
-             .groupBy("window").applyInArrow(lambda t: window_links(t, cosine), "src long, dst long"))
-    roots = component_roots(links)
+    roots = linked_roots(classes, cosine)
     groups = roots.union(roots.select("root", "root").distinct()).toDF("key", "root")
     joined = stored(groups.join(classes, "key"), "linked-vectors")
     sizes = joined.groupBy("root").agg(F.min("first").alias("smallest"), F.count(F.lit(1)).alias("_classes"))
