@@ -9,14 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from switchboard.llm.set_join import Maker, TokenSets, profile, similar_classes, token_sets
-from switchboard.llm.words import NOT_SPACE, spans
+from switchboard.llm.words import NOT_SPACE, mix, spans
 from switchboard.operators.storage import stored
 
 _LINES = 31  # bits of a line's number; the checksum of its text stands above
 
 
-def line_words(least: int) -> Maker:
-    """A line's set: its distinct lower-cased words. Lines of fewer than `least` words have none."""
+def line_words(least: int, short: bool = False) -> Maker:
+    """A line's set: its distinct lower-cased words.
+
+    Lines of fewer than `least` words have none, or if `short`, their words with their places, so that only
+    lines of the same words in the same order have equal sets.
+    """
 
     def make(data: np.ndarray, offsets: np.ndarray) -> TokenSets:
         words = spans(data, offsets, NOT_SPACE)
@@ -30,11 +34,16 @@ def line_words(least: int) -> Maker:
         first = np.flatnonzero(edge)
         counts = np.diff(np.append(first, len(line)))
         long = counts >= least
+        hashes = words.hashes()
+        if short:
+            place = np.arange(1, len(line) + 1) - np.repeat(first, counts)
+            hashes = np.where(np.repeat(long, counts), hashes, mix(hashes + mix(place.astype(np.uint64))))
+            long[:] = True
         kept = np.repeat(long, counts)
         of = np.repeat(np.cumsum(long) - 1, counts)[kept]
         first = first[long]
         sums = np.array([zlib.crc32(data[a:b]) for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist())], dtype=np.int64)
-        return token_sets(words.hashes()[kept], of, text[first], (sums[text[first]] << _LINES) + line[first])
+        return token_sets(hashes[kept], of, text[first], (sums[text[first]] << _LINES) + line[first])
 
     return make
 
@@ -45,11 +54,11 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8, least_words: int = 5
     ``docs`` has doc_id (an integer) and text; other columns are ignored. Lines stand in the order of doc_id
     and of their place in the text; a null doc_id comes first, and texts that share a doc_id follow each other
     by checksum. Equal rows count as one document, so neither loses lines to the other. Lines of fewer than
-    `least_words` words are never removed. Returns doc_id, line (from 0), text_crc32, the checksum of the
+    `least_words` words match only lines of the same words in the same order; lines without words match none. Returns doc_id, line (from 0), text_crc32, the checksum of the
     line's text, and copy, whether the earlier line has exactly the same set of words.
     """
     make = line_words(least_words)
-    found, rarity = profile(docs, make)
+    found, rarity = profile(docs, line_words(least_words, short=True))
     classes = stored(found.groupBy("key").agg(F.min(F.struct("doc_id", "part")).alias("first")), "line-classes")
 
     def later(links: DataFrame) -> DataFrame:
