@@ -137,9 +137,12 @@ def profile(docs: DataFrame, make: Maker) -> tuple[DataFrame, np.ndarray]:
 def prefix_rows(sets: TokenSets, docs: np.ndarray | None, rarity: np.ndarray, threshold: float) -> dict[str, np.ndarray]:
     """For each set, its first tokens by rarity, with what region joins need to know of the set.
 
-    That is its document where the order counts, and a longer signature elsewhere.
+    That is the smallest document that has it where the order counts, and a longer signature elsewhere.
     """
-    keys, first = np.unique(sets.keys(), return_index=True)  # copies in one slice count once
+    keys, first, copy = np.unique(sets.keys(), return_index=True, return_inverse=True)  # copies in one slice count once
+    if docs is not None:
+        earliest = np.full(len(keys), np.iinfo(np.int64).max)
+        np.minimum.at(earliest, copy, docs[sets.text])
     keep = np.zeros(len(sets.text), dtype=bool)
     keep[first] = True
     keep &= sets.sizes > 0
@@ -155,7 +158,7 @@ def prefix_rows(sets: TokenSets, docs: np.ndarray | None, rarity: np.ndarray, th
     source = of[chosen]
     return {"token": ranked[chosen].view(np.int64), "key": sets.keys()[source],
             "low": low[source].view(np.int64), "high": (high | sizes.astype(np.uint64))[source].view(np.int64),
-            "doc": more[0][source].view(np.int64) if docs is None else docs[sets.text[source]]}
+            "doc": more[0][source].view(np.int64) if docs is None else earliest[copy[source]]}
 
 
 def signatures(tokens: np.ndarray, begin: np.ndarray, bits: int) -> list[np.ndarray]:
