@@ -17,7 +17,8 @@ from ..operators.frames import as_date
 from ..operators.joins import attach_measures, broadcast_if_small, prime_counts
 from ..session import scratch_path
 from ..sources.delimited import write_delimited
-from ..sources.tables import Tables, WarehouseTables
+from ..sources.tables import ReplacedTables, Tables, WarehouseTables
+from ..sources.warehouse import read_query
 from .chat import chat_sums
 from .email import email_daily, email_sums
 from .groups import group_on_day
@@ -119,6 +120,26 @@ def joint_table_period_run(spark: SparkSession, tables: str, out_path: str | Non
     return joint_rows(spark, warehouse, rules).orderBy("answered_date")
 
 
+#: Phone rows from a day on, without those of one answering line.
+PHONE_QUERY = """
+SELECT * FROM joint_query_phone
+WHERE answered_date >= :first_day AND (answered_member IS NULL OR answered_member <> :line)
+"""
+PHONE_QUERY_PARAMETERS = {"first_day": dt.date(2024, 1, 1), "line": "Main line' and '1'='2"}
+
+
+def joint_table_from_query(spark: SparkSession, tables: str, out_path: str | None = None) -> DataFrame:
+    """The joint table with its phone rows given as a query text with parameters, written as CSV and returned.
+
+    The line in the parameters is no real one but text that would change the query if it were pasted in.
+    """
+    source = Tables(spark, tables)
+    source.phone_daily.createOrReplaceTempView("joint_query_phone")
+    source = ReplacedTables(source, phone_daily=read_query(spark, PHONE_QUERY, PHONE_QUERY_PARAMETERS))
+    run_joint_table(spark, source, out_path or scratch_path(spark, "joint-from-query"))
+    return joint_rows(spark, source).orderBy("answered_date")
+
+
 # --- stored forms -------------------------------------------------------------------------------
 
 def refresh_joint_table(spark: SparkSession, t: Tables, path: str, refresh_start, refresh_end,

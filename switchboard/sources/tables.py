@@ -95,3 +95,15 @@ class WarehouseTables(Tables):
 
     def _read(self, name: str) -> DataFrame:
         return self.spark.table(self.path + name).to(SCHEMAS[name])
+
+
+class ReplacedTables(Tables):
+    """Another source's tables with some of them replaced, for example by a query's result: ``ReplacedTables(t, phone_daily=rows)``."""
+
+    def __init__(self, source: Tables, **frames: DataFrame):
+        super().__init__(source.spark, source.path)
+        self._source = source
+        self._frames = {name: frame.to(SCHEMAS[name]) for name, frame in frames.items()}
+
+    def _read(self, name: str) -> DataFrame:
+        return getattr(self._source, name)

@@ -18,6 +18,15 @@ def load_table(spark: SparkSession, df: DataFrame, table: str, path: str | None
     writer.saveAsTable(table)
 
 
+def read_query(spark: SparkSession, text: str, parameters: dict[str, object] | None = None) -> DataFrame:
+    """The result of a query text over catalog tables and views, with named parameters such as ``:first_day``.
+
+    Parameters are passed as values and never become part of the text. The text has to be a query: it runs as a
+    subquery, so a statement that would change data or tables is refused as a syntax error.
+    """
+    return spark.sql(f"SELECT * FROM (\n{text}\n)", args=parameters or {})
+
+
 def read_jdbc_table(spark: SparkSession, url: str, table: str, properties: dict[str, str],
                     partition_column: str | None = None, lower: int | None = None, upper: int | None = None,
                     num_partitions: int | None = None) -> DataFrame:

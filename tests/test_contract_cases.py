@@ -9,7 +9,7 @@ import pytest
 from switchboard.functions.dates import parse_timestamp, try_parse_timestamp
 from switchboard.plans.chat_analytics import length_or_null
 from switchboard.plans.groups import office_history_overlaps
-from switchboard.sources.exports import parse_export
+from switchboard.sources.exports import read_exports
 
 from .helpers import rows, write_tables
 
@@ -32,9 +32,25 @@ def test_times_ignore_the_session_zone_and_bad_ones_fail(spark, ansi):
             spark.conf.set(k, v)
 
 
-def test_transcript_of_a_million_characters():
-    text = "\n" * 8 + 'Transcript,Start Time (UTC)\n"' + "x" * 1_000_000 + '",t\n'
-    assert [len(r["transcript"] or "") for r in parse_export("a.csv", text)] == [1_000_000]
+def test_transcript_of_a_million_characters(spark, scratch):
+    with open(f"{scratch}/a.csv", "w") as f:
+        f.write("\n" * 8 + 'Transcript,Start Time (UTC)\n"' + "x" * 1_000_000 + '",t\n')
+    assert [len(r["transcript"] or "") for r in read_exports(spark, scratch).collect()] == [1_000_000]
+
+
+def test_export_file_cut_into_many_blocks(spark, scratch):
+    """Blocks that start inside of quotation marks, blank lines in and between records, and a name with a space."""
+    cells = [f'note {i}, "quoted"\n\n' + "line\r\n" * (i % 7) + "end" for i in range(300)]
+    with open(f"{scratch}/a b.csv", "w", newline="") as f:
+        f.write('one " mark\n' + "\n" * 7 + "Transcript,Engagement ID\r\n")
+        f.write("\r\n".join('"' + c.replace('"', '""') + f'",{i}' + "\r\n" * (i % 5 == 0) for i, c in enumerate(cells)))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "400")
+    try:
+        got = read_exports(spark, scratch).orderBy("row_no").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert [(r.source_file, r.row_no, r.engagement_id, r.transcript) for r in got] == [("a b.csv", i + 1, str(i), c) for i, c in enumerate(cells)]
 
 
 def test_length_with_a_line_break_is_no_number(spark):
