@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import month_start, sla_flag, working_days
@@ -215,3 +215,29 @@ def email_sla_by_assignee_location(spark: SparkSession, tables: str, rules: Rule
 def run_email_sla_extract(spark: SparkSession, tables: str, out_path: str, rules: Rules = DEFAULT_RULES) -> None:
     """Batch job: overwrite a comma-separated extract, with a header, of completed email tasks."""
     write_delimited(email_sla_extract(spark, tables, rules), out_path, sep=",")
+
+
+def closing_curve(tasks: DataFrame, group: str) -> DataFrame:
+    """The share of tasks still open after each number of working days, tasks that are open yet included.
+
+    ``tasks`` has the group's column, working_days and ended (whether the task was closed then, or only seen as open until
+    then). A task counts as at risk up to its last known day; the shares are products over the days on which tasks ended.
+    """
+    counts = tasks.groupBy(group, "working_days").agg(F.count(F.lit(1)).alias("_n"), F.count_if("ended").alias("closed"))
+    later = Window.partitionBy(group).orderBy(F.desc("working_days"))
+    so_far = Window.partitionBy(group).orderBy("working_days")
+    left = F.col("at_risk") - F.col("closed")
+    # A product as a sum of logarithms, which has none once nothing is left.
+    share = F.when(F.min(left).over(so_far) > 0, F.exp(F.sum(F.log(F.when(left > 0, left / F.col("at_risk")))).over(so_far))).otherwise(0.0)
+    return (counts.withColumn("at_risk", F.sum("_n").over(later)).where("closed > 0")
+            .select(group, "working_days", "at_risk", "closed", share.alias("still_open")))
+
+
+def email_closing_curve(spark: SparkSession, tables: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """How long emails take to close per parent office number, as seen on the last day of the reporting period."""
+    t = Tables(spark, tables)
+    rows = enrich_tasks(email_tasks(t.tasks, t.task_lists, rules, completed_only=False), t.users, t.locations)
+    created, closed, last = F.to_date("created_at"), F.to_date("closed_at"), F.lit(rules.last_day)
+    rows = (rows.where((created <= last) & (closed.isNull() | (closed >= created)))
+            .select("member_number", created.alias("created"), F.coalesce(closed <= last, F.lit(False)).alias("ended"), F.least(closed, last).alias("until")))
+    return closing_curve(rows.select("member_number", "ended", F.greatest(working_days("created", "until"), F.lit(0)).alias("working_days")), "member_number")
