@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import month_start, try_parse_timestamp
 from ..functions.text import null_if_missing, strip_space
 from ..operators.sequences import previous_value, running_count
+from ..session import scratch_path
 from ..sources.tables import Tables
 from .chat_export import latest_copy_rows
 
@@ -22,7 +25,7 @@ def epoch_seconds(c: str | Column) -> Column:
 
 def length_or_null(c: str = "length_seconds") -> Column:
     """Chat length in whole seconds when the cell is only digits, else null."""
-    return F.when(F.col(c).rlike(DIGITS), F.col(c).cast("long"))
+    return F.when(F.col(c).rlike(DIGITS), F.col(c).try_cast("long"))
 
 
 def chats(spark: SparkSession, tables: str, *columns: str) -> DataFrame:
@@ -93,12 +96,16 @@ def chat_survey_response_rates(spark: SparkSession, tables: str) -> DataFrame:
                  share("post_chat_survey_exists").alias("post_rate")))
 
 
-def visitor_rows(spark: SparkSession, tables: str) -> DataFrame:
-    return (chats(spark, tables, "visitor_id", "start_utc", "skill")
-            .where(F.col("visitor_id").isNotNull() & F.col("start_utc").isNotNull())
+def visits(chats: DataFrame) -> DataFrame:
+    """Chats with a known visitor and start, and the columns that sequences of them need."""
+    return (chats.where(F.col("visitor_id").isNotNull() & F.col("start_utc").isNotNull())
             .withColumn("s", epoch_seconds("start_utc")).withColumn("bucket", month_start("start_utc")))
 
 
+def visitor_rows(spark: SparkSession, tables: str) -> DataFrame:
+    return visits(chats(spark, tables, "visitor_id", "start_utc", "skill"))
+
+
 def visitor_instants(rows: DataFrame) -> DataFrame:
     """Distinct (visitor, start second) with their chat count and the previous start of that visitor.
 
@@ -109,9 +116,8 @@ def visitor_instants(rows: DataFrame) -> DataFrame:
     return previous_value(instants, "visitor_id", "s", "bucket", "prev")
 
 
-def visitor_chat_sessions(spark: SparkSession, tables: str, gap_seconds: int = 1800) -> DataFrame:
-    """Contact sessions per visitor: a new session starts after a gap longer than ``gap_seconds``."""
-    rows = visitor_rows(spark, tables)
+def contact_sessions(rows: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+    """Contact sessions per visitor of `visits`: a new session starts after a gap longer than ``gap_seconds``."""
     instants = visitor_instants(rows).withColumn(
         "_new", F.when(F.col("prev").isNull() | (F.col("s") - F.col("prev") > gap_seconds), 1).otherwise(0))
     sessions = running_count(instants, "visitor_id", "s", "bucket", "_new", "_sid").select("visitor_id", "s", "_sid")
@@ -122,6 +128,10 @@ def visitor_chat_sessions(spark: SparkSession, tables: str, gap_seconds: int = 1
             .drop("_sid"))
 
 
+def visitor_chat_sessions(spark: SparkSession, tables: str) -> DataFrame:
+    return contact_sessions(visitor_rows(spark, tables))
+
+
 def visitor_repeat_contacts(spark: SparkSession, tables: str, window_seconds: int = 7 * 86400) -> DataFrame:
     """Per month: chats, chats by visitors who chatted in the previous seven days, distinct visitors.
 
@@ -153,3 +163,32 @@ def chat_length_quantiles(spark: SparkSession, tables: str, accuracy: int = 1000
     return (rows.groupBy("skill").agg(F.count(F.lit(1)).alias("chats"), q.alias("_q"))
             .select("skill", "chats", *[F.col("_q")[i].cast("double").alias(n) for i, n in
                                         enumerate(("p50", "p90", "p99"))]))
+
+
+# --- distinct visitors of any period ----------------------------------------------------------------
+
+SKETCH_BITS = 14  # an error of 0.8% (one standard deviation), in at most 16 kB a sketch
+LAST_DAYS = 28
+
+
+def write_visitor_sketches(raw: DataFrame, path: str) -> None:
+    """Store one small summary of the visitors per skill and day (skill, day, visitors); summaries of any days can be merged."""
+    rows = raw.select(null_if_missing("skill").alias("skill"), null_if_missing("visitor_id").alias("visitor_id"),
+                      F.to_date(try_parse_timestamp(null_if_missing("start_utc"))).alias("day"))
+    (rows.where("visitor_id IS NOT NULL AND day IS NOT NULL").groupBy("skill", "day")
+     .agg(F.hll_sketch_agg("visitor_id", F.lit(SKETCH_BITS)).alias("visitors")).write.mode("overwrite").parquet(path))
+
+
+def visitors_of_last_days(sketches: DataFrame, first: dt.date, last: dt.date, days: int = LAST_DAYS) -> DataFrame:
+    """Distinct visitors per skill in the `days` days up to each day from `first` to `last`, from stored summaries alone."""
+    day = F.explode(F.sequence("day", F.date_add("day", days - 1)))
+    near = sketches.where(F.col("day").between(F.lit(first - dt.timedelta(days=days - 1)), F.lit(last)))
+    return (near.select("skill", day.alias("day"), "visitors").where(F.col("day").between(F.lit(first), F.lit(last)))
+            .groupBy("skill", "day").agg(F.hll_sketch_estimate(F.hll_union_agg("visitors")).cast("double").alias("visitors")))
+
+
+def active_visitors_28_day(spark: SparkSession, tables: str, path: str | None = None) -> DataFrame:
+    """Distinct visitors per skill over the 28 days up to each day, from daily summaries that are stored first."""
+    path = path or scratch_path(spark, "visitor-sketches")
+    write_visitor_sketches(Tables(spark, tables).chat_export, path)
+    return visitors_of_last_days(spark.read.parquet(path), dt.date(2023, 1, 28), dt.date(2024, 12, 31))
