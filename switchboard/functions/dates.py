@@ -21,6 +21,12 @@ def parse_timestamp(c: str | Column) -> Column:
     return F.coalesce(try_parse_timestamp(c), F.when(col_of(c).isNotNull(), wrong))
 
 
+def clock_seconds(c: str | Column) -> Column:
+    """Seconds from 1970-01-01 to a zone-less timestamp, as its clock shows it: no session zone moves it."""
+    c = col_of(c)
+    return F.unix_date(F.to_date(c)).cast("long") * 86400 + F.hour(c) * 3600 + F.minute(c) * 60 + F.second(c)
+
+
 def sunday_weeks(d: str | Column) -> Column:
     """Index of the Sunday-started week holding date ``d`` (weeks counted from Sunday 1970-01-04)."""
     return F.floor((F.unix_date(col_of(d)) - F.lit(3)) / F.lit(7))

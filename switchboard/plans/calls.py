@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.frames import date_spine
-from ..operators.storage import stored
-from ..sources.tables import Tables
+from ..session import scratch_path
+from ..sources.tables import Tables, read_table, table_path
 from .chat_export import latest_copy_rows
 from .rules import DEFAULT_RULES, Rules
 
@@ -44,9 +44,15 @@ def phone_view(calls: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("number_of_calls")))
 
 
-def phone_view_from_call_records(spark: SparkSession, tables: str) -> DataFrame:
-    """Build the daily phone view from call records and store it in the shape that office reports read."""
-    return stored(phone_view(Tables(spark, tables).phone_calls), "phone-view")
+def write_phone_view(calls: DataFrame, tables: str) -> DataFrame:
+    """Store the view as the table ``phone_daily`` of a folder, which office reports can read in its place, and return it."""
+    phone_view(calls).write.mode("overwrite").parquet(table_path(tables, "phone_daily"))
+    return read_table(calls.sparkSession, tables, "phone_daily")
+
+
+def phone_view_from_call_records(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """Build the daily phone view from call records and store it in the folder `out`."""
+    return write_phone_view(Tables(spark, tables).phone_calls, out or scratch_path(spark, "phone-view"))
 
 
 def contact_demand_by_hour(spark: SparkSession, tables: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -110,5 +116,16 @@ def forecast_errors(calls: DataFrame, start: dt.date = FORECAST_FROM, days: int
     return by_day.crossJoin(by_number)
 
 
-def inbound_call_forecast(spark: SparkSession, tables: str) -> DataFrame:
-    return forecast_calls(Tables(spark, tables).phone_calls)
+def run_call_forecast(spark: SparkSession, tables: str, path: str, start: dt.date = FORECAST_FROM) -> DataFrame:
+    """Batch job: store the forecast, and report its errors beside those of the flat forecast as far as the days have passed."""
+    calls = Tables(spark, tables).phone_calls
+    forecast_calls(calls, start).write.mode("overwrite").parquet(f"{path}/forecast")
+    forecast_errors(calls, start).write.mode("overwrite").parquet(f"{path}/errors")
+    return spark.read.parquet(f"{path}/errors")
+
+
+def inbound_call_forecast(spark: SparkSession, tables: str, path: str | None = None) -> DataFrame:
+    """Run the job and return the stored forecast; its errors lie beside it."""
+    path = path or scratch_path(spark, "call-forecast")
+    run_call_forecast(spark, tables, path)
+    return spark.read.parquet(f"{path}/forecast")

@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from ..operators.frames import date_spine, filter_between
 from ..operators.joins import broadcast_if_small, stem_bridge
-from ..sources.tables import COUNT_COLUMNS, Tables
-from .chat_export import latest_copy_rows
+from ..session import scratch_path
+from ..sources.tables import COUNT_COLUMNS, Tables, table_path
+from .calls import write_phone_view
+from .chat_export import clean_exports, latest_copies
 from .phone import office_keys, per_office_row
 from .rules import DEFAULT_RULES, Rules
 
@@ -116,7 +118,18 @@ def chat_view_from_records(chats: DataFrame) -> DataFrame:
                  *counts, F.count(F.when(rating.isin(*SATISFIED_RATINGS), F.lit(1))).alias("csat_satisfied")))
 
 
-def channel_views_from_raw_records(spark: SparkSession, tables: str) -> DataFrame:
-    """Daily chat view built from the chat export records (deduplicated across overlapping files)."""
-    chats = latest_copy_rows(Tables(spark, tables), columns=("start_utc", "agent_group", "exit_overall_rating"))
-    return chat_view_from_records(chats)
+def write_channel_views(t: Tables, out: str) -> Tables:
+    """Build the chat and phone views from single chats and calls, as tables of the folder `out` that the reports can read."""
+    chats = latest_copies(clean_exports(t.chat_export).select("engagement_id", "source_file", "row_no", "start_utc", "agent_group", "exit_overall_rating"))
+    chat_view_from_records(chats).write.mode("overwrite").parquet(table_path(out, "chat_daily"))
+    write_phone_view(t.phone_calls, out)
+    return Tables(t.spark, out)
+
+
+def channel_views_from_raw_records(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """Build both views and return their contacts: one row per channel, day and the office as that channel names it."""
+    views = write_channel_views(Tables(spark, tables), out or scratch_path(spark, "channel-views"))
+    chats = views.chat_daily.select(F.lit("chat").alias("channel"), F.col("chat_date").alias("day"), F.col("lca").alias("office"), F.col("chats").alias("contacts"))
+    calls = (views.phone_daily.groupBy(F.lit("phone").alias("channel"), F.col("answered_date").alias("day"), F.col("member_number").alias("office"))
+             .agg(F.sum("number_of_calls").alias("contacts")))
+    return chats.union(calls)

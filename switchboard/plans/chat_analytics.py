@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.dates import month_start, try_parse_timestamp
+from ..functions.dates import clock_seconds, month_start, try_parse_timestamp
 from ..functions.text import null_if_missing, strip_space
 from ..operators.sequences import previous_value, running_count
 from ..session import scratch_path
@@ -17,12 +17,6 @@ from .chat_export import latest_copy_rows
 DIGITS = r"^[0-9]+\z"
 
 
-def epoch_seconds(c: str | Column) -> Column:
-    """Seconds since 1970-01-01 of a zone-less timestamp, independent of the session time zone."""
-    epoch = F.to_timestamp_ntz(F.lit("1970-01-01 00:00:00"))
-    return F.timestamp_diff("SECOND", epoch, F.col(c) if isinstance(c, str) else c)
-
-
 def length_or_null(c: str = "length_seconds") -> Column:
     """Chat length in whole seconds when the cell is only digits, else null."""
     return F.when(F.col(c).rlike(DIGITS), F.col(c).try_cast("long"))
@@ -35,7 +29,7 @@ def chats(spark: SparkSession, tables: str, *columns: str) -> DataFrame:
 
 def chat_wait_times_by_skill_day(spark: SparkSession, tables: str) -> DataFrame:
     """Per skill and day, the wait from chat request to start: count, mean, max and waits over 5 min."""
-    wait = F.timestamp_diff("SECOND", F.col("chat_requested_utc"), F.col("start_utc"))
+    wait = clock_seconds("start_utc") - clock_seconds("chat_requested_utc")
     rows = (chats(spark, tables, "skill", "start_utc", "chat_requested_utc")
             .where(F.col("start_utc").isNotNull() & F.col("chat_requested_utc").isNotNull())
             .select("skill", F.to_date("start_utc").alias("day"), wait.alias("w")))
@@ -52,7 +46,7 @@ def chat_concurrency_peak(spark: SparkSession, tables: str) -> DataFrame:
     start at the same second do not overlap), then a running sum per (skill, day) gives the load.
     """
     base = (chats(spark, tables, "skill", "start_utc", "length_seconds").where(F.col("start_utc").isNotNull())
-            .select("skill", F.to_date("start_utc").alias("day"), epoch_seconds("start_utc").alias("s"),
+            .select("skill", F.to_date("start_utc").alias("day"), clock_seconds("start_utc").alias("s"),
                     length_or_null().alias("len"))
             .where(F.col("len").isNotNull()))
     busy = base.where(F.col("len") > 0)
@@ -99,7 +93,7 @@ def chat_survey_response_rates(spark: SparkSession, tables: str) -> DataFrame:
 def visits(chats: DataFrame) -> DataFrame:
     """Chats with a known visitor and start, and the columns that sequences of them need."""
     return (chats.where(F.col("visitor_id").isNotNull() & F.col("start_utc").isNotNull())
-            .withColumn("s", epoch_seconds("start_utc")).withColumn("bucket", month_start("start_utc")))
+            .withColumn("s", clock_seconds("start_utc")).withColumn("bucket", month_start("start_utc")))
 
 
 def visitor_rows(spark: SparkSession, tables: str) -> DataFrame:

@@ -140,7 +140,7 @@ def run_chat_ingest(spark: SparkSession, raw: DataFrame, out_path: str, layout:
     The cleaned rows are persisted first: the global sort samples its input, which would otherwise
     parse the exports twice.
     """
-    cleaned = clean_exports(raw, layout).persist(StorageLevel.MEMORY_AND_DISK)
+    cleaned = clean_exports(raw, layout).select("source_file", *INGEST_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         write_delimited(cleaned.select(*INGEST_COLUMNS).orderBy(F.col("start_utc").asc_nulls_last()), out_path, sep="\t")
         profile = (cleaned.select("source_file", "start_utc").rollup("source_file")
@@ -244,8 +244,9 @@ def latest_copies(cleaned: DataFrame) -> DataFrame:
     on the map side. A row without an engagement id stands for itself; only repeats of that very row collapse.
     """
     rest = [c for c in cleaned.columns if c not in ("engagement_id", "source_file", "row_no")]
-    own = F.when(F.col("engagement_id").isNull(), F.struct("source_file", "row_no"))
-    return (cleaned.groupBy("engagement_id", own.alias("_own")).agg(F.max(F.struct("source_file", "row_no", *rest)).alias("_b"))
+    none = F.col("engagement_id").isNull()
+    own = [F.when(none, F.col(c)).alias(f"_{c}") for c in ("source_file", "row_no")]
+    return (cleaned.groupBy("engagement_id", *own).agg(F.max(F.struct("source_file", "row_no", *rest)).alias("_b"))
             .select("engagement_id", "_b.*"))
 
 

@@ -95,8 +95,15 @@ def email_sla_daily(spark: SparkSession, tables: str) -> DataFrame:
     return email_daily(Tables(spark, tables))
 
 
-def email_routes(offices: DataFrame, daily: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """(lca, member_number, name, route_number, route): which (name, number) groups feed each office.
+def location_routes(locations: DataFrame) -> DataFrame:
+    """(name, member_number): every location's name with the number of its parent, as tasks reach them."""
+    parents = locations.select(F.col("id").alias("_parent_id"), "member_number")
+    return (locations.select("name", "office_group_id").join(parents, F.col("office_group_id") == F.col("_parent_id"), "left")
+            .select("name", "member_number"))
+
+
+def email_routes(offices: DataFrame, groups: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """(lca, member_number, name, route_number, route): which of the groups (name, member_number) feed each office.
 
     Offices with a '-' in their number are routed by a team name contained in the assignee's
     location name (only the configured teams); all others by exact equality with a number part.
@@ -105,7 +112,7 @@ def email_routes(offices: DataFrame, daily: DataFrame, rules: Rules = DEFAULT_RU
     teams = (keys.where(F.col("member_number").contains("-"))
              .withColumn("_team", map_lookup(F.col("member_number"), rules.email_team_names))
              .where(F.col("_team").isNotNull()))
-    pairs = daily.select("name", F.col("member_number").alias("route_number")).distinct()
+    pairs = groups.select("name", F.col("member_number").alias("route_number")).distinct()
     by_name = (pairs.where(F.col("name").isNotNull())
                .join(broadcast_if_small(teams, bound=offices), F.col("name").contains(F.col("_team")))
                .select("lca", "member_number", "name", "route_number", F.lit("name").alias("route")))
@@ -116,9 +123,9 @@ def email_routes(offices: DataFrame, daily: DataFrame, rules: Rules = DEFAULT_RU
     return by_name.unionByName(by_number)
 
 
-def email_sums(offices: DataFrame, daily: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def email_sums(offices: DataFrame, daily: DataFrame, locations: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per closed_date and distinct office: emails and the two service-level sums over routed groups."""
-    routes = email_routes(offices, daily, rules)
+    routes = email_routes(offices, location_routes(locations), rules)
     d = daily.withColumnRenamed("member_number", "route_number")
     joined = d.join(routes, d["route_number"].eqNullSafe(routes["route_number"])
                     & d["name"].eqNullSafe(routes["name"]))
@@ -130,7 +137,7 @@ def email_sums(offices: DataFrame, daily: DataFrame, rules: Rules = DEFAULT_RULE
 
 def email_metrics_by_office(spark: SparkSession, tables: str) -> DataFrame:
     t = Tables(spark, tables)
-    return per_office_row(email_sums(t.offices, email_daily(t)), t.offices).select(
+    return per_office_row(email_sums(t.offices, email_daily(t), t.locations), t.offices).select(
         "closed_date", "lca", "member_number", "no_of_emails", "responded_in_four_days", "responded_in_two_days")
 
 

@@ -46,7 +46,7 @@ def joint_keyed(spark: SparkSession, t: Tables, rules: Rules = DEFAULT_RULES, st
     offices = t.offices
     prime_counts(offices, t.office_history, t.locations, t.task_lists)
     phone = phone_buckets(offices, t.phone_daily, rules, start, end)
-    email = (email_sums(offices, email_daily(t, rules), rules)
+    email = (email_sums(offices, email_daily(t, rules), t.locations, rules)
              .where(F.col("closed_date").between(F.lit(start), F.lit(end)))
              .withColumnRenamed("closed_date", "answered_date"))
     chat = chat_sums(offices, t.chat_daily, "", start, end).select(

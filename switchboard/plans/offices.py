@@ -67,7 +67,7 @@ def dump_offices(spark: SparkSession, offices: DataFrame, path: str) -> DataFram
     """Write the dimension as CSV with a header and NULL for missing values; return the file read back as text."""
     export_table(offices.select(*SCHEMAS["offices"].fieldNames()), path)
     text = T.StructType([T.StructField(n, T.StringType(), True) for n in SCHEMAS["offices"].fieldNames()])
-    return read_delimited(spark, path, text, sep=",")
+    return read_delimited(spark, path, text, sep=",").fillna("")  # nulls are written as NULL, so what is empty was empty
 
 
 def office_dimension_dump(spark: SparkSession, tables: str, path: str | None = None) -> DataFrame:

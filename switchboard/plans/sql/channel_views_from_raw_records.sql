@@ -1,10 +1,5 @@
--- Daily chat view rebuilt from deduplicated chat records: per start date and handling office.
-SELECT CAST(start_utc AS DATE) AS chat_date, agent_group AS lca, COUNT(*) AS chats,
-    COUNT(*) FILTER (WHERE exit_overall_rating <> '') AS post_chat_surveys,
-    COUNT(*) FILTER (WHERE exit_overall_rating = 'Very good') AS csat_very_good,
-    COUNT(*) FILTER (WHERE exit_overall_rating = 'Fairly good') AS csat_fairly_good,
-    COUNT(*) FILTER (WHERE exit_overall_rating = 'Neither good nor poor') AS csat_neither_good_nor_poor,
-    COUNT(*) FILTER (WHERE exit_overall_rating = 'Fairly poor') AS csat_fairly_poor,
-    COUNT(*) FILTER (WHERE exit_overall_rating = 'Very poor') AS csat_very_poor,
-    COUNT(*) FILTER (WHERE exit_overall_rating IN ('Very good', 'Fairly good')) AS csat_satisfied
-FROM (@_latest_copies) WHERE start_utc IS NOT NULL GROUP BY 1, 2
+-- Contacts per channel, day and office, from deduplicated chats and single calls.
+SELECT 'chat' AS channel, CAST(start_utc AS DATE) AS day, agent_group AS office, COUNT(*) AS contacts
+FROM (@_latest_copies) WHERE start_utc IS NOT NULL GROUP BY 2, 3
+UNION ALL
+SELECT 'phone', CAST(started_at AS DATE), member_number, COUNT(DISTINCT call_id) FROM phone_calls GROUP BY 2, 3

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import bisect
 import datetime as dt
 import sys
 from collections.abc import Sequence
@@ -88,12 +89,14 @@ def stretches(values: Sequence[float], least: int = LEAST_WEEKS, cost: float = S
         return [0]
     fine = cost * max(1.0, float(np.median(np.abs(np.diff(x)))))
     best: list[tuple[float, int, int]] = [(np.inf, 0, 0)] * n + [(0.0, 0, n)]  # from each start on: cost, stretches, the next start
+    values = x.tolist()
     for i in range(n - least, -1, -1):
-        options = []
+        options, own = [], sorted(values[i : i + least - 1])
         for j in range(i + least, n + 1):
+            bisect.insort(own, values[j - 1])
             if best[j][0] < np.inf:
-                own = x[i:j]
-                options.append((float(np.abs(own - np.median(own)).sum()) + best[j][0] + (fine if j < n else 0), best[j][1] + 1, j))
+                away = sum(own[(len(own) + 1) // 2 :]) - sum(own[: len(own) // 2])  # the distances to the median, in total
+                options.append((away + best[j][0] + (fine if j < n else 0), best[j][1] + 1, j))
         best[i] = min(options)
     starts = [0]
     while (after := best[starts[-1]][2]) < n:

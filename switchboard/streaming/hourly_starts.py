@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from ..functions.dates import try_parse_timestamp
+from ..functions.dates import clock_seconds, try_parse_timestamp
 from ..functions.text import null_if_missing
 from .sources import stream_table
 
@@ -55,11 +55,10 @@ def best_copy_deltas(key: tuple, batches: Iterator[pd.DataFrame], state: GroupSt
 def hour_starts(rows: DataFrame) -> DataFrame:
     """Export rows with a usable engagement and start: (engagement_id, source_file, row_no, skill, hour)."""
     start = try_parse_timestamp(null_if_missing("start_utc"))
-    hour = F.date_trunc("hour", start).cast("timestamp_ntz")
-    epoch = F.to_timestamp_ntz(F.lit("1970-01-01 00:00:00"))
+    seconds = clock_seconds(start)
     return (rows.select(null_if_missing("engagement_id").alias("engagement_id"), "source_file", "row_no",
                         null_if_missing("skill").alias("skill"),
-                        F.timestamp_diff("SECOND", epoch, hour).alias("hour"))
+                        (seconds - seconds % 3600).alias("hour"))
             .where(F.col("engagement_id").isNotNull() & F.col("hour").isNotNull()))
 
 

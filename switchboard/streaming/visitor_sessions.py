@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ..functions.dates import clock_seconds, parse_timestamp
 from ..functions.text import null_if_missing
-from ..functions.dates import parse_timestamp
-from ..plans.chat_analytics import contact_sessions, epoch_seconds, visits
+from ..plans.chat_analytics import contact_sessions, visits
 from .sources import stream_table
 
 LATEST_SECONDS = 7 * 86400
@@ -50,7 +50,7 @@ def _add(sink: str):
             files = counted.groupBy(F.col("source_file").alias("file")).agg(F.max("start_utc").alias("latest")).crossJoin(F.broadcast(before))
             earlier = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
             files = files.select("file", F.greatest("before", F.max("latest").over(earlier)).alias("before"))
-            late = F.coalesce(epoch_seconds("before") - epoch_seconds("start_utc") > LATEST_SECONDS, F.lit(False))
+            late = F.coalesce(clock_seconds("before") - clock_seconds("start_utc") > LATEST_SECONDS, F.lit(False))
             (counted.join(files, F.col("source_file") == F.col("file"))
              .select("source_file", "row_no", "engagement_id", "visitor_id", "skill", "start_utc", late.alias("late"))
              .write.mode("overwrite").parquet(f"{sink}/visits/batch={batch_id}"))

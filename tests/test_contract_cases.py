@@ -6,10 +6,15 @@ import datetime as dt
 
 import pytest
 
-from switchboard.functions.dates import parse_timestamp, try_parse_timestamp
+from switchboard.functions.dates import clock_seconds, parse_timestamp, try_parse_timestamp
+from switchboard.plans.calls import phone_view_from_call_records
 from switchboard.plans.chat_analytics import length_or_null
 from switchboard.plans.groups import office_history_overlaps
+from switchboard.plans.offices import office_dimension_dump
+from switchboard.plans.phone import phone_headline_by_office
 from switchboard.sources.exports import read_exports
+from switchboard.sources.tables import CHAT_EXPORT, Tables, table_path
+from switchboard.streaming.hourly_starts import hour_starts
 
 from .helpers import rows, write_tables
 
@@ -63,3 +68,35 @@ def test_interval_that_ends_before_it_starts_overlaps_nothing(spark, scratch):
                ("1", "Oak", "C", D(2024, 1, 31), D(2024, 2, 9))]
     got = rows(office_history_overlaps(spark, write_tables(spark, scratch, office_history=history)), "first_group", "second_group", "overlap_days")
     assert got == [("A", "C", 1)]
+
+
+@pytest.mark.parametrize("zone", ["UTC", "Europe/London"])
+def test_clock_times_ignore_the_session_zone(spark, zone):
+    """01:30 on the last Sunday of March does not exist in London, and 1970 was an hour ahead of UTC there."""
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        row = {f: None for f in CHAT_EXPORT.fieldNames()} | {"source_file": "a", "row_no": 1, "engagement_id": "1", "start_utc": "2024-03-31 01:30:05", "answers": []}
+        got = hour_starts(spark.createDataFrame([row], CHAT_EXPORT)).first().hour
+        assert got == (dt.datetime(2024, 3, 31, 1) - dt.datetime(1970, 1, 1)).total_seconds()
+        frame = spark.sql("SELECT TIMESTAMP_NTZ'2040-07-01 00:00:01' AS t")
+        assert frame.select(clock_seconds("t")).first()[0] == (dt.datetime(2040, 7, 1, 0, 0, 1) - dt.datetime(1970, 1, 1)).total_seconds()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_dumped_empty_text_stays_empty(spark, scratch):
+    tables = write_tables(spark, f"{scratch}/in", offices=[("", " Oak ", "1", None)])
+    assert rows(office_dimension_dump(spark, tables, f"{scratch}/out")) == [("", " Oak ", "1", "NULL")]
+
+
+def test_office_report_on_the_view_built_from_calls(spark, scratch):
+    """Two copies of one call and one call of a specialist line, which the report leaves out."""
+    at = dt.datetime(2024, 3, 4, 9)
+    calls = [(1, at, 40, "Inbound", "L", "1"), (1, at, 40, "Inbound", "L", "1"), (2, at, 40, "inbound", "Private Tenancy Line", "1")]
+    tables = write_tables(spark, f"{scratch}/in", offices=[("x", "Oak", "1", "")], phone_calls=calls)
+    view = phone_view_from_call_records(spark, tables, f"{scratch}/views")
+    assert view.count() == 2
+    Tables(spark, tables).offices.write.parquet(table_path(f"{scratch}/views", "offices"))
+    got = rows(phone_headline_by_office(spark, f"{scratch}/views"))
+    assert got == [(D(2024, 3, 4), "Oak", "1", 1, 0)]

@@ -93,7 +93,7 @@ def test_email_routing_by_team_name_and_parent_number(spark, scratch):
     )
     from switchboard.sources.tables import Tables
     t = Tables(spark, folder)
-    got = rows(email.email_sums(t.offices, email.email_daily(t, rules), rules), "member_number", "no_of_emails")
+    got = rows(email.email_sums(t.offices, email.email_daily(t, rules), t.locations, rules), "member_number", "no_of_emails")
     assert got == [("01/0004", 2), ("01/0004-1", 2)]
 
 
