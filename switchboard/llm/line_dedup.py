@@ -8,57 +8,38 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from switchboard.llm.set_join import Maker, TokenSets, profile, similar_classes, token_sets
-from switchboard.llm.words import NOT_SPACE, mix, spans
+from switchboard.llm.set_join import TokenSets, profile, similar_classes, token_sets
+from switchboard.llm.words import NOT_SPACE, spans
 from switchboard.operators.storage import stored
 
 _LINES = 31  # bits of a line's number; the checksum of its text stands above
 
 
-def line_words(least: int, short: bool = False) -> Maker:
-    """A line's set: its distinct lower-cased words.
+def line_words(data: np.ndarray, offsets: np.ndarray) -> TokenSets:
+    """A line's set: its distinct lower-cased words. Lines without words have none."""
+    words = spans(data, offsets, NOT_SPACE)
+    text = words.texts()
+    breaks = np.flatnonzero(words.data == 10)
+    # Spans puts one byte between texts, so text i begins i bytes later there.
+    before = np.searchsorted(breaks, offsets[:-1] + np.arange(len(offsets) - 1))
+    line = np.searchsorted(breaks, words.starts) - before[text]
+    edge = np.ones(len(line), dtype=bool)
+    edge[1:] = (line[1:] != line[:-1]) | (text[1:] != text[:-1])
+    first = np.flatnonzero(edge)
+    sums = np.array([zlib.crc32(data[a:b]) for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist())], dtype=np.int64)
+    return token_sets(words.hashes(), np.cumsum(edge) - 1, text[first], (sums[text[first]] << _LINES) + line[first])
 
-    Lines of fewer than `least` words have none, or if `short`, their words with their places, so that only
-    lines of the same words in the same order have equal sets.
-    """
 
-    def make(data: np.ndarray, offsets: np.ndarray) -> TokenSets:
-        words = spans(data, offsets, NOT_SPACE)
-        text = words.texts()
-        breaks = np.flatnonzero(words.data == 10)
-        # Spans puts one byte between texts, so text i begins i bytes later there.
-        before = np.searchsorted(breaks, offsets[:-1] + np.arange(len(offsets) - 1))
-        line = np.searchsorted(breaks, words.starts) - before[text]
-        edge = np.ones(len(line), dtype=bool)
-        edge[1:] = (line[1:] != line[:-1]) | (text[1:] != text[:-1])
-        first = np.flatnonzero(edge)
-        counts = np.diff(np.append(first, len(line)))
-        long = counts >= least
-        hashes = words.hashes()
-        if short:
-            place = np.arange(1, len(line) + 1) - np.repeat(first, counts)
-            hashes = np.where(np.repeat(long, counts), hashes, mix(hashes + mix(place.astype(np.uint64))))
-            long[:] = True
-        kept = np.repeat(long, counts)
-        of = np.repeat(np.cumsum(long) - 1, counts)[kept]
-        first = first[long]
-        sums = np.array([zlib.crc32(data[a:b]) for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist())], dtype=np.int64)
-        return token_sets(hashes[kept], of, text[first], (sums[text[first]] << _LINES) + line[first])
-
-    return make
-
-
-def repeated_lines(docs: DataFrame, threshold: float = 0.8, least_words: int = 5) -> DataFrame:
+def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """Lines whose words match those of an earlier line with at least the Jaccard similarity `threshold`.
 
     ``docs`` has doc_id (an integer) and text; other columns are ignored. Lines stand in the order of doc_id
     and of their place in the text; a null doc_id comes first, and texts that share a doc_id follow each other
-    by checksum. Equal rows count as one document, so neither loses lines to the other. Lines of fewer than
-    `least_words` words match only lines of the same words in the same order; lines without words match none. Returns doc_id, line (from 0), text_crc32, the checksum of the
-    line's text, and copy, whether the earlier line has exactly the same set of words.
+    by checksum. Equal rows count as one document, so neither loses lines to the other. Lines without
+    words match none. Texts and lines may be of any length. Returns doc_id, line (from 0), text_crc32, the checksum of
+    the document's text, and copy, whether the earlier line has exactly the same set of words.
     """
-    make = line_words(least_words)
-    found, rarity = profile(docs, line_words(least_words, short=True))
+    found, rarity = profile(docs, line_words)
     classes = stored(found.groupBy("key").agg(F.min(F.struct("doc_id", "part")).alias("first")), "line-classes")
 
     def later(links: DataFrame) -> DataFrame:
@@ -67,7 +48,7 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8, least_words: int = 5
         ordered = links.join(one, "one").join(two, "two")
         return ordered.select(F.when(F.col("_one") < F.col("_two"), F.col("two")).otherwise(F.col("one")).alias("key")).distinct()
 
-    links = similar_classes(docs, make, threshold, classes.select("key", "first.doc_id"), rarity,
+    links = similar_classes(docs, line_words, threshold, classes.select("key", "first.doc_id"), rarity,
                             lambda links: later(links).withColumn("label", F.lit(0).cast("long")), ordered=True)
     settled = classes.join(later(links).withColumn("_near", F.lit(True)), "key", "left")
     return (found.join(settled, "key").withColumn("copy", F.struct("doc_id", "part") != F.col("first"))
@@ -75,12 +56,12 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8, least_words: int = 5
             .select("doc_id", F.expr(f"part & {(1 << _LINES) - 1}").alias("line"), F.shiftright("part", _LINES).alias("text_crc32"), "copy"))
 
 
-def without_repeated_lines(docs: DataFrame, threshold: float = 0.8, least_words: int = 5) -> DataFrame:
+def without_repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """The documents, all columns kept, without the lines that `repeated_lines` finds.
 
     A document that loses its last words this way is dropped; one that had none from the start stays as it is.
     """
-    gone = (repeated_lines(docs, threshold, least_words).groupBy("doc_id", "text_crc32")
+    gone = (repeated_lines(docs, threshold).groupBy("doc_id", "text_crc32")
             .agg(F.collect_set("line").alias("_gone")).withColumnsRenamed({"doc_id": "_id", "text_crc32": "_sum"}))
     rows = docs.join(gone, F.col("doc_id").cast("long").eqNullSafe(F.col("_id")) & (F.crc32("text") == F.col("_sum")), "left")
     lines = F.filter(F.split("text", "\n", -1), lambda _, i: ~F.array_contains("_gone", i.cast("long")))

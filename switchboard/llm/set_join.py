@@ -331,53 +331,66 @@ def chunks(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[dict[str,
 
 
 def members(docs: DataFrame, firsts: DataFrame, wanted: DataFrame, make: Maker) -> DataFrame:
-    """The tokens (key, tokens) of the wanted classes, made anew from the text that has each first.
+    """The tokens (hub, key, tokens) of the wanted classes, made anew from the text that has each first.
 
-    ``firsts`` has key and doc_id, ``wanted`` has key.
+    ``firsts`` has key and doc_id, ``wanted`` has hub and key: where to send the tokens of which class.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lists = batch.column("keys")
+            keys, hubs = batch.column("keys"), batch.column("hubs")
             for low, high, data, offsets in slices(batch.column("text")):
                 sets = make(data, offsets)
-                keys = sets.keys()
-                asked = lists.slice(low, high - low)
-                pair = np.stack([np.repeat(np.arange(high - low), np.asarray(asked.value_lengths())), np.asarray(asked.flatten())], axis=1)
-                chosen = np.flatnonzero(np.isin(mix(keys.view(np.uint64)) + sets.text.astype(np.uint64),
-                                                mix(pair[:, 1].astype(np.int64).view(np.uint64)) + pair[:, 0].astype(np.uint64)))
-                chosen = chosen[np.unique(keys[chosen], return_index=True)[1]]
+                asked = keys.slice(low, high - low)
+                key, hub = (np.asarray(x.flatten()) for x in (asked, hubs.slice(low, high - low)))
+                text = np.repeat(np.arange(high - low), np.asarray(asked.value_lengths())).astype(np.uint64)
+                known = mix(sets.keys().view(np.uint64)) + sets.text.astype(np.uint64)
+                order = np.argsort(known)
+                # Rows that share a doc_id may have different texts; only one that has a class can answer for it.
+                there = mix(key.astype(np.int64).view(np.uint64)) + text
+                at = np.searchsorted(known[order], there)
+                has = np.append(known[order], np.uint64(0))[at] == there
+                has[at == len(known)] = False
+                hub, key, found = hub[has], key[has], order[at[has]].tolist()
                 raw = sets.tokens.tobytes()
                 ends = (sets.begin * 8).tolist()
-                yield pa.RecordBatch.from_arrays([pa.array(keys[chosen]), pa.array([raw[ends[i] : ends[i + 1]] for i in chosen.tolist()], pa.binary())],
-                                                 names=["key", "tokens"])
+                yield pa.RecordBatch.from_arrays([pa.array(hub, pa.int64()), pa.array(key, pa.int64()), pa.array([raw[ends[i] : ends[i + 1]] for i in found], pa.binary())],
+                                                 names=["hub", "key", "tokens"])
 
-    lists = firsts.join(wanted, "key").groupBy("doc_id").agg(F.collect_list("key").alias("keys"))
+    lists = firsts.join(wanted, "key").groupBy("doc_id").agg(F.collect_list(F.struct("key", "hub")).alias("asked"))
     # Most documents have no wanted class. A list of hash buckets, of bounded length, keeps their texts in place.
-    lists = stored(lists.withColumnRenamed("doc_id", "_id"), "wanted-classes")
+    lists = stored(lists.select(F.col("doc_id").alias("_id"), F.col("asked.key").alias("keys"), F.col("asked.hub").alias("hubs")), "wanted-classes")
     near = F.broadcast(lists.select(F.pmod(F.xxhash64("_id"), F.lit(SKETCH)).alias("_bucket")).distinct())
     texts = (docs.select(F.col("doc_id").cast("long"), "text").join(near, F.pmod(F.xxhash64("doc_id"), F.lit(SKETCH)) == F.col("_bucket"), "left_semi")
              .join(lists, F.col("doc_id").eqNullSafe(F.col("_id"))))
-    return texts.select("text", "keys").mapInArrow(run, "key long, tokens binary")
+    return texts.select("text", "keys", "hubs").mapInArrow(run, "hub long, key long, tokens binary")
 
 
-def verified(pairs: DataFrame, tokens: DataFrame, threshold: float) -> DataFrame:
-    """The pairs (one, two) whose sets have at least the similarity; a comparison of whole sets."""
+def verified(pairs: DataFrame, docs: DataFrame, firsts: DataFrame, make: Maker, threshold: float) -> DataFrame:
+    """The pairs (one, two) whose sets have at least the similarity; a comparison of whole sets.
+
+    The second set of each pair travels to its first, which travels once.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hub, own = None, np.zeros(0, np.uint64)
         for batch in batches:
-            fits = []
-            for a, b in zip(batch.column("a"), batch.column("b")):
-                a, b = (np.frombuffer(x.as_buffer(), dtype=np.uint64) for x in (a, b))
-                both = np.concatenate([a, b])
-                both.sort()
-                common = int(np.count_nonzero(both[1:] == both[:-1]))
-                fits.append(common >= math.ceil(threshold * (len(both) - common) - _FLOOR))
-            yield batch.select(["one", "two"]).filter(pa.array(fits, pa.bool_()))
-
-    return (pairs.join(tokens.select(F.col("key").alias("one"), F.col("tokens").alias("a")), "one")
-            .join(tokens.select(F.col("key").alias("two"), F.col("tokens").alias("b")), "two")
-            .select("one", "two", "a", "b").mapInArrow(run, "one long, two long"))
+            out = []
+            for one, two, tokens in zip(batch.column("hub").to_pylist(), batch.column("key").to_pylist(), batch.column("tokens")):
+                other = np.frombuffer(tokens.as_buffer(), dtype=np.uint64)
+                if one == two:
+                    hub, own = one, other.copy()
+                elif one == hub:
+                    both = np.concatenate([own, other])
+                    both.sort()
+                    common = int(np.count_nonzero(both[1:] == both[:-1]))
+                    if common >= math.ceil(threshold * (len(both) - common) - _FLOOR):
+                        out.append((one, two))
+            yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in out], pa.int64()) for k in (0, 1)], names=["one", "two"])
+
+    wanted = pairs.select(F.col("one").alias("hub"), F.col("two").alias("key")).union(pairs.select("one", "one").distinct())
+    return (members(docs, firsts, wanted, make).repartition("hub").sortWithinPartitions("hub", F.col("hub") != F.col("key"))
+            .mapInArrow(run, "one long, two long").distinct())
 
 
 def similar_classes(docs: DataFrame, make: Maker, threshold: float, firsts: DataFrame, rarity: np.ndarray,
@@ -392,10 +405,20 @@ def similar_classes(docs: DataFrame, make: Maker, threshold: float, firsts: Data
     heads, partners, links = HEADS, PARTNERS, None
     while True:
         found = stored(compare(rows.repartition("token").sortWithinPartitions("token"), threshold, heads, partners, ordered), "set-pairs")
-        pairs = found.where("one IS NOT NULL").select("one", "two").distinct()
-        pairs = stored(pairs, "set-candidates")
-        wanted = pairs.select(F.col("one").alias("key")).union(pairs.select("two")).distinct()
-        more = stored(verified(pairs, members(docs, firsts, wanted, make), threshold), "set-links")
+        pairs = stored(found.where("one IS NOT NULL").select("one", "two").distinct(), "set-candidates")
+        if not ordered:
+            # One partner for each class joins nearly all that belong together; only what is still apart needs the rest.
+            some = F.min(F.struct(F.xxhash64("one", "two").alias("at"), "one")).alias("some")
+            few = stored(pairs.groupBy("two").agg(some).select("some.one", "two"), "set-candidates")
+            more = stored(verified(few, docs, firsts, make, threshold), "set-links")
+            links = more if links is None else links.union(more)
+            label = settle(links)
+            pairs = (pairs.join(few, ["one", "two"], "left_anti")
+                     .join(label.select(F.col("key").alias("one"), F.col("label").alias("_one")), "one", "left")
+                     .join(label.select(F.col("key").alias("two"), F.col("label").alias("_two")), "two", "left")
+                     .where(F.coalesce("_one", "one") != F.coalesce("_two", "two")).select("one", "two"))
+            pairs = stored(pairs, "set-candidates")
+        more = stored(verified(pairs, docs, firsts, make, threshold), "set-links")
         links = more if links is None else links.union(more)
         rest = found.where("token IS NOT NULL").select(*_NAMES)
         if rest.isEmpty():

@@ -42,10 +42,10 @@ def test_lines_equal_those_of_all_pairs(spark, monkeypatch, heads):
     monkeypatch.setattr(set_join, "HEADS", heads)
     monkeypatch.setattr(set_join, "PARTNERS", min(heads, 4))
     rng = random.Random(3)
-    pool = [prose(rng, rng.choice([2, 5, 9, 25, 60])) for _ in range(60)]
+    pool = [prose(rng, rng.choice([1, 2, 4, 5, 9, 25, 60])) for _ in range(60)]
     rows = [(i, "\n".join(changed(rng, rng.choice(pool), rng.choice([0, 0.05, 0.1, 0.2])) for _ in range(rng.randrange(6)))) for i in range(80)]
     rows += [(1000, None), (1001, ""), (1002, "\n\n\n"), (1003, pool[3] + "\n")]
-    lines = [(i, k, set(SPACE.findall(lower(x)))) for i, t in rows for k, x in enumerate((t or "").split("\n")) if len(SPACE.findall(x)) >= 5]
+    lines = [(i, k, set(SPACE.findall(lower(x)))) for i, t in rows for k, x in enumerate((t or "").split("\n")) if SPACE.findall(x)]
     want = {(i, k) for n, (i, k, s) in enumerate(lines) if any(10 * len(s & e) >= 8 * len(s | e) for _, _, e in lines[:n])}
     frame = spark.createDataFrame(rows, SCHEMA).repartition(4)
     assert {(r.doc_id, r.line) for r in repeated_lines(frame).collect()} == want

@@ -11,7 +11,7 @@ from switchboard.llm.set_join import SKETCH, prefix_rows
 def test_equal_lines_count_from_their_smallest_document_in_any_row_order():
     texts = [b"one line of five words", b"quite another line with words", b"one line of five words"]
     offsets = np.cumsum([0, *map(len, texts)]).astype(np.int64)
-    sets = line_words(5)(np.frombuffer(b"".join(texts), np.uint8), offsets)
+    sets = line_words(np.frombuffer(b"".join(texts), np.uint8), offsets)
     found = prefix_rows(sets, np.array([9, 5, 2]), np.zeros(SKETCH, np.uint8), 0.8)
     keys = sets.keys()
     assert dict(zip(found["key"].tolist(), found["doc"].tolist())) == {int(keys[0]): 2, int(keys[1]): 5}
