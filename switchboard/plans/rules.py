@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, field
+import json
+from dataclasses import dataclass, field, fields, replace
 
 
 @dataclass(frozen=True)
@@ -38,3 +39,11 @@ class Rules:
 
 
 DEFAULT_RULES = Rules()
+
+
+def read_rules(text: str, base: Rules = DEFAULT_RULES) -> Rules:
+    """Rules from a JSON object with some of their fields; dates as 'yyyy-MM-dd'. Unknown fields are errors."""
+    given = json.loads(text)
+    kinds = {f.name: type(getattr(base, f.name)) for f in fields(base)}
+    convert = {dt.date: dt.date.fromisoformat, tuple: tuple}
+    return replace(base, **{k: convert.get(kinds.get(k), lambda v: v)(v) for k, v in given.items()})
