@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -9,85 +10,107 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from switchboard.llm.licence_texts import Notice, common_notices
 from switchboard.llm.set_join import sorted_within
-from switchboard.llm.words import ALPHANUMERIC, slices, spans
+from switchboard.llm.words import ALPHANUMERIC, Spans, slices, spans
 from switchboard.operators.storage import stored
 
-#: Short notices by which files name their licence; one licence may have several.
-NOTICES = [
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance with the License"),
-    ("MIT", "Released under the MIT License"),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3"),
-    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License"),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
-]
+_PASSAGES = 1024
+_BLANK = re.compile(rb"\n(?=[ \t\r]*\n)")
 
 
 class Notices:
     """TF-IDF vectors of the notices; a word that no notice has is as rare as the rarest."""
 
-    def __init__(self, notices: list[tuple[str, str]]):
-        self.names = [name for name, _ in notices]
-        raw = [text.encode() for _, text in notices]
-        found = spans(np.frombuffer(b"".join(raw), np.uint8), np.cumsum([0, *map(len, raw)]).astype(np.int64), ALPHANUMERIC)
-        self.words, place = np.unique(found.hashes() >> np.uint64(16), return_inverse=True)
-        counts = np.zeros((len(raw), len(self.words)))
-        np.add.at(counts, (found.texts(), place), 1)
-        self.weights = np.append(np.log((1 + len(raw)) / (1 + (counts > 0).sum(axis=0))) + 1, np.log((1 + len(raw)) / 2) + 1)
-        self.vectors = counts * self.weights[:-1]
+    def __init__(self, notices: list[Notice]):
+        self.names = [n.licence for n in notices]
+        found = _words([n.text for n in notices])
+        needs, lacks = (_words([" ".join(sorted(x)) for x in sets]) for sets in ([n.needs for n in notices], [n.lacks for n in notices]))
+        self.words = np.unique(np.concatenate([x.hashes() >> np.uint64(16) for x in (found, needs, lacks)]))
+        counts, self.needs, self.lacks = (self._table(x) for x in (found, needs, lacks))
+        rarity = np.log((1 + len(notices)) / (1 + (counts > 0).sum(axis=0))) + 1
+        self.weights = np.append(rarity, np.log((1 + len(notices)) / 2) + 1)
+        self.vectors = _damped(counts) * rarity
         self.vectors /= np.linalg.norm(self.vectors, axis=1, keepdims=True)
 
-    def best(self, words: np.ndarray, of: np.ndarray, lines: int, least: float) -> tuple[np.ndarray, np.ndarray]:
-        """The nearest notice of each line and its cosine, or 0 where no notice reaches `least`."""
-        tokens = sorted_within(words >> np.uint64(16), of, lines)
+    def _table(self, found: Spans) -> np.ndarray:
+        counts = np.zeros((len(self.names), len(self.words)))
+        np.add.at(counts, (found.texts(), np.searchsorted(self.words, found.hashes() >> np.uint64(16))), 1)
+        return counts
+
+    def best(self, words: np.ndarray, of: np.ndarray, passages: int, least: float) -> tuple[np.ndarray, np.ndarray]:
+        """The nearest notice of each passage and its cosine, or 0 where no notice reaches `least`."""
+        tokens = sorted_within(words >> np.uint64(16), of, passages)
         begin = np.flatnonzero(np.append(True, (tokens[1:] != tokens[:-1]) | (of[1:] != of[:-1]))[: len(tokens)])
         counts, tokens, of = np.diff(np.append(begin, len(tokens))), tokens[begin], of[begin]
         spot = np.searchsorted(self.words, tokens)
-        spot = np.where(np.append(self.words, 0)[spot] == tokens, spot, len(self.words))
-        weight = counts * self.weights[spot]
+        spot = np.where(np.append(self.words, np.uint64(0))[spot] == tokens, spot, len(self.words))
+        weight = _damped(counts) * self.weights[spot]
         here = spot < len(self.words)
-        size = np.bincount(of, weight**2, lines)
-        # The cosine is at most the part of the line's length that words of notices make up.
-        near = np.bincount(of, weight**2 * here, lines) >= least**2 * np.maximum(size, 1e-9)
+        size = np.bincount(of, weight**2, passages)
+        # The cosine is at most the part of the passage's length that words of notices make up.
+        near = np.bincount(of, weight**2 * here, passages) >= least**2 * np.maximum(size, 1e-9)
         chosen = np.flatnonzero(here & near[of])
         rows, turn = np.unique(of[chosen], return_inverse=True)
-        dots = np.zeros((len(rows), len(self.names)))
-        np.add.at(dots, turn, self.vectors.T[spot[chosen]] * weight[chosen, None])
-        cosine = np.zeros(lines)
-        which = np.zeros(lines, dtype=np.int64)
-        if len(rows):
-            dots /= np.sqrt(size[rows])[:, None]
-            which[rows], cosine[rows] = dots.argmax(axis=1), dots.max(axis=1)
+        which, cosine = np.zeros(passages, dtype=np.int64), np.zeros(passages)
+        for low in range(0, len(rows), _PASSAGES):
+            a, b = np.searchsorted(turn, [low, low + _PASSAGES])
+            own = np.zeros((min(_PASSAGES, len(rows) - low), len(self.words)))
+            own[turn[a:b] - low, spot[chosen[a:b]]] = weight[chosen[a:b]]
+            dots = own @ self.vectors.T / np.sqrt(size[rows[low : low + _PASSAGES]])[:, None]
+            some = np.flatnonzero(dots.max(axis=1) >= least)
+            has, dots = (own[some] > 0).astype(float), dots[some]
+            dots[(has @ self.needs.T < (self.needs > 0).sum(axis=1)) | (has @ self.lacks.T > 0)] = 0
+            which[rows[low + some]], cosine[rows[low + some]] = dots.argmax(axis=1), dots.max(axis=1)
         return which, np.where(cosine >= least, cosine, 0)
 
 
-def noticed(files: DataFrame, notices: list[tuple[str, str]] = NOTICES, least: float = 0.6) -> DataFrame:
-    """path, and of each file's line that is nearest to a notice, the licence and the cosine.
+def _words(texts: list[str]) -> Spans:
+    raw = [text.encode() for text in texts]
+    return spans(np.frombuffer(b"".join(raw), np.uint8), np.cumsum([0, *map(len, raw)]).astype(np.int64), ALPHANUMERIC)
+
+
+def _damped(counts: np.ndarray) -> np.ndarray:
+    return np.where(counts > 0, 1 + np.log(np.maximum(counts, 1)), 0)
 
-    ``files`` has path and text. Without such a line, or with a null text, licence is null and cosine 0.
+
+def passages(found: Spans) -> Iterator[np.ndarray]:
+    """For each word, whether a new passage begins there: for texts, blocks, paragraphs and lines in turn.
+
+    Blank lines part blocks; lines without words, such as a lone comment sign, part paragraphs.
+    """
+    text = found.texts()
+    line = np.cumsum(found.data == 10)[found.starts]
+    blank = np.searchsorted([m.start() for m in _BLANK.finditer(found.data.tobytes())], found.starts)
+    new = np.append(True, text[1:] != text[:-1])[: len(text)]
+    yield new
+    for apart, step in ((blank, 1), (line, 2), (line, 1)):
+        yield new | np.append(True, apart[1:] >= apart[:-1] + step)[: len(text)]
+
+
+def noticed(files: DataFrame, notices: list[Notice] | None = None, least: float = 0.6) -> DataFrame:
+    """path, and of each file's passage that is nearest to a notice, the licence and the cosine.
+
+    ``files`` has path and text. The whole text, its blocks, paragraphs and lines are all compared, whatever their
+    length. A passage must also have the words that tell a licence's version and variant; one that names a licence
+    without its version has none. Without such a passage, or with a null text, licence is null and cosine 0. Of equal
+    cosines the wider and then the earlier passage counts.
     """
-    known = Notices(notices)
+    known = Notices(notices or common_notices())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for low, high, data, offsets in slices(batch.column("text")):
                 found = spans(data, offsets, ALPHANUMERIC)
-                text = found.texts()
-                line = np.cumsum(found.data == 10)[found.starts] + text
-                edge = np.append(True, line[1:] != line[:-1])[: len(line)]
-                which, cosine = known.best(found.hashes(), np.cumsum(edge) - 1, int(edge.sum()), least)
-                of = text[edge]
-                order = np.lexsort((-cosine, of))
-                first = order[np.append(True, of[order][1:] != of[order][:-1])[: len(order)]]
+                text, hashes = found.texts(), found.hashes()
                 names, best = [None] * (high - low), np.zeros(high - low)
-                for k in first[cosine[first] > 0].tolist():
-                    names[of[k]], best[of[k]] = known.names[which[k]], cosine[k]
+                for new in passages(found):
+                    which, cosine = known.best(hashes, np.cumsum(new) - 1, int(new.sum()), least)
+                    of = text[new]
+                    hits = np.flatnonzero(cosine)
+                    for k in hits[np.lexsort((-cosine[hits], of[hits]))].tolist():
+                        if cosine[k] > best[of[k]] + 1e-9:
+                            names[of[k]], best[of[k]] = known.names[which[k]], cosine[k]
                 yield pa.RecordBatch.from_arrays([batch.column("path").slice(low, high - low), pa.array(names, pa.string()), pa.array(best)], names=["path", "licence", "cosine"])
 
     return files.select("path", "text").mapInArrow(run, "path string, licence string, cosine double")
@@ -99,7 +122,7 @@ def folders(path: str) -> F.Column:
     return F.transform(F.sequence(F.lit(0), F.size(parts) - 1), lambda k: F.struct(F.array_join(F.slice(parts, F.lit(1), k), "/").alias("folder"), k.alias("depth")))
 
 
-def licensed(files: DataFrame, licence_file: str = r"(?i)(^|/)(licen[sc]e|copying)[^/]*$", notices: list[tuple[str, str]] = NOTICES, least: float = 0.6) -> DataFrame:
+def licensed(files: DataFrame, licence_file: str = r"(?i)(^|/)(licen[sc]e|copying)[^/]*$", notices: list[Notice] | None = None, least: float = 0.6) -> DataFrame:
     """The licence of each file: its own, or that of the nearest folder above it with a licence file.
 
     ``files`` has path, parted by '/', and text. Where a folder has several licence files, the one nearest to
