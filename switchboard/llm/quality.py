@@ -117,8 +117,10 @@ def scored(docs: DataFrame, labels: DataFrame, host: Column, path: Column, label
     ``docs`` has doc_id and text. Sites form a tree: a path (say a folder) lies on a host. The expected share of
     bad documents of each host is drawn to that of the corpus, and that of each path to its host's, the more so
     the fewer documents it has and the less sites differ from each other. The odds of a document are those of
-    its text, moved by the odds of its path against the corpus. Null hosts and paths are sites of their own; a
-    null or empty text is scored like any other. Returns row, host, path, text_bad, site_bad and bad.
+    its text, moved by the odds of its path against the corpus. A document is left out of the sums of its own site,
+    so one that stands alone is judged by its text. Null hosts and paths are sites of their own; a null or empty
+    text is scored like any other, texts of any length are read whole, and repeated rows count each.
+    Returns row, host, path, text_bad, site_bad and bad.
     """
     evidence, weights, base = trained(docs, labels, labelled)
     shared = docs.sparkSession.sparkContext.broadcast((evidence, weights))
@@ -141,15 +143,19 @@ def scored(docs: DataFrame, labels: DataFrame, host: Column, path: Column, label
     paths = texts().groupBy("host", "path").agg(F.count(F.lit(1)).alias("n"), F.sum("text_bad").alias("bad")).checkpoint()
     hosts = paths.groupBy("host").agg(F.sum("n").alias("host_n"), F.sum("bad").alias("host_bad"))
     overall, strength = prior(hosts.select(F.col("host_n").alias("n"), F.col("host_bad").alias("bad")))
-    hosts = hosts.select(F.col("host").alias("_host"), ((F.col("host_bad") + strength * overall) / (F.col("host_n") + strength)).alias("host_share"))
-    _, strength = prior(paths.select("n", "bad"))
-    sites = paths.join(hosts, F.col("host").eqNullSafe(F.col("_host"))).select(
-        "_host", F.col("path").alias("_path"), ((F.col("bad") + strength * F.col("host_share")) / (F.col("n") + strength)).alias("site_bad"))
+    _, within = prior(paths.select("n", "bad"))
+    sites = paths.join(hosts.withColumnRenamed("host", "_host"), F.col("host").eqNullSafe(F.col("_host"))).select(
+        "_host", F.col("path").alias("_path"), "n", F.col("bad").alias("path_bad"), "host_n", "host_bad")
+
+    def others(total: str, count: str, share: Column | float, weight: float) -> Column:
+        """The expected share of bad ones among a site's other documents."""
+        return (F.greatest(F.col(total) - F.col("text_bad"), F.lit(0.0)) + share * weight) / (F.col(count) - 1 + weight)
 
     def odds(share) -> Column:
         return F.log(share / (1 - share))
 
-    rows = texts(*(kept or docs.columns)).join(sites, F.col("host").eqNullSafe(F.col("_host")) & F.col("path").eqNullSafe(F.col("_path")))
+    rows = (texts(*(kept or docs.columns)).join(sites, F.col("host").eqNullSafe(F.col("_host")) & F.col("path").eqNullSafe(F.col("_path")))
+            .withColumn("site_bad", others("path_bad", "n", others("host_bad", "host_n", overall, strength), within)))
     moved = odds(F.col("text_bad")) + odds(F.col("site_bad")) - odds(F.lit(min(max(overall, 1e-6), 1 - 1e-6)))
     return rows.select("row", "host", "path", "text_bad", "site_bad", (1 / (1 + F.exp(-moved))).alias("bad"))
 
