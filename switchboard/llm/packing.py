@@ -69,9 +69,9 @@ def curve_keys(words: np.ndarray, first: np.ndarray) -> np.ndarray:
 
 
 class WordTokens:
-    """Token ids of words by a tokenizer that parts words at white space, each word encoded once.
+    """Token ids of words by a tokenizer that parts words at white space and lower-cases them, each word encoded once.
 
-    Known words are kept between batches of a Python worker, up to a fixed number of them.
+    Special tokens in a text are found as written, so only texts that may have one keep their capitals. Known words are kept between batches of a Python worker, up to a fixed number of them.
     """
 
     def __init__(self, path: str):
@@ -79,7 +79,7 @@ class WordTokens:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.special = [t.content.encode().lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.clear()
 
     def clear(self) -> None:
@@ -90,13 +90,18 @@ class WordTokens:
         """Ids of all texts in a row, with `end` after each; where each text begins; and the texts' curve keys."""
         found = spans(data, offsets, NOT_SPACE)
         hashes = found.hashes()
+        places = curve_keys(hashes, found.first)
+        raw = found.data.tobytes()
+        if any(token in raw for token in self.special):
+            found = spans(data, offsets, NOT_SPACE, lower=False)
+            hashes, raw = found.hashes(), found.data.tobytes()
         distinct, at, turn = np.unique(hashes, return_index=True, return_inverse=True)
         if len(self.words) > _MOST_KNOWN:
             self.clear()
         spot = np.searchsorted(self.words, distinct)
         missing = np.flatnonzero(np.append(self.words, np.uint64(0))[spot] != distinct)
         if len(missing):
-            raw, place = found.data.tobytes(), at[missing]
+            place = at[missing]
             texts = [raw[a:b].decode() for a, b in zip(found.starts[place].tolist(), found.ends[place].tolist())]
             new = [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
             sizes = np.array([len(x) for x in new], dtype=np.int64)
@@ -114,7 +119,7 @@ class WordTokens:
         marks = np.ones(len(ids), dtype=bool)
         marks[first[1:] - 1] = False
         ids[marks] = self.ids[source]
-        return ids, first, curve_keys(hashes, found.first)
+        return ids, first, places
 
 
 def tokenizer(path: str) -> WordTokens:

@@ -20,10 +20,10 @@ def test_neighbours_on_the_curve_touch():
 
 
 def test_pieces_hold_each_document_once(spark):
-    rows = documents() + [(9000, "Ça va? <|endoftext|> it's 42 ΟΔΟΣ é \U0001f600"), (3, "a second text under this number")]
+    rows = documents() + [(9000, "Ça va? <|endoftext|> it's 42 ΟΔΟΣ é \U0001f600"), (3, "a second text under this number"),
+                          (9001, "a <|endoftext|> b<|startoftext|>C <|ENDOFTEXT|> <|EndOfText|>D")]
     got = packed(spark.createDataFrame(rows, "doc_id long, text string").repartition(4), tokenizer_file(), length=256).collect()
     plain = Tokenizer.from_file(tokenizer_file())
-    plain.encode_special_tokens = True
     want = sorted((i, plain.encode(t or "", add_special_tokens=False).ids + [1]) for i, t in rows)
     docs, sequences = defaultdict(list), defaultdict(list)
     for r in got:
