@@ -11,6 +11,7 @@ import json
 from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,8 @@ from pyspark.sql import functions as F
 from switchboard.llm.packing import tokenizer_file
 from switchboard.llm.words import NOT_SPACE, slices, spans
 
+_LONG_WORD = 1024  # bytes
+
 
 def byte_characters() -> dict[str, int]:
     """The character that stands for each byte in the vocabularies of byte-level tokenizers.
@@ -48,7 +51,36 @@ class Automaton:
     rest: np.ndarray  # pieces to the end, if the word ends here
 
     def counts(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """Pieces of each word, all words read side by side."""
+        """Pieces of each word: short words are read side by side, the few very long ones one after another."""
+        long = ends - starts > _LONG_WORD
+        out = np.empty(len(starts), dtype=np.int64)
+        out[~long] = self._side_by_side(data, starts[~long], ends[~long])
+        out[long] = [self._alone(data[a:b].tobytes()) for a, b in zip(starts[long].tolist(), ends[long].tolist())]
+        return out
+
+    def _alone(self, word: bytes) -> int:
+        step, fail, popped = self._steps, self._links, self._popped
+        node, total = step[32], 0
+        for byte in word:
+            while (to := step.get(node << 8 | byte)) is None:
+                total += popped[node]
+                node = fail[node]
+            node = to
+        return total + int(self.rest[node])
+
+    @cached_property
+    def _steps(self) -> dict[int, int]:
+        return dict(zip(self.edges.tolist(), self.targets.tolist()))
+
+    @cached_property
+    def _links(self) -> list[int]:
+        return self.fail.tolist()
+
+    @cached_property
+    def _popped(self) -> list[int]:
+        return self.popped.tolist()
+
+    def _side_by_side(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         order = np.argsort(starts - ends, kind="stable")  # the longest first, so that those still read stay in front
         starts, lengths = starts[order], (ends - starts)[order]
         node, total = np.full(len(starts), self._step(0, 32)), np.zeros(len(starts), dtype=np.int64)
@@ -107,7 +139,7 @@ def token_counts(docs: DataFrame, pieces: list[bytes]) -> DataFrame:
     """doc_id, n_words and n_tokens of each document; a word starts with the blank before it.
 
     ``docs`` has doc_id and text; other columns are ignored. White space parts words and has no tokens of its
-    own. A null or empty text has none. Repeated rows are counted each.
+    own. A null or empty text has none, an empty table gives no rows, and repeated rows are counted each. Texts and words may be of any length.
     """
     shared = docs.sparkSession.sparkContext.broadcast(automaton(pieces))
 

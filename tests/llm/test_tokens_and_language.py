@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 
 from pyspark.sql import functions as F
 
@@ -37,6 +38,17 @@ def test_counts_equal_greedy_cuts(spark):
         assert sorted((r.doc_id, r.n_words, r.n_tokens) for r in got) == sorted(want)
 
 
+def test_very_long_words_and_no_rows(spark):
+    pieces = vocabulary(tokenizer_file("byte_bpe_50k.json"))
+    rows = [(1, "abcdefghij" * 1_000_000 + " end"), (2, "x")]
+    start = time.monotonic()
+    got = {r.doc_id: r for r in token_counts(spark.createDataFrame(rows, "doc_id long, text string"), pieces).collect()}
+    assert time.monotonic() - start < 60 and got[1].n_words == 2
+    known, longest = set(pieces), max(map(len, pieces))
+    assert greedy(b"abcdefghij" * 1000, known, longest) * 900 < got[1].n_tokens < greedy(b"abcdefghij" * 1000, known, longest) * 1100
+    assert token_counts(spark.createDataFrame([], "doc_id long, text string"), pieces).count() == 0
+
+
 def test_languages_of_pages(spark, tables_01):
     docs = spark.read.parquet(f"{tables_01}/documents.parquet")
     langs, model = language_model(docs.where("doc_id % 2 = 0"))
