@@ -16,6 +16,7 @@ from switchboard.llm.words import ALPHANUMERIC, slices, spans
 
 BLOCK_BYTES = 32 << 20
 _SLICE = 2 << 20
+MATCHES = "array<struct<items: array<string>, start: bigint, item_start: bigint, length: bigint>>"
 
 
 @dataclass
@@ -45,8 +46,8 @@ def _joined(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(b"".join(raw), dtype=np.uint8), np.concatenate([[0], np.cumsum([len(x) for x in raw], dtype=np.int64)]).astype(np.int64)
 
 
-def find(words: np.ndarray, first: np.ndarray, items: Items, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Matches of item windows in texts: which words they cover, and per match its text, item text and length.
+def find(words: np.ndarray, first: np.ndarray, items: Items, window: int) -> tuple[np.ndarray, ...]:
+    """Matches of item windows in texts: which words they cover, and per match text, item text, first word in each, length.
 
     Matches that go on from word to word are one longer match, the longest verbatim one at that place.
     """
@@ -65,8 +66,8 @@ def find(words: np.ndarray, first: np.ndarray, items: Items, window: int) -> tup
     new[1:] = (at[1:] != at[:-1] + 1) | (which[1:] != which[:-1] + 1) | (items.text[which[1:]] != items.text[which[:-1]])
     begin = np.flatnonzero(new)
     lengths = np.diff(np.append(begin, len(at))) - 1 + items.lengths[which[begin]]
-    text = np.searchsorted(first, at[begin], side="right") - 1
-    return np.cumsum(covered[:-1]) > 0, text, items.text[which[begin]], lengths
+    text, item = np.searchsorted(first, at[begin], side="right") - 1, items.text[which[begin]]
+    return np.cumsum(covered[:-1]) > 0, text, item, at[begin] - first[text], items.starts[which[begin]] - items.first[item], lengths
 
 
 def marked(docs: DataFrame, benchmark: DataFrame, window: int = 10, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -75,8 +76,10 @@ def marked(docs: DataFrame, benchmark: DataFrame, window: int = 10, block_bytes:
     ``docs`` has text and ``benchmark`` has item_id and text; further columns of docs stay in row. Words are runs
     of letters, digits and characters beyond ASCII, lower-cased where A-Z. Returns n_words, n_hit, the words
     that lie in a verbatim copy of `window` consecutive words of an item (of the whole item, if it is shorter),
-    items, the ids of those items as strings, and longest, the words of the longest match. A null text has no
-    words; items without words match nothing; items without an id count as hits but are not listed.
+    matches, the longest verbatim matches with the ids of their items, their first word in the document and in the
+    item (from 0) and their length in words, items, the ids of all those items as strings, and longest, the words of
+    the longest match. A null text has no words; items without words match nothing; items without an id count as hits
+    but are not listed. Repeated rows are marked each, and texts of any length are read whole.
 
     The benchmark goes to the executors in blocks of at most about `block_bytes`, one after another, each
     through one pass over the documents, which needs no shuffle.
@@ -86,13 +89,14 @@ def marked(docs: DataFrame, benchmark: DataFrame, window: int = 10, block_bytes:
     blocks = size // block_bytes + 1
     out = docs.select(F.struct(*[F.col(c) for c in docs.columns]).alias("row"), "text", F.lit(0).cast("long").alias("n_words"),
                       F.lit(0).cast("long").alias("n_hit"), F.lit(None).cast("binary").alias("hits"),
-                      F.array().cast("array<string>").alias("items"), F.lit(0).cast("long").alias("longest"))
+                      F.array().cast(MATCHES).alias("matches"))
     schema = T.StructType([T.StructField(f.name, f.dataType) for f in out.schema])
     for block in range(blocks):
         rows = texts.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect()
         shared = docs.sparkSession.sparkContext.broadcast(item_block(rows, window))
         out = out.mapInArrow(_marker(shared, window), schema)
-    return out.select("row", "n_words", "n_hit", "items", "longest")
+    return out.select("row", "n_words", "n_hit", "matches", F.array_distinct(F.flatten("matches.items")).alias("items"),
+                      F.coalesce(F.array_max("matches.length"), F.lit(0)).alias("longest"))
 
 
 def _marker(shared, window: int):
@@ -102,14 +106,11 @@ def _marker(shared, window: int):
             for low, high, data, offsets in slices(batch.column("text"), _SLICE):
                 part = batch.slice(low, high - low)
                 found = spans(data, offsets, ALPHANUMERIC)
-                covered, text, item, lengths = find(found.hashes(), found.first, items, window)
-                hits, lists, longest = part.column("hits").to_pylist(), part.column("items").to_pylist(), np.array(part.column("longest").to_numpy())
+                covered, text, *places = find(found.hashes(), found.first, items, window)
+                hits, matches = part.column("hits").to_pylist(), part.column("matches").to_pylist()
                 count = np.array(part.column("n_hit").to_numpy())
-                np.maximum.at(longest, text, lengths)
-                for doc, of in zip(text.tolist(), item.tolist()):
-                    if not isinstance(lists[doc], set):
-                        lists[doc] = set(lists[doc])
-                    lists[doc].update(items.ids[of])
+                for doc, item, start, item_start, length in zip(text.tolist(), *(x.tolist() for x in places)):
+                    matches[doc].append({"items": items.ids[item], "start": start, "item_start": item_start, "length": length})
                 for doc in np.unique(text).tolist():
                     own = covered[found.first[doc] : found.first[doc + 1]]
                     if hits[doc] is not None:
@@ -117,7 +118,7 @@ def _marker(shared, window: int):
                     hits[doc], count[doc] = np.packbits(own).tobytes(), own.sum()
                 yield pa.RecordBatch.from_arrays(
                     [part.column("row"), part.column("text"), pa.array(np.diff(found.first)), pa.array(count), pa.array(hits, pa.binary()),
-                     pa.array([sorted(x) for x in lists], pa.list_(pa.string())), pa.array(longest)], names=part.schema.names)
+                     pa.array(matches, part.schema.field("matches").type)], names=part.schema.names)
 
     return run
 

@@ -33,6 +33,14 @@ def expected(docs, items, window=10):
         yield doc, len(own), len(hit), sorted(ids)
 
 
+def longest_there(own, theirs, match):
+    """Whether the words are equal, and differ or end just before and after."""
+    a, b, size = match.start, match.item_start, match.length
+    before = a and b and own[a - 1] == theirs[b - 1]
+    after = a + size < len(own) and b + size < len(theirs) and own[a + size] == theirs[b + size]
+    return own[a : a + size] == theirs[b : b + size] and not before and not after
+
+
 @pytest.mark.parametrize("block_bytes", [32 << 20, 900])
 def test_hits_equal_those_of_every_window(spark, block_bytes):
     rng = random.Random(2)
@@ -46,11 +54,19 @@ def test_hits_equal_those_of_every_window(spark, block_bytes):
             cut = rng.randrange(len(item))
             text += "\n" + " ".join(item[cut:]).upper() + ". " + prose(rng, 9, 40)
         docs.append((i, text))
-    docs += [(100, None), (101, ""), (102, "w1 W2-rare,été été"), (103, items[3][1]), (103, items[3][1])]
+    docs += [(100, None), (101, ""), (102, "w1 W2-rare,été été"), (103, items[3][1]), (103, items[3][1]), (104, "long " * 300_000 + items[4][1])]
     got = marked(spark.createDataFrame(docs, "doc_id long, text string").repartition(3),
                  spark.createDataFrame(items, "item_id long, text string"), block_bytes=block_bytes).collect()
     want = sorted(expected(docs, items))
     assert sorted((r.row.doc_id, r.n_words, r.n_hit, sorted(r["items"])) for r in got) == want
+    texts = {d: words(t) for d, t in docs}
+    for r in got:
+        own, covered = texts[r.row.doc_id], set()
+        for m in r.matches:
+            covered.update(range(m.start, m.start + m.length))
+            for item in m["items"]:
+                assert any(longest_there(own, words(t), m) for i, t in items if str(i) == item)
+        assert len(covered) == r.n_hit
     whole = next(r for r in got if r.row.doc_id == 103)
     assert whole.longest == len(words(items[3][1])) == whole.n_hit
 
