@@ -8,12 +8,13 @@
     python -m switchboard split-export  TABLES OUT
     python -m switchboard names         TABLES OUT
     python -m switchboard refresh-joint TABLES STORE --start 2024-06-01 [--end 2024-12-31]
+    python -m switchboard compare-joint OLD NEW OUT
 
 TABLES is a folder of <table>.parquet files; with --catalog, it is the start of table names in the catalog, such as
 'contact.'.  RULES.json sets fields of the network's rules.  --query takes one input of the joint table from a query text
 over catalog tables, whose parameters (:NAME) --param sets.  load-exports turns a folder of export CSV files into the
 table chat_export, split-export writes its session, transcript and survey tables, and names lists the office names that
-each source lacks.  With --raw, EXPORTS is a folder of export CSV files;
+each source lacks.  compare-joint lists every value that differs between two stored joint tables (Parquet).  With --raw, EXPORTS is a folder of export CSV files;
 otherwise it is a tables folder holding chat_export.  Run under spark-submit on a cluster, or locally.
 """
 
@@ -23,7 +24,7 @@ import argparse
 import datetime as dt
 from pathlib import Path
 
-from .plans import chat_export, email, joint, offices
+from .plans import audits, chat_export, email, joint, offices
 from .plans.rules import DEFAULT_RULES, read_rules
 from .session import build_session
 from .sources.delimited import write_delimited
@@ -55,6 +56,8 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("tables"), p.add_argument("store")
     p.add_argument("--start", required=True, type=dt.date.fromisoformat)
     p.add_argument("--end", type=dt.date.fromisoformat, default=DEFAULT_RULES.last_day)
+    p = sub.add_parser("compare-joint", help="values that differ between two stored joint tables, as CSV")
+    p.add_argument("old"), p.add_argument("new"), p.add_argument("out")
     for sp in sub.choices.values():
         sp.add_argument("--master", default=None, help="Spark master when not run under spark-submit")
     args = parser.parse_args(argv)
@@ -82,6 +85,8 @@ def main(argv: list[str] | None = None) -> None:
         write_delimited(offices.office_name_reconciliation(spark, args.tables), args.out)
     elif args.job == "refresh-joint":
         joint.refresh_joint_table(spark, Tables(spark, args.tables), args.store, args.start, args.end)
+    elif args.job == "compare-joint":
+        write_delimited(audits.version_changes(spark.read.parquet(args.old), spark.read.parquet(args.new)), args.out)
 
 
 if __name__ == "__main__":

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import duckdb
 
-from switchboard.plans import (calls, chat, chat_analytics, chat_export, email, groups, joint, offices, phone,
+from switchboard.plans import (audits, calls, chat, chat_analytics, chat_export, email, groups, joint, offices, phone,
                                reports, staffing, topics, transcripts)
 from switchboard.plans.compare import diff_rows
 
 PLAN_MODULES = [joint, phone, chat, email, groups, reports, offices, chat_export, chat_analytics, topics,
-                calls, transcripts, staffing]
+                calls, transcripts, staffing, audits]
 TABLES = ["offices", "office_history", "task_lists", "locations", "contact_sheet", "call_origins", "users",
           "tasks", "chat_daily", "offline_chat_daily", "phone_daily", "chat_export", "phone_calls"]
 
