@@ -62,6 +62,15 @@ def test_hourly_counts_move_with_later_copies(spark, scratch):
     assert got == [("Debt", H(2024, 2, 1, 0), 1), ("General advice", H(2024, 1, 31, 23), 1)]
 
 
+def test_a_folder_of_files_arrives_as_one_unit(spark, scratch):
+    landing, sink, ckpt = (os.path.join(scratch, p) for p in ("landing", "sink", "ckpt"))
+    day = dt.date(2024, 3, 1)
+    for name in ("a", "b"):
+        land(spark, [(day, "01/0001", "Line", False, True, True, 3)], SCHEMAS["phone_daily"], os.path.join(landing, "unit"), name)
+    start_phone_buckets(spark, landing, sink, ckpt).awaitTermination()
+    assert [r["rows"] for r in read_phone_buckets(spark, sink).collect()] == [2]
+
+
 def test_phone_totals_update_existing_keys(spark, scratch):
     landing, sink, ckpt = (os.path.join(scratch, p) for p in ("landing", "sink", "ckpt"))
     d = dt.date(2024, 3, 1)
