@@ -1,55 +1,28 @@
 """Continuously maintained chat starts per skill and hour, each engagement counted once.
 
 Exports overlap and arrive late, so an engagement's counted copy can change long after it was first
-seen.  Per engagement the stream keeps only its best copy (largest source_file, then row_no) in
-Spark's state store and emits a -1 for the hour it leaves and a +1 for the hour it joins.  Each
-micro-batch folds its deltas into a new snapshot of the hourly table written under its batch id,
-so re-running a batch after a failure rewrites the same snapshot instead of adding twice.
+seen.  Each micro-batch finds the best copy (largest source_file, then row_no) of its engagements, and
+writes those that beat all earlier copies under its batch id, with the copy counted before.  So it is known
+which hour an engagement leaves and which it joins; these moves are folded into a new snapshot of the hourly
+table.  Re-running a batch after a failure rewrites the same folders instead of adding twice.  A sink
+belongs to one checkpoint.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import sys
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ..functions.dates import clock_seconds, try_parse_timestamp
 from ..functions.text import null_if_missing
 from .sources import stream_table
 
-# The state function runs in Python workers; pickle this module by value so executors need no install.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-STATE = T.StructType([T.StructField("source_file", T.StringType()), T.StructField("row_no", T.LongType()),
-                      T.StructField("skill", T.StringType()), T.StructField("hour", T.LongType())])
-DELTA = T.StructType([T.StructField("skill", T.StringType()), T.StructField("hour", T.LongType()),
-                      T.StructField("delta", T.LongType())])
-
-
-def best_copy_deltas(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep an engagement's best copy; emit count moves when a better copy changes its hour or skill."""
-    rows = pd.concat(list(batches), ignore_index=True)
-    rows = rows.sort_values(["source_file", "row_no"], ascending=False, kind="mergesort")
-    top = rows.iloc[0]
-    new = (str(top["source_file"]), int(top["row_no"]),
-           None if pd.isna(top["skill"]) else str(top["skill"]), int(top["hour"]))
-    old = state.get if state.exists else None
-    if old is not None and (old[0], old[1]) >= (new[0], new[1]):
-        return
-    state.update(new)
-    out = []
-    if old is not None:
-        out.append((old[2], int(old[3]), -1))
-    out.append((new[2], new[3], 1))
-    yield pd.DataFrame(out, columns=["skill", "hour", "delta"])
+COPY = ["source_file", "row_no", "skill", "hour"]
+_COPY = "struct<source_file: string, row_no: bigint, skill: string, hour: bigint>"
+_COPIES = f"engagement_id string, copy {_COPY}, before {_COPY}"
+_HOURLY = "skill string, hour bigint, chats bigint"
+WHOLE = 32  # every so many batches write the copies of all engagements, so that few folders are read
 
 
 def hour_starts(rows: DataFrame) -> DataFrame:
@@ -79,42 +52,65 @@ def _snapshots(spark: SparkSession, sink: str) -> list[int]:
 def read_hourly(spark: SparkSession, sink: str) -> DataFrame:
     """The current hourly table: the newest complete snapshot, with hours as timestamps."""
     ids = _snapshots(spark, sink)
-    schema = "skill string, hour bigint, chats bigint"
-    df = spark.read.schema(schema).parquet(f"{sink}/batch_id={ids[-1]}") if ids else spark.createDataFrame([], schema)
+    df = spark.read.schema(_HOURLY).parquet(f"{sink}/batch_id={ids[-1]}") if ids else spark.createDataFrame([], _HOURLY)
     epoch = F.to_timestamp_ntz(F.lit("1970-01-01 00:00:00"))
     return df.where(F.col("chats") > 0).select(
         "skill", F.timestamp_add("SECOND", F.col("hour"), epoch).alias("hour"), "chats")
 
 
-def _drop_snapshot(spark: SparkSession, sink: str, batch_id: int) -> None:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(f"{sink}/batch_id={batch_id}")
+def _drop(spark: SparkSession, folder: str) -> None:
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
     path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
-def _fold(sink: str):
-    written: list[int] = []  # snapshots this run wrote; older ones are removed once superseded
+def _first_read(batch_id: int) -> int:
+    """The latest batch before this one that wrote the copies of all engagements."""
+    return max(0, batch_id - 1) // WHOLE * WHOLE
 
-    def fold(deltas: DataFrame, batch_id: int) -> None:
-        spark = deltas.sparkSession
-        moves = deltas.groupBy("skill", "hour").agg(F.sum("delta").alias("delta"))
+
+def _write_copies(rows: DataFrame, sink: str, batch_id: int) -> DataFrame:
+    """Write the engagements whose counted copy changes (every so often, all of them); return what was written."""
+    spark = rows.sparkSession
+    found = rows.select("engagement_id", F.struct(*COPY).alias("new"), F.lit(None).cast(_COPY).alias("old"))
+    if batch_id:
+        earlier = [f"{sink}/copies/batch={i}" for i in range(_first_read(batch_id), batch_id)]
+        known = spark.read.schema(_COPIES).parquet(*earlier).select("engagement_id", F.lit(None).cast(_COPY).alias("new"), F.col("copy").alias("old"))
+        if batch_id % WHOLE:
+            known = known.join(rows.select("engagement_id").distinct(), "engagement_id", "left_semi")
+        found = found.unionByName(known)
+    best = found.groupBy("engagement_id").agg(F.max("new").alias("new"), F.max("old").alias("old"))
+    if batch_id % WHOLE:
+        best = best.where("old IS NULL OR new > old")
+    path = f"{sink}/copies/batch={batch_id}"
+    best.select("engagement_id", F.greatest("new", "old").alias("copy"), F.col("old").alias("before")).write.mode("overwrite").parquet(path)
+    return spark.read.schema(_COPIES).parquet(path)
+
+
+def _fold(sink: str):
+    written: list[int] = []  # batches this run wrote; their folders are removed once superseded
+    copied: list[int] = []
+
+    def fold(rows: DataFrame, batch_id: int) -> None:
+        spark = rows.sparkSession
+        copies = _write_copies(rows, sink, batch_id)
+        joined = copies.select("copy.skill", "copy.hour", F.lit(1).cast("long").alias("chats"))
+        left = copies.where("before IS NOT NULL").select("before.skill", "before.hour", F.lit(-1).cast("long").alias("chats"))
+        counts = joined.unionByName(left)
         prior = [i for i in _snapshots(spark, sink) if i < batch_id]
         if prior:
-            old = spark.read.schema("skill string, hour bigint, chats bigint").parquet(f"{sink}/batch_id={prior[-1]}")
-        else:
-            old = spark.createDataFrame([], "skill string, hour bigint, chats bigint")
-        merged = (old.join(moves, [old["skill"].eqNullSafe(moves["skill"]), old["hour"] == moves["hour"]], "full_outer")
-                  .select(F.coalesce(old["skill"], moves["skill"]).alias("skill"),
-                          F.coalesce(old["hour"], moves["hour"]).alias("hour"),
-                          (F.coalesce(old["chats"], F.lit(0)) + F.coalesce(moves["delta"], F.lit(0))).alias("chats"))
-                  .where(F.col("chats") != 0))
-        merged.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
-        # Keep the previous snapshot (a re-run of this batch starts from it); drop older ones of this run.
+            counts = counts.unionByName(spark.read.schema(_HOURLY).parquet(f"{sink}/batch_id={prior[-1]}"))
+        (counts.groupBy("skill", "hour").agg(F.sum("chats").alias("chats")).where("chats != 0")
+         .write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}"))
+        # Keep what a re-run of this batch starts from; drop older folders of this run.
         for old_id in [i for i in written if i < batch_id - 1]:
-            _drop_snapshot(spark, sink, old_id)
+            _drop(spark, f"{sink}/batch_id={old_id}")
             written.remove(old_id)
-        if batch_id not in written:
-            written.append(batch_id)
+        for old_id in [i for i in copied if i < _first_read(batch_id)]:
+            _drop(spark, f"{sink}/copies/batch={old_id}")
+            copied.remove(old_id)
+        for ids in (written, copied):
+            if batch_id not in ids:
+                ids.append(batch_id)
     return fold
 
 
@@ -122,8 +118,6 @@ def start_hourly_starts(spark: SparkSession, landing: str, sink: str, checkpoint
                         available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Start the stream that keeps (skill, hour, chats) up to date in ``sink``; read it with ``read_hourly``."""
     rows = hour_starts(stream_table(spark, landing, "chat_export", max_files_per_trigger))
-    deltas = rows.groupBy("engagement_id").applyInPandasWithState(
-        best_copy_deltas, DELTA, STATE, "append", GroupStateTimeout.NoTimeout)
-    writer = deltas.writeStream.foreachBatch(_fold(sink)).option("checkpointLocation", checkpoint)
+    writer = rows.writeStream.foreachBatch(_fold(sink.rstrip("/"))).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from collections import Counter
 
 import pytest
 
@@ -12,7 +13,7 @@ from switchboard.plans.compare import normalise
 from switchboard.sources.tables import CHAT_EXPORT, SCHEMAS
 from switchboard.streaming.export_ingest import start_export_ingest
 from switchboard.streaming.hourly_starts import read_hourly, start_hourly_starts
-from switchboard.streaming import phone_buckets
+from switchboard.streaming import hourly_starts, phone_buckets
 from switchboard.streaming.phone_buckets import read_phone_buckets, start_phone_buckets
 
 
@@ -62,6 +63,36 @@ def test_hourly_counts_move_with_later_copies(spark, scratch):
     assert got == [("Debt", H(2024, 2, 1, 0), 1), ("General advice", H(2024, 1, 31, 23), 1)]
 
 
+def test_hourly_counts_over_many_batches_and_a_crash(spark, scratch, monkeypatch):
+    """Copies of made-up engagements arrive in any order, one file a batch; one batch is lost after writing."""
+    landing, sink, ckpt = (os.path.join(scratch, p) for p in ("landing", "sink", "ckpt"))
+    monkeypatch.setattr(hourly_starts, "WHOLE", 2)
+    best = {}
+    for unit, month in enumerate([3, 1, 5, 2, 4]):
+        copies = [(f"2024-0{month}", n, f"e{n}", f"2024-01-0{1 + (n * month) % 3} 10:00:00", None if (n + month) % 4 == 0 else "Debt")
+                  for n in range(9) if n % 5 != month % 5]
+        best = {c[2]: max(c, best.get(c[2], c), key=lambda x: x[0]) for c in copies} | {e: c for e, c in best.items() if e not in {x[2] for x in copies}}
+        land(spark, [export_row(*c) for c in copies], CHAT_EXPORT, landing, f"u{unit}")
+        if unit == 3:
+            fold = hourly_starts._fold
+
+            def crashing(sink):
+                def write(rows, batch_id):
+                    fold(sink)(rows, batch_id)
+                    raise RuntimeError("lost after writing")
+                return write
+
+            with monkeypatch.context() as patch:
+                patch.setattr(hourly_starts, "_fold", crashing)
+                with pytest.raises(Exception, match="lost after writing"):
+                    start_hourly_starts(spark, landing, sink, ckpt).awaitTermination()
+        query = start_hourly_starts(spark, landing, sink, ckpt)
+        query.awaitTermination()
+        assert not query.lastProgress["stateOperators"]  # copies are kept in files, not in memory
+        want = Counter((c[4], dt.datetime.fromisoformat(c[3])) for c in best.values())
+        assert {(r["skill"], r["hour"]): r["chats"] for r in read_hourly(spark, sink).collect()} == want
+
+
 def test_a_folder_of_files_arrives_as_one_unit(spark, scratch):
     landing, sink, ckpt = (os.path.join(scratch, p) for p in ("landing", "sink", "ckpt"))
     day = dt.date(2024, 3, 1)
