@@ -40,7 +40,8 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     the document's text, and copy, whether the earlier line has exactly the same set of words.
     """
     found, rarity = profile(docs, line_words)
-    classes = stored(found.groupBy("key").agg(F.min(F.struct("doc_id", "part")).alias("first")), "line-classes")
+    classes = stored(found.groupBy("key").agg(F.min(F.struct("doc_id", "part")).alias("first"), F.max("size").alias("size"), F.max("sign").alias("sign")),
+                     "line-classes")
 
     def later(links: DataFrame) -> DataFrame:
         one = classes.select(F.col("key").alias("one"), F.col("first").alias("_one"))
@@ -48,9 +49,8 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
         ordered = links.join(one, "one").join(two, "two")
         return ordered.select(F.when(F.col("_one") < F.col("_two"), F.col("two")).otherwise(F.col("one")).alias("key")).distinct()
 
-    links = similar_classes(docs, line_words, threshold, classes.select("key", "first.doc_id"), rarity,
-                            lambda links: later(links).withColumn("label", F.lit(0).cast("long")), ordered=True)
-    settled = classes.join(later(links).withColumn("_near", F.lit(True)), "key", "left")
+    links = similar_classes(docs, line_words, threshold, classes, rarity, lambda links: later(links).withColumn("label", F.lit(0).cast("long")), ordered=True)
+    settled = classes.select("key", "first").join(later(links).withColumn("_near", F.lit(True)), "key", "left")
     return (found.join(settled, "key").withColumn("copy", F.struct("doc_id", "part") != F.col("first"))
             .where(F.col("copy") | F.col("_near"))
             .select("doc_id", F.expr(f"part & {(1 << _LINES) - 1}").alias("line"), F.shiftright("part", _LINES).alias("text_crc32"), "copy"))

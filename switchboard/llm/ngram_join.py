@@ -34,13 +34,15 @@ def similar_documents(docs: DataFrame, width: int = 4, threshold: float = 0.85)
     null doc_id counts as smaller than any other only where no other is in its group.
     """
     found, rarity = profile(docs, shingles(width))
-    classes = stored(found.where("size > 0").groupBy("key").agg(F.min("doc_id").alias("doc_id")), "document-classes")
+    classes = stored(found.where("size > 0").groupBy("key").agg(F.struct(F.min("doc_id").alias("doc_id")).alias("first"), F.max("size").alias("size"),
+                                                                F.max("sign").alias("sign")), "document-classes")
 
     def labels(links: DataFrame) -> DataFrame:
         roots = component_roots(links.select(F.col("one").alias("src"), F.col("two").alias("dst")))
         return roots.select(F.col("v").alias("key"), F.col("root").alias("label")).union(roots.select("root", "root").distinct())
 
     roots = labels(similar_classes(docs, shingles(width), threshold, classes, rarity, labels))
+    classes = classes.select("key", "first.doc_id")
     joined = classes.join(roots, "key")
     smallest = joined.groupBy("label").agg(F.min("doc_id").alias("_linked"))
     linked = joined.join(smallest, "label").select("key", "_linked")

@@ -1,4 +1,4 @@
-"""Exact similarity join of word sets: rare-token regions, windows on size and difference, exact checks.
+"""Exact similarity join of word sets: rare-token regions, bounds on size, position and difference, exact checks.
 
 Every item (a document, a line) is a set of 48-bit tokens. Equal sets form one class, known by the hash of
 the set, and only classes are joined. Tokens are put in one order for the whole corpus, rare ones first; two
@@ -6,10 +6,14 @@ sets with Jaccard similarity of at least t then share a token among the first n
 a class is copied into the region of each of those tokens and meets there every class that it can match.
 
 Inside a region, a pair goes on only if its sizes and its difference signatures allow the similarity. Both are
-distances to fixed points: the triangle inequality makes them lower bounds of the difference of two sets.
+distances to fixed points: the triangle inequality makes them lower bounds of the difference of two sets. So must
+the places of the token in both orders: of the first token that two sets share, all others that they share come after.
 Where a class has many partners, as in a group of near copies, a region is joined in steps: such a class meets
 its nearest pivot first, then what that has settled is left out and the rest meets more, to the end.
 
+The signatures in a region have a fixed length, which tells little of large sets. Pairs of those must also pass
+one that grows with the set before whole sets are compared; it takes a small part of the set's own bytes.
+
 Tokens are known by 48-bit hashes and sets by 64-bit ones.
 """
 
@@ -33,8 +37,10 @@ _FLOOR = 1e-9  # keeps products such as 0.8 * 5 from being rounded up
 HEADS = 4096
 PARTNERS = 4
 _ROWS = 1 << 17
+_SMALL = 64  # tokens; for sets up to this size, the signatures of the regions tell enough
 _FIRST = -(1 << 63)  # a missing doc_id comes before all others
 _TOKEN = np.uint64((1 << 48) - 1)
+_BYTES = 6  # of a token
 
 
 @dataclass
@@ -85,11 +91,28 @@ def buckets(tokens: np.ndarray) -> np.ndarray:
     return (tokens >> np.uint64(28)).astype(np.int64)
 
 
-PROFILE = "doc_id long, part long, size long, key long, block int, counts binary"
+def long_signatures(sets: TokenSets) -> pa.Array:
+    """Parity bits of each large set, as many as the power of two from its size on; none for small sets.
+
+    A token flips the bit that the last bits of its hash name. Half as many bits are then the one half against the other.
+    """
+    large = sets.sizes > _SMALL
+    bits = np.where(large, 1 << np.ceil(np.log2(np.maximum(sets.sizes, 1))).astype(np.int64), 0)
+    begin = np.concatenate([[0], np.cumsum(bits)])
+    of = sets.of()
+    mine = large[of]
+    of = of[mine]
+    spot = (mix(sets.tokens[mine]) & (bits[of] - 1).astype(np.uint64)).astype(np.int64)
+    flips = np.bincount(begin[of] + spot, minlength=begin[-1]) & 1
+    data = np.packbits(flips.astype(bool), bitorder="little")
+    return pa.Array.from_buffers(pa.binary(), len(bits), [None, pa.py_buffer((begin // 8).astype(np.int32)), pa.py_buffer(data)])
+
+
+PROFILE = "doc_id long, part long, size long, key long, sign binary, block int, counts binary"
 
 
 def profile(docs: DataFrame, make: Maker) -> tuple[DataFrame, np.ndarray]:
-    """One row for each set (doc_id, part, size, key), and how common tokens are, by bucket of tokens.
+    """One row for each set (doc_id, part, size, key, sign), and how common tokens are, by bucket of tokens.
 
     ``docs`` has doc_id and text. The counts cover the whole corpus; their logarithms take one byte for each
     of a fixed number of buckets, so that every task can order tokens alike.
@@ -98,7 +121,7 @@ def profile(docs: DataFrame, make: Maker) -> tuple[DataFrame, np.ndarray]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(SKETCH, dtype=np.int64)
         schema = pa.schema([("doc_id", pa.int64()), ("part", pa.int64()), ("size", pa.int64()), ("key", pa.int64()),
-                            ("block", pa.int32()), ("counts", pa.binary())])
+                            ("sign", pa.binary()), ("block", pa.int32()), ("counts", pa.binary())])
         for batch in batches:
             ids = batch.column("doc_id")
             for low, _, data, offsets in slices(batch.column("text")):
@@ -107,12 +130,12 @@ def profile(docs: DataFrame, make: Maker) -> tuple[DataFrame, np.ndarray]:
                 n = len(sets.text)
                 yield pa.RecordBatch.from_arrays(
                     [ids.take(pa.array(sets.text + low)), pa.array(sets.part, pa.int64()), pa.array(sets.sizes, pa.int64()),
-                     pa.array(sets.keys()), pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary())], schema=schema)
+                     pa.array(sets.keys()), long_signatures(sets), pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary())], schema=schema)
         if total.any():
             parts = np.minimum(total, 65535).astype(np.uint16).reshape(_BLOCKS, -1)
             none = pa.nulls(_BLOCKS, pa.int64())
-            yield pa.RecordBatch.from_arrays([none] * 4 + [pa.array(range(_BLOCKS), pa.int32()),
-                                                           pa.array([x.tobytes() for x in parts], pa.binary())], schema=schema)
+            yield pa.RecordBatch.from_arrays([*[none] * 4, pa.nulls(_BLOCKS, pa.binary()), pa.array(range(_BLOCKS), pa.int32()),
+                                              pa.array([x.tobytes() for x in parts], pa.binary())], schema=schema)
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
@@ -131,7 +154,7 @@ def profile(docs: DataFrame, make: Maker) -> tuple[DataFrame, np.ndarray]:
     for row in sums:
         sketch[row.block] = np.frombuffer(row.counts, dtype=np.uint32)
     rarity = np.minimum(8 * np.log2(sketch.reshape(-1) + 1.0), 255).astype(np.uint8)
-    return found.where("block IS NULL").select("doc_id", "part", "size", "key"), rarity
+    return found.where("block IS NULL").select("doc_id", "part", "size", "key", "sign"), rarity
 
 
 def prefix_rows(sets: TokenSets, docs: np.ndarray | None, rarity: np.ndarray, threshold: float) -> dict[str, np.ndarray]:
@@ -152,25 +175,33 @@ def prefix_rows(sets: TokenSets, docs: np.ndarray | None, rarity: np.ndarray, th
     ranked = sorted_within((rarity[buckets(tokens)].astype(np.uint64) << np.uint64(40)) | (tokens >> np.uint64(8)), of, len(keep))
     sizes = np.where(keep, sets.sizes, 0)
     begin = np.concatenate([[0], np.cumsum(sizes)])
-    length = sizes - np.ceil(threshold * sizes - _FLOOR).astype(np.int64) + 1
-    chosen = np.flatnonzero(np.arange(len(ranked)) - begin[of] < length[of])
-    low, high, *more = signatures(tokens, begin, 168 if docs is None else 104)
+    last = spare(sizes, threshold)
+    place = np.arange(len(ranked)) - begin[of]
+    chosen = np.flatnonzero(place <= last[of])
+    low, high, *more = signatures(tokens, begin, 160 if docs is None else 96)
     source = of[chosen]
+    place = 255 * place[chosen] // np.maximum(last[source], 1)
     return {"token": ranked[chosen].view(np.int64), "key": sets.keys()[source],
-            "low": low[source].view(np.int64), "high": (high | sizes.astype(np.uint64))[source].view(np.int64),
+            "low": low[source].view(np.int64),
+            "high": ((high | sizes.astype(np.uint64))[source] | (place.astype(np.uint64) << np.uint64(24))).view(np.int64),
             "doc": more[0][source].view(np.int64) if docs is None else earliest[copy[source]]}
 
 
+def spare(sizes: np.ndarray, threshold: float) -> np.ndarray:
+    """How many tokens of a set a similar one may lack; the last place, from 0, at which their first common one can stand."""
+    return sizes - np.ceil(threshold * sizes - _FLOOR).astype(np.int64)
+
+
 def signatures(tokens: np.ndarray, begin: np.ndarray, bits: int) -> list[np.ndarray]:
-    """Parity bits of each set: 64, then 40 above the 24 bits that take its size, then up to 64 more.
+    """Parity bits of each set: 64, then 32 above the bits that take its size (24) and a place (8), then up to 64 more.
 
     Each token flips one bit, so the bits in which two sets differ are at most the tokens in which they do.
     """
     spot = ((mix(tokens) >> np.uint64(40)) * np.uint64(bits)) >> np.uint64(24)
     bit = np.uint64(1) << (spot & np.uint64(63))
-    flips = [np.where(spot < 64, bit, np.uint64(0)), np.where((spot >= 64) & (spot < 104), bit << np.uint64(24), np.uint64(0))]
-    if bits > 104:
-        flips.append(np.where(spot >= 104, np.uint64(1) << ((spot - np.uint64(40)) & np.uint64(63)), np.uint64(0)))
+    flips = [np.where(spot < 64, bit, np.uint64(0)), np.where((spot >= 64) & (spot < 96), bit << np.uint64(32), np.uint64(0))]
+    if bits > 96:
+        flips.append(np.where(spot >= 96, np.uint64(1) << ((spot - np.uint64(32)) & np.uint64(63)), np.uint64(0)))
     out = []
     for own in flips:
         run = np.concatenate([np.zeros(1, np.uint64), np.bitwise_xor.accumulate(own)]) if len(own) else np.zeros(1, np.uint64)
@@ -204,19 +235,21 @@ def compare(rows: DataFrame, threshold: float, heads: int, partners: int, ordere
     """Compare the classes of each region with its first `heads` classes, the pivots of the region.
 
     ``rows`` are region rows, sorted by token; classes of one label need no comparison (without labels, each has its own). Returns the
-    pairs (one, two) that sizes and signatures allow. A class with more than `partners` of them gets the nearest
-    pivot only; the rows of such regions, and of those with more classes than heads, are returned as well, to be
-    compared again.
+    pairs (one, two) that sizes, places and signatures allow. A class with more than `partners` of them gets the nearest
+    pivot only; its row and those of its other partners are returned as well, to be compared again, and so are all
+    rows of regions with more classes than heads.
 
     If `ordered`, only earlier partners count: a pair belongs to the class whose document comes later, and is left
     out once that one is settled, with the label 0.
     """
     share = (1 - threshold) / (1 + threshold)
 
-    def pairs(of: dict[str, np.ndarray], start: np.ndarray, known: int, full: np.ndarray) -> np.ndarray:
+    def pairs(of: dict[str, np.ndarray], start: np.ndarray, known: int, again: np.ndarray) -> np.ndarray:
         place = np.arange(len(start)) - start
         size = (of["high"].view(np.uint64) & np.uint64((1 << 24) - 1)).astype(np.float64)
-        bits = of["high"].view(np.uint64) >> np.uint64(24)
+        at = ((of["high"].view(np.uint64) >> np.uint64(24)) & np.uint64(255)).astype(np.float64)
+        left = size - at * spare(size, threshold) / 255  # tokens from this one on, or a few more
+        bits = of["high"].view(np.uint64) >> np.uint64(32)
         low = of["low"].view(np.uint64)
         finds = np.zeros(len(start), dtype=np.int64)
         nearest, distance = np.zeros(len(start), dtype=np.int64), np.full(len(start), np.inf)
@@ -234,6 +267,7 @@ def compare(rows: DataFrame, threshold: float, heads: int, partners: int, ordere
             one, two = rest[fits], head[fits]
             most = share * (size[one] + size[two]) + _FLOOR
             fits = (np.abs(size[one] - size[two]) <= most) & (of["label"][one] != of["label"][two])
+            fits &= size[one] + size[two] - 2 * np.minimum(left[one], left[two]) <= most + 1e-6
             one, two, most = one[fits], two[fits], most[fits]
             apart = np.bitwise_count(low[one] ^ low[two]).astype(np.int64) + np.bitwise_count(bits[one] ^ bits[two])
             if not ordered:
@@ -258,12 +292,14 @@ def compare(rows: DataFrame, threshold: float, heads: int, partners: int, ordere
                 nth = np.arange(len(own)) - np.maximum.accumulate(np.where(first, np.arange(len(own)), 0)) if len(own) else own
                 few = finds[own] + nth < partners
                 found.append(np.stack([own[few], other[few]]))
+                again[own[~few]] = again[other[~few]] = True
                 np.add.at(finds, own, 1)
         many = finds > partners
-        full[start[many]] = True
         both = np.concatenate(found, axis=1)
         alike = of["doc"][both[0]] == of["doc"][both[1]] if ordered else False
-        both = np.concatenate([both[:, ~many[both[0]] | alike], np.stack([np.flatnonzero(many), nearest[many]])], axis=1)
+        now = ~many[both[0]] | alike
+        again[both[:, ~now]] = True
+        both = np.concatenate([both[:, now], np.stack([np.flatnonzero(many), nearest[many]])], axis=1)
         return of["key"][both]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -278,20 +314,20 @@ def compare(rows: DataFrame, threshold: float, heads: int, partners: int, ordere
             begin = np.flatnonzero(edge)
             counts = np.diff(np.append(begin, len(edge)))
             start = np.repeat(begin, counts)
-            full = np.zeros(len(edge), dtype=bool)  # at a region's first row
-            both = np.sort(pairs(of, start, known, full), axis=0)
+            again = np.zeros(len(edge), dtype=bool)
+            both = np.sort(pairs(of, start, known, again), axis=0)
             if both.shape[1]:
                 both = both[:, np.lexsort(both)]
                 both = both[:, np.append(True, (both[:, 1:] != both[:, :-1]).any(axis=0))]
                 none = pa.nulls(both.shape[1], pa.int64())
                 yield pa.RecordBatch.from_arrays([pa.array(both[0]), pa.array(both[1]), *[none] * len(_NAMES)], schema=schema)
-            wide = (counts > heads) | full[begin]
+            wide = counts > heads
             wide[0] |= opened and counts[0] > known
-            large = np.repeat(wide, counts)
+            again |= np.repeat(wide, counts)
             if opened:
-                large[:known] = False
-                large[known : counts[0]] = True
-            rest = np.flatnonzero(large)
+                again[:known] = False
+                again[known : counts[0]] = True
+            rest = np.flatnonzero(again)
             if len(rest):
                 none = pa.nulls(len(rest), pa.int64())
                 yield pa.RecordBatch.from_arrays([none, none, *(pa.array(of[x][rest]) for x in _NAMES)], schema=schema)
@@ -330,10 +366,40 @@ def chunks(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[dict[str,
         yield {x: table.column(x).to_numpy() for x in table.column_names}
 
 
+def possible(pairs: DataFrame, classes: DataFrame, threshold: float) -> DataFrame:
+    """The pairs whose long signatures allow the similarity, with the class that comes first in the corpus as `one`.
+
+    ``classes`` has key, first, size and sign.
+    """
+    share = (1 - threshold) / (1 + threshold)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            fits = np.ones(batch.num_rows, dtype=bool)
+            most = (share * batch.column("sizes").to_numpy() + _FLOOR).tolist()
+            for i, (a, b) in enumerate(zip(batch.column("a").to_pylist(), batch.column("b").to_pylist())):
+                if a and b:
+                    short, long = sorted((a, b), key=len)
+                    bits, width = int.from_bytes(long, "little"), 8 * len(long)
+                    while width > 8 * len(short):
+                        width //= 2
+                        bits = (bits >> width) ^ (bits & ((1 << width) - 1))
+                    fits[i] = (bits ^ int.from_bytes(short, "little")).bit_count() <= most[i]
+            yield batch.select(["one", "two"]).filter(pa.array(fits))
+
+    one = classes.select(F.col("key").alias("one"), F.col("first").alias("_one"), F.col("size").alias("_size"), F.col("sign").alias("a"))
+    two = classes.select(F.col("key").alias("two"), F.col("first").alias("_two"), "size", F.col("sign").alias("b"))
+    turned = ~(F.col("_one") < F.col("_two"))
+    return (pairs.join(one, "one").join(two, "two")
+            .select(F.when(turned, F.col("two")).otherwise(F.col("one")).alias("one"), F.when(turned, F.col("one")).otherwise(F.col("two")).alias("two"),
+                    (F.col("_size") + F.col("size")).alias("sizes"), "a", "b")
+            .mapInArrow(run, "one long, two long"))
+
+
 def members(docs: DataFrame, firsts: DataFrame, wanted: DataFrame, make: Maker) -> DataFrame:
     """The tokens (key, tokens) of the wanted classes, made anew from the text that has each first.
 
-    ``firsts`` has key and doc_id, ``wanted`` has key.
+    ``firsts`` has key and first, which holds the text's doc_id, ``wanted`` has key.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -347,12 +413,12 @@ def members(docs: DataFrame, firsts: DataFrame, wanted: DataFrame, make: Maker)
                 chosen = np.flatnonzero(np.isin(mix(keys.view(np.uint64)) + sets.text.astype(np.uint64),
                                                 mix(pair[:, 1].astype(np.int64).view(np.uint64)) + pair[:, 0].astype(np.uint64)))
                 chosen = chosen[np.unique(keys[chosen], return_index=True)[1]]
-                raw = sets.tokens.tobytes()
-                ends = (sets.begin * 8).tolist()
+                raw = sets.tokens.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :_BYTES].tobytes()
+                ends = (sets.begin * _BYTES).tolist()
                 yield pa.RecordBatch.from_arrays([pa.array(keys[chosen]), pa.array([raw[ends[i] : ends[i + 1]] for i in chosen.tolist()], pa.binary())],
                                                  names=["key", "tokens"])
 
-    lists = firsts.join(wanted, "key").groupBy("doc_id").agg(F.collect_list("key").alias("keys"))
+    lists = firsts.join(wanted, "key").groupBy("first.doc_id").agg(F.collect_list("key").alias("keys"))
     # Most documents have no wanted class. A list of hash buckets, of bounded length, keeps their texts in place.
     lists = stored(lists.withColumnRenamed("doc_id", "_id"), "wanted-classes")
     near = F.broadcast(lists.select(F.pmod(F.xxhash64("_id"), F.lit(SKETCH)).alias("_bucket")).distinct())
@@ -368,8 +434,10 @@ def verified(pairs: DataFrame, tokens: DataFrame, threshold: float) -> DataFrame
         for batch in batches:
             fits = []
             for a, b in zip(batch.column("a"), batch.column("b")):
-                a, b = (np.frombuffer(x.as_buffer(), dtype=np.uint64) for x in (a, b))
-                both = np.concatenate([a, b])
+                raw = np.frombuffer(a.as_py() + b.as_py(), dtype=np.uint8).reshape(-1, _BYTES)
+                both = np.zeros((len(raw), 8), dtype=np.uint8)
+                both[:, :_BYTES] = raw
+                both = both.view("<u8").reshape(-1)
                 both.sort()
                 common = int(np.count_nonzero(both[1:] == both[:-1]))
                 fits.append(common >= math.ceil(threshold * (len(both) - common) - _FLOOR))
@@ -380,10 +448,16 @@ def verified(pairs: DataFrame, tokens: DataFrame, threshold: float) -> DataFrame
             .select("one", "two", "a", "b").mapInArrow(run, "one long, two long"))
 
 
-def similar_classes(docs: DataFrame, make: Maker, threshold: float, firsts: DataFrame, rarity: np.ndarray,
+def keys_of(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.col("one").alias("key")).union(pairs.select("two")).distinct()
+
+
+def similar_classes(docs: DataFrame, make: Maker, threshold: float, classes: DataFrame, rarity: np.ndarray,
                     settle: Callable[[DataFrame], DataFrame], ordered: bool = False) -> DataFrame:
     """Pairs (one, two) of classes with at least the similarity, as far as `settle` needs them.
 
+    ``classes`` has key, size, sign and first, a struct that orders the classes and holds the doc_id of a text that
+    has the class. In each pair, `one` comes first by that order.
     ``settle`` gets the pairs found so far and returns labels (key, label) of classes; pairs of classes with
     equal labels are not looked for any more. If `ordered`, it labels with 0 the classes that need no further
     earlier partner.
@@ -392,10 +466,10 @@ def similar_classes(docs: DataFrame, make: Maker, threshold: float, firsts: Data
     heads, partners, links = HEADS, PARTNERS, None
     while True:
         found = stored(compare(rows.repartition("token").sortWithinPartitions("token"), threshold, heads, partners, ordered), "set-pairs")
-        pairs = found.where("one IS NOT NULL").select("one", "two").distinct()
-        pairs = stored(pairs, "set-candidates")
-        wanted = pairs.select(F.col("one").alias("key")).union(pairs.select("two")).distinct()
-        more = stored(verified(pairs, members(docs, firsts, wanted, make), threshold), "set-links")
+        pairs = stored(found.where("one IS NOT NULL").select("one", "two").distinct(), "set-pairs-once")
+        asked = stored(classes.join(keys_of(pairs), "key"), "asked-classes")
+        pairs = stored(possible(pairs, asked, threshold), "set-candidates")
+        more = stored(verified(pairs, members(docs, asked, keys_of(pairs), make), threshold), "set-links")
         links = more if links is None else links.union(more)
         rest = found.where("token IS NOT NULL").select(*_NAMES)
         if rest.isEmpty():
