@@ -44,10 +44,7 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
                      "line-classes")
 
     def later(links: DataFrame) -> DataFrame:
-        one = classes.select(F.col("key").alias("one"), F.col("first").alias("_one"))
-        two = classes.select(F.col("key").alias("two"), F.col("first").alias("_two"))
-        ordered = links.join(one, "one").join(two, "two")
-        return ordered.select(F.when(F.col("_one") < F.col("_two"), F.col("two")).otherwise(F.col("one")).alias("key")).distinct()
+        return links.select(F.col("two").alias("key")).distinct()
 
     links = similar_classes(docs, line_words, threshold, classes, rarity, lambda links: later(links).withColumn("label", F.lit(0).cast("long")), ordered=True)
     settled = classes.select("key", "first").join(later(links).withColumn("_near", F.lit(True)), "key", "left")

@@ -32,6 +32,12 @@ def test_only_classes_with_partners_left_are_compared_again(spark):
     assert {k for r in found if r.token is None for k in (r.one, r.two)} == set(range(12))
 
 
+def test_classes_that_first_meet_too_late_in_their_order_are_no_pair(spark):
+    early, late = ([region_row(k, 0, place=p) for k in (1, 2)] for p in (100, 255))
+    pairs = [compare(spark.createDataFrame(rows, REGION).coalesce(1), 0.8, 4096, 4, ordered=False).count() for rows in (early, late)]
+    assert pairs == [1, 0]
+
+
 def test_long_texts_that_share_a_passage_are_not_compared_in_full(spark):
     words = [f"w{i}" for i in range(900)]
     texts = [words[:500], [*words[:250], "new", *words[251:530]], [*words[:200], *words[600:]]]  # the second has over 512 shingles
